@@ -128,3 +128,50 @@ def keyed_log_write(spark: SparkSession, folder: str, buckets: int = 8) -> DataF
 def log_records(spark: SparkSession, folder: str) -> DataFrame:
     """The vote log read with its record schema, each record once."""
     return distinct_records(read_named_log(spark, folder, VOTE_LOG)).select(*RECORD_SCHEMA.names)
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+_VOTES_SQL = """
+WITH v AS (SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM color_votes
+           WHERE key IS NOT NULL AND value IN ('green', 'red', 'blue')),
+m AS (SELECT key, count(DISTINCT "partition") > 1 AS multi FROM v GROUP BY key),
+o AS (SELECT v.*, m.multi,
+             row_number() OVER (PARTITION BY v.key
+                                ORDER BY CASE WHEN m.multi THEN v."timestamp" END DESC NULLS LAST,
+                                         v."partition" DESC, v."offset" DESC) AS rn,
+             lag(v.value) OVER (PARTITION BY v.key
+                                ORDER BY CASE WHEN m.multi THEN v."timestamp" END NULLS FIRST,
+                                         v."partition", v."offset") AS prev
+      FROM v JOIN m USING (key))
+"""
+
+FAVOURITE_COLOR_COUNTS_SQL = _VOTES_SQL + """
+SELECT c.value AS color, CAST(coalesce(n.users, 0) AS BIGINT) AS users
+FROM (SELECT DISTINCT value FROM v) c
+LEFT JOIN (SELECT value, count(*) AS users FROM o WHERE rn = 1 GROUP BY value) n USING (value)
+"""
+
+VALID_VOTES_SQL = _VOTES_SQL + """
+SELECT key, value, "partition", "offset", "timestamp" FROM v
+"""
+
+CURRENT_VOTE_PER_USER_SQL = _VOTES_SQL + """
+SELECT key AS "user", value AS color, "partition", "offset" FROM o WHERE rn = 1
+"""
+
+COLOR_COUNT_HISTORY_SQL = _VOTES_SQL + """,
+d AS (SELECT "partition", "offset", "timestamp", 0 AS step, prev AS color, -1 AS delta
+      FROM o WHERE prev IS NOT NULL
+      UNION ALL
+      SELECT "partition", "offset", "timestamp", 1 AS step, value AS color, 1 AS delta FROM o)
+SELECT "partition", "offset", step, color,
+       CAST(sum(delta) OVER (PARTITION BY color
+                             ORDER BY "timestamp", "partition", "offset", step
+                             ROWS UNBOUNDED PRECEDING) AS BIGINT) AS users
+FROM d
+"""
+
+LOG_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM color_votes
+"""

@@ -107,3 +107,55 @@ def log_tail_after_commit(spark: SparkSession, folder: str) -> DataFrame:
         "topic", "partition", "offset", "timestamp", "value"))
     starts = start_positions(positions, log, f"{run_folder(spark, 'ledger-tail')}/start", spark)
     return tail_after(log, starts).select("partition", "offset", "timestamp", "value")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+_POSITIONS_SQL = """
+WITH c AS (SELECT group_id, topic, "partition", committed_offset,
+                  row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                     ORDER BY commit_time DESC, committed_offset DESC NULLS LAST) AS rn
+           FROM offset_commits),
+pos AS (SELECT group_id, topic, "partition", committed_offset FROM c
+        WHERE rn = 1 AND committed_offset IS NOT NULL)
+"""
+
+CONSUMER_POSITIONS_SQL = _POSITIONS_SQL + """
+SELECT * FROM pos
+"""
+
+CONSUMER_LAG_SQL = _POSITIONS_SQL + """,
+recs AS (SELECT DISTINCT topic, "partition", "offset" FROM (
+           SELECT topic, "partition", "offset" FROM demo_messages
+           UNION ALL SELECT topic, "partition", "offset" FROM ledger_entries
+           UNION ALL SELECT topic, "partition", "offset" FROM color_votes
+           UNION ALL SELECT topic, "partition", "offset" FROM social_posts)),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM recs GROUP BY topic, "partition")
+SELECT pos.group_id, pos.topic, pos."partition", pos.committed_offset, ends.end_offset,
+       (SELECT count(*) FROM recs WHERE recs.topic = pos.topic AND recs."partition" = pos."partition"
+                                    AND recs."offset" >= pos.committed_offset) AS lag
+FROM pos JOIN ends ON ends.topic = pos.topic AND ends."partition" = pos."partition"
+"""
+
+DELIVERY_REPORT_SQL = """
+WITH u AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM (
+    SELECT topic, "partition", "offset", "timestamp" FROM ledger_entries
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM color_votes
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM profile_updates
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM purchase_events
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM text_lines
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM social_posts
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM transfers
+    UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM demo_messages))
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM u GROUP BY topic, "partition"
+"""
+
+LOG_TAIL_AFTER_COMMIT_SQL = _POSITIONS_SQL + """
+SELECT l."partition", l."offset", l."timestamp", l.value
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM ledger_entries) l
+JOIN pos ON pos.group_id = 'ledger-balance-app' AND pos.topic = 'ledger-entries'
+        AND pos."partition" = l."partition"
+WHERE l."offset" >= pos.committed_offset
+"""

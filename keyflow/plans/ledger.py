@@ -181,3 +181,113 @@ def current_balances(changelog: DataFrame) -> DataFrame:
     """Current balances from a written balance changelog: per creditor the
     update of the greatest batch, the last written within it."""
     return fold_changelog(changelog, ["creditor"], ["balance"])
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+# The same rules stated with DuckDB's JSON functions: a field is good when
+# missing, JSON null or of the right type; an amount is a JSON integer within
+# 64 bits or a string of decimal digits with an optional sign.
+
+_DECODED_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM ledger_entries),
+p AS (SELECT *, CASE WHEN json_valid(value) THEN json_type(value) END AS rt FROM r),
+f AS (SELECT *,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.creditor') END AS ct,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.amount') END AS amt_type,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.isoTime') END AS tt,
+        CASE WHEN rt = 'OBJECT' THEN json_extract_string(value, '$.amount') END AS atext
+      FROM p),
+g AS (SELECT *,
+        CASE WHEN amt_type IN ('BIGINT', 'UBIGINT') THEN try_cast(atext AS BIGINT)
+             WHEN amt_type = 'VARCHAR' AND regexp_full_match(atext, '[+-]?[0-9]+')
+                  THEN try_cast(atext AS BIGINT) END AS amt,
+        coalesce(rt = 'OBJECT'
+                 AND (ct IS NULL OR ct IN ('NULL', 'VARCHAR'))
+                 AND (tt IS NULL OR tt IN ('NULL', 'VARCHAR'))
+                 AND (amt_type IS NULL OR amt_type = 'NULL'
+                      OR (amt_type IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+                          AND CASE WHEN amt_type IN ('BIGINT', 'UBIGINT') THEN try_cast(atext AS BIGINT)
+                                   WHEN regexp_full_match(atext, '[+-]?[0-9]+')
+                                        THEN try_cast(atext AS BIGINT) END IS NOT NULL)), false) AS good
+      FROM f),
+d AS (SELECT "partition", "offset", "timestamp", value,
+        CASE WHEN good AND ct = 'VARCHAR' THEN json_extract_string(value, '$.creditor') END AS creditor,
+        CASE WHEN good THEN amt END AS amount,
+        CASE WHEN good AND tt = 'VARCHAR' THEN json_extract_string(value, '$.isoTime') END AS iso_time,
+        NOT good AS bad
+      FROM g)
+"""
+
+DECODE_TRANSACTIONS_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", creditor, amount, iso_time, bad FROM d
+"""
+
+TRANSACTION_REJECTS_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", "timestamp", value FROM d WHERE bad
+"""
+
+CREDITOR_BALANCES_SQL = _DECODED_SQL + """
+SELECT creditor, CAST(sum(amount) AS BIGINT) AS balance FROM d
+WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL GROUP BY creditor
+"""
+
+_LAST_TIME_SQL = """,
+lt AS (SELECT creditor, iso_time,
+              row_number() OVER (PARTITION BY creditor
+                                 ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+       FROM d WHERE NOT bad AND creditor IS NOT NULL)
+"""
+
+CREDITOR_LAST_TIME_SQL = _DECODED_SQL + _LAST_TIME_SQL + """
+SELECT creditor, iso_time AS last_time FROM lt WHERE rn = 1 AND iso_time IS NOT NULL
+"""
+
+BANK_BALANCE_JOB_SQL = _DECODED_SQL + _LAST_TIME_SQL + """,
+b AS (SELECT creditor, CAST(sum(amount) AS BIGINT) AS balance FROM d
+      WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL GROUP BY creditor),
+t AS (SELECT creditor, iso_time AS last_time FROM lt WHERE rn = 1 AND iso_time IS NOT NULL)
+SELECT coalesce(b.creditor, t.creditor) AS creditor, b.balance, t.last_time
+FROM b FULL OUTER JOIN t ON b.creditor = t.creditor
+"""
+
+BALANCE_HISTORY_SQL = _DECODED_SQL + """
+SELECT "partition", "offset", creditor, amount,
+       CAST(sum(amount) OVER (PARTITION BY creditor ORDER BY "timestamp", "partition", "offset"
+                              ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_balance
+FROM d WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL
+"""
+
+BALANCES_AS_OF_TIME_SQL = _DECODED_SQL + """
+SELECT creditor, CAST(sum(amount) AS BIGINT) AS balance FROM d
+WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL
+  AND "timestamp" < TIMESTAMPTZ '2026-03-16 00:00:00+00'
+GROUP BY creditor
+"""
+
+BALANCES_INT32_SQL = _DECODED_SQL + """,
+w AS (SELECT creditor, ((amount::HUGEINT + 2147483648) % 4294967296 + 4294967296) % 4294967296
+                       - 2147483648 AS a32
+      FROM d WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL)
+SELECT creditor,
+       CAST(((sum(a32) + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)
+         AS balance
+FROM w GROUP BY creditor
+"""
+
+BALANCE_WIRE_DECODING_SQL = _DECODED_SQL + """,
+s AS (SELECT creditor, sum(amount)::HUGEINT AS total,
+             sum(((amount::HUGEINT + 2147483648) % 4294967296 + 4294967296) % 4294967296
+                 - 2147483648) AS total32
+      FROM d WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL GROUP BY creditor)
+SELECT creditor, CAST(total AS BIGINT) AS balance,
+       CAST(((total32 + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER)
+         AS balance32
+FROM s
+"""
+
+PAYLOAD_TIME_FORMAT_SQL = r"""
+SELECT "partition", "offset",
+       regexp_replace(strftime(timezone('UTC', "timestamp") - INTERVAL 5 HOUR,
+                               '%Y-%m-%dT%H:%M:%S.%f'), '\.?0+$', '') AS iso_time
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM ledger_entries)
+"""

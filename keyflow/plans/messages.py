@@ -78,3 +78,62 @@ def log_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     write_log(records.where(~first), out)
     back = read_written_log(spark, out, RECORD_SCHEMA)
     return back.select("key", "value", "partition", "offset", "timestamp")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+MESSAGE_COUNT_SQL = """
+SELECT count(*) AS message_count
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM demo_messages WHERE value IS NOT NULL)
+"""
+
+# DuckDB reads JSON numbers as doubles, so the exact amount is taken from the
+# number's text in the payload.
+_TRANSFERS_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM transfers
+           WHERE value IS NOT NULL),
+j AS (SELECT *, CASE WHEN json_valid(value) THEN json_type(value) END AS rt FROM r),
+f AS (SELECT *,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.from') END AS st,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.to') END AS tt,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.amount') END AS amt_type
+      FROM j),
+a AS (SELECT *,
+        CASE WHEN amt_type IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+               THEN try_cast(regexp_extract(value, '"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+                             AS DECIMAL(38, 18))
+             WHEN amt_type = 'VARCHAR'
+               THEN try_cast(json_extract_string(value, '$.amount') AS DECIMAL(38, 18)) END AS amt
+      FROM f),
+d AS (SELECT *, NOT coalesce(rt = 'OBJECT' AND (st IS NULL OR st IN ('NULL', 'VARCHAR'))
+                             AND (tt IS NULL OR tt IN ('NULL', 'VARCHAR'))
+                             AND (amt_type IS NULL OR amt_type = 'NULL' OR amt IS NOT NULL), false) AS bad
+      FROM a),
+t AS (SELECT "partition", "offset", "timestamp", bad,
+        CASE WHEN NOT bad AND st = 'VARCHAR' THEN json_extract_string(value, '$.from') END AS from_account,
+        CASE WHEN NOT bad AND tt = 'VARCHAR' THEN json_extract_string(value, '$.to') END AS to_account,
+        CASE WHEN NOT bad THEN amt END AS amount
+      FROM d)
+"""
+
+DECODE_TRANSFERS_SQL = _TRANSFERS_SQL + """
+SELECT "partition", "offset", from_account, to_account, amount, bad FROM t
+"""
+
+LAST_TRANSFER_SQL = _TRANSFERS_SQL + """
+SELECT l.from_account, l.to_account, l.amount, l."partition", l."offset"
+FROM (SELECT 1 AS one) o
+LEFT JOIN (SELECT * FROM t WHERE NOT bad
+           ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 1) l ON true
+"""
+
+BOUNDED_REPLAY_SQL = """
+SELECT key, value, "partition", "offset", "timestamp"
+FROM (SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM demo_messages
+      WHERE "partition" = 0 AND "offset" >= 15)
+ORDER BY "offset" LIMIT 10
+"""
+
+LOG_ROUND_TRIP_SQL = """
+SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM demo_messages
+"""

@@ -115,3 +115,56 @@ def post_indexing(spark: SparkSession, folder: str) -> DataFrame:
     index_posts(spark, post_records(spark, folder), index_path, f"{out}/positions",
                 next_version(spark, index_path))
     return current_documents(spark, index_path).select("doc_id", "source", "indexed_at")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+
+_FOLLOWERS_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM social_posts),
+j AS (SELECT *, CASE WHEN json_valid(value) THEN json_type(value) END AS rt FROM r),
+f AS (SELECT *,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.user') END AS ut,
+        CASE WHEN rt = 'OBJECT' THEN json_type(value, '$.user.followers_count') END AS ft,
+        CASE WHEN rt = 'OBJECT' THEN json_extract_string(value, '$.user.followers_count') END AS ftext,
+        CASE WHEN rt = 'OBJECT' AND json_type(value, '$.text') = 'VARCHAR'
+             THEN json_extract_string(value, '$.text') END AS txt
+      FROM j),
+n AS (SELECT *,
+        CASE WHEN ft IS NULL THEN 0
+             WHEN ft IN ('BIGINT', 'UBIGINT') THEN try_cast(ftext AS BIGINT)
+             WHEN ft = 'DOUBLE' THEN try_cast(trunc(try_cast(ftext AS DOUBLE)) AS BIGINT)
+             WHEN ft = 'VARCHAR' THEN try_cast(trunc(try_cast(ftext AS DECIMAL(38, 9))) AS BIGINT)
+        END AS fc
+      FROM f),
+s AS (SELECT *, NOT coalesce(rt = 'OBJECT' AND (ut IS NULL OR ut = 'OBJECT') AND fc IS NOT NULL, false)
+                AS bad,
+        list_has_any(regexp_split_to_array(lower(replace(txt, 'İ', 'i' || chr(775))), '[^\pL\pN_]+'),
+                     ['bitcoin', 'usa', 'politics', 'sport', 'soccer']) AS is_tracked
+      FROM n)
+"""
+
+IMPORTANT_POSTS_SQL = _FOLLOWERS_SQL + """
+SELECT "partition", "offset", value FROM s WHERE NOT bad AND fc > 10000
+"""
+
+POST_FOLLOWER_COUNTS_SQL = _FOLLOWERS_SQL + """
+SELECT "partition", "offset", CASE WHEN NOT bad THEN fc END AS followers, bad FROM s
+"""
+
+TRACKED_POSTS_SQL = _FOLLOWERS_SQL + """
+SELECT "partition", "offset", value FROM s WHERE coalesce(is_tracked, false)
+"""
+
+RECORD_DOCUMENT_IDS_SQL = """
+SELECT topic || '_' || "partition" || '_' || "offset" AS doc_id, "partition", "offset"
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM social_posts)
+"""
+
+TRACKED_TERM_COUNTS_SQL = _FOLLOWERS_SQL + r""",
+q AS (SELECT list_distinct(regexp_split_to_array(lower(replace(txt, 'İ', 'i' || chr(775))),
+                                                 '[^\pL\pN_]+')) AS toks
+      FROM s WHERE NOT bad AND fc > 10000 AND coalesce(is_tracked, false)),
+t AS (SELECT unnest(['bitcoin', 'usa', 'politics', 'sport', 'soccer']) AS term)
+SELECT t.term, CAST(count(q.toks) AS BIGINT) AS posts
+FROM t LEFT JOIN q ON list_contains(q.toks, t.term) GROUP BY t.term
+"""

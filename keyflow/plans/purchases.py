@@ -127,3 +127,90 @@ def compacted_profile_log(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "compacted-profiles")
     table.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("user", "city", "deleted", "partition", "offset")
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+# As-of matching stated with a group number: every profile update starts a new
+# group of the user's rows in arrival order, and a purchase takes the city of
+# the update that opened its group.
+
+_ASOF_SQL = """
+WITH p AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM purchase_events
+           WHERE key IS NOT NULL AND value IS NOT NULL),
+u AS (SELECT key, value, "partition", "offset", "timestamp" FROM profile_updates WHERE key IS NOT NULL),
+e AS (SELECT key, "timestamp", 0 AS side, "partition", "offset", value AS city, NULL AS purchase FROM u
+      UNION ALL
+      SELECT key, "timestamp", 1 AS side, "partition", "offset", NULL AS city, value AS purchase FROM p),
+g AS (SELECT *, sum(1 - side) OVER (PARTITION BY key ORDER BY "timestamp", side, "partition", "offset"
+                                    ROWS UNBOUNDED PRECEDING) AS grp FROM e),
+c AS (SELECT *, first_value(city) OVER (PARTITION BY key, grp
+                                        ORDER BY "timestamp", side, "partition", "offset") AS cur
+      FROM g),
+a AS (SELECT key AS "user", "partition" AS purchase_partition, "offset" AS purchase_offset,
+             purchase || ' -> ' || coalesce(CASE WHEN grp > 0 THEN cur END, 'null') AS value,
+             grp > 0 AND cur IS NOT NULL AS matched,
+             CASE WHEN grp > 0 THEN cur END AS city
+      FROM c WHERE side = 1)
+"""
+
+PURCHASE_ENRICHMENT_LEFT_ASOF_SQL = _ASOF_SQL + """
+SELECT "user", purchase_partition, purchase_offset, value FROM a
+"""
+
+PURCHASE_ENRICHMENT_INNER_ASOF_SQL = _ASOF_SQL + """
+SELECT "user", purchase_partition, purchase_offset, value FROM a WHERE matched
+"""
+
+PURCHASE_ENRICHMENT_SQL = _ASOF_SQL + """
+SELECT "user", purchase_partition, purchase_offset, value, matched FROM a
+"""
+
+PURCHASES_PER_CITY_ASOF_SQL = _ASOF_SQL + """
+SELECT city, count(*) AS purchases FROM a GROUP BY city
+"""
+
+_SNAPSHOT_SQL = """
+WITH p AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM purchase_events
+           WHERE key IS NOT NULL AND value IS NOT NULL),
+l AS (SELECT key, value AS city,
+             row_number() OVER (PARTITION BY key
+                                ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM profile_updates WHERE key IS NOT NULL),
+s AS (SELECT p.key AS "user", p."partition" AS purchase_partition, p."offset" AS purchase_offset,
+             p.value || ' -> ' || coalesce(l.city, 'null') AS value, l.city IS NOT NULL AS matched
+      FROM p LEFT JOIN l ON l.key = p.key AND l.rn = 1)
+"""
+
+PURCHASE_ENRICHMENT_LEFT_SNAPSHOT_SQL = _SNAPSHOT_SQL + """
+SELECT "user", purchase_partition, purchase_offset, value FROM s
+"""
+
+PURCHASE_ENRICHMENT_INNER_SNAPSHOT_SQL = _SNAPSHOT_SQL + """
+SELECT "user", purchase_partition, purchase_offset, value FROM s WHERE matched
+"""
+
+PURCHASES_PER_USER_SQL = """
+SELECT key AS "user", count(*) AS purchases
+FROM (SELECT DISTINCT key, topic, "partition", "offset" FROM purchase_events
+      WHERE key IS NOT NULL AND value IS NOT NULL)
+GROUP BY key
+"""
+
+_PROFILE_TABLE_SQL = """
+WITH u AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM profile_updates
+           WHERE key IS NOT NULL),
+m AS (SELECT key, count(DISTINCT "partition") > 1 AS multi FROM u GROUP BY key),
+o AS (SELECT u.*, row_number() OVER (PARTITION BY u.key
+                                     ORDER BY CASE WHEN m.multi THEN u."timestamp" END DESC NULLS LAST,
+                                              u."partition" DESC, u."offset" DESC) AS rn
+      FROM u JOIN m USING (key))
+"""
+
+LATEST_CITY_PER_USER_SQL = _PROFILE_TABLE_SQL + """
+SELECT key AS "user", value AS city, "partition", "offset" FROM o WHERE rn = 1 AND value IS NOT NULL
+"""
+
+COMPACTED_PROFILE_LOG_SQL = _PROFILE_TABLE_SQL + """
+SELECT key AS "user", value AS city, value IS NULL AS deleted, "partition", "offset"
+FROM o WHERE rn = 1
+"""

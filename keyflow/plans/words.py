@@ -65,3 +65,38 @@ def heavy_hitter_words(spark: SparkSession, folder: str, k: int = 100) -> DataFr
     counts = word_counts(read_named_log(spark, folder, TEXT_LOG))
     return (counts.orderBy(F.col("count").desc(), F.col("word"))
             .limit(k).select("word", F.col("count").alias("est_count")))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------
+# Independent statements of the word-count results, used by the tests. DuckDB's
+# lower() does not apply the Unicode final-sigma rule nor map dotted capital I to
+# i + combining dot, so both are spelled out to match Unicode lower-casing.
+
+_TOKENS_SQL = r"""
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value
+           FROM text_lines WHERE value IS NOT NULL),
+l AS (SELECT "partition", "offset", "timestamp",
+             regexp_replace(lower(replace(value, 'İ', 'i' || chr(775))),
+                            '(\pL)σ([^\pL]|$)', '\1ς\2', 'g') AS s FROM r),
+t AS (SELECT "partition", "offset", "timestamp",
+             CASE WHEN s = '' THEN ['']
+                  WHEN rtrim(s, ' ') = '' THEN []::VARCHAR[]
+                  ELSE string_split(rtrim(s, ' '), ' ') END AS toks FROM l),
+k AS (SELECT "partition", "offset", "timestamp",
+             unnest(toks) AS token, unnest(range(len(toks))) AS position FROM t)
+"""
+
+WORD_COUNT_SQL = _TOKENS_SQL + """
+SELECT token AS word, count(*) AS count FROM k GROUP BY token
+"""
+
+LINE_TOKENS_SQL = _TOKENS_SQL + """
+SELECT "partition", "offset", CAST(position AS INTEGER) AS position, token FROM k
+"""
+
+WORD_COUNT_HISTORY_SQL = _TOKENS_SQL + """
+SELECT "partition", "offset", CAST(position AS INTEGER) AS position, token AS word,
+       row_number() OVER (PARTITION BY token
+                          ORDER BY "timestamp", "partition", "offset", position) AS running_count
+FROM k
+"""
