@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import path_exists
+
 DELETED = "deleted"
 WRITE_SEQ = "_write_seq"
 
@@ -52,6 +54,16 @@ def read_changelog_snapshot(spark: SparkSession, folder: str, keys: list[str],
     return fold_changelog(read_changelog(spark, folder), keys, values)
 
 
+def current_value(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """The current row of a one-row statistic published as a changelog (the
+    row of the greatest batch); one row of nulls when nothing was published."""
+    if not path_exists(spark, folder):
+        return spark.range(1).select(*[F.lit(None).alias(c) for c in columns])
+    log = read_changelog(spark, folder)
+    latest = log.agg(F.max_by(F.struct(*columns), F.struct("batch_id", WRITE_SEQ)).alias("_u"))
+    return latest.select(*[F.col("_u").getField(c).alias(c) for c in columns])
+
+
 def fan_out(df: DataFrame, writers) -> None:
     """Write one input to several outputs while computing it once: the input is
     persisted for the duration of the writes (lost blocks are recomputed from
