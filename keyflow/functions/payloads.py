@@ -9,7 +9,9 @@ stage; nothing runs in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Signed 64-bit integer written as decimal digits.
@@ -21,10 +23,6 @@ def parse(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def field(v: Column, path: str) -> Column:
     """Sub-variant at ``path``; SQL NULL when the path is missing, a variant null
     when the field is JSON null."""
@@ -43,74 +41,126 @@ def _absent(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def string_field(v: Column, path: str) -> tuple[Column, Column]:
-    """(value, ok): a string field; ok is false when present with another type."""
-    t = field_type(v, path)
-    ok = _absent(t) | (t == "STRING")
-    return F.when(t == "STRING", F.variant_get(v, path, "string")), ok
-
-
-def int64_field(v: Column, path: str) -> tuple[Column, Column]:
-    """(value, ok): a JSON integer, or a string of decimal digits with an
-    optional sign, within 64 bits. Numbers with a fraction or exponent, such as
-    ``74.0``, and strings such as ``"12.0"`` are not integers."""
-    t = field_type(v, path)
-    as_text = F.variant_get(v, path, "string")
-    text_val = F.when((t == "STRING") & F.regexp_like(as_text, F.lit(_INT_TEXT)),
-                      as_text.try_cast("bigint"))
-    val = (F.when(t == "BIGINT", F.variant_get(v, path, "bigint"))
-           .when(t == "STRING", text_val))
-    ok = _absent(t) | val.isNotNull()
-    return val, ok
-
-
-def decimal_field(v: Column, path: str, dtype: str = "decimal(38,18)") -> tuple[Column, Column]:
-    """(value, ok): a JSON number or a numeric string that fits ``dtype``
-    exactly in its integer part. Fractions beyond the scale are rounded."""
-    t = field_type(v, path)
-    numeric = t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "FLOAT")
-    val = (F.when(numeric, F.try_variant_get(v, path, dtype))
-           .when(t == "STRING", F.variant_get(v, path, "string").try_cast(dtype)))
-    ok = _absent(t) | val.isNotNull()
-    return val, ok
-
-
-def truncated_int64_field(v: Column, path: str) -> tuple[Column, Column]:
-    """(value, ok): a JSON integer, or a number or numeric string truncated
-    toward zero, as 64 bits. Missing gives null with ok true; JSON null, other
-    types, non-numeric strings and values beyond 64 bits are not ok."""
-    t = field_type(v, path)
-    numeric = t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    text_num = F.variant_get(v, path, "string").try_cast("decimal(38,9)")
-    val = (F.when(t == "BIGINT", F.variant_get(v, path, "bigint"))
-           .when(numeric, F.try_variant_get(v, path, "bigint"))
-           .when(t == "STRING", text_num.try_cast("bigint")))
-    ok = t.isNull() | val.isNotNull()
-    return val, ok
-
-
-# --- ledger transactions ----------------------------------------------------
-
-TRANSACTION_COLUMNS = ["creditor", "amount", "iso_time", "bad"]
-
-
-def transaction(value: Column) -> Column:
-    """Struct (creditor STRING, amount BIGINT, iso_time STRING, bad BOOLEAN).
+class Field:
+    """How to read one payload field.
+
+    ``extract(v)`` gives the columns read from the parsed variant ``v`` (its type
+    name ``t`` and raw readings); ``judge(cols)`` turns those columns into
+    (value, ok), where ok is false when the field is present with a wrong type.
+    Keeping the two steps in separate projections keeps the generated code
+    small and evaluates each variant access once."""
+
+    def __init__(self, path: str, kind: str, dtype: str | None = None):
+        self.path, self.kind, self.dtype = path, kind, dtype
+
+    def extract(self, v: Column) -> dict[str, Column]:
+        p = self.path
+        cols = {"t": field_type(v, p), "s": F.try_variant_get(v, p, "string")}
+        if self.kind in ("int64", "truncated_int64"):
+            cols["i"] = F.try_variant_get(v, p, "bigint")
+        if self.kind == "decimal":
+            cols["d"] = F.try_variant_get(v, p, self.dtype)
+        return cols
+
+    def judge(self, c: dict[str, Column]) -> tuple[Column, Column]:
+        t, s = c["t"], c["s"]
+        if self.kind == "string":
+            return F.when(t == "STRING", s), _absent(t) | (t == "STRING")
+        if self.kind == "int64":
+            # a JSON integer, or a string of decimal digits with an optional sign,
+            # within 64 bits; 74.0 and "12.0" are not integers
+            from_text = F.when(F.regexp_like(s, F.lit(_INT_TEXT)), s.try_cast("bigint"))
+            val = F.when(t == "BIGINT", c["i"]).when(t == "STRING", from_text)
+            return val, _absent(t) | val.isNotNull()
+        if self.kind == "decimal":
+            # a JSON number or a numeric string that fits the decimal type
+            numeric = t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "FLOAT")
+            val = F.when(numeric, c["d"]).when(t == "STRING", s.try_cast(self.dtype))
+            return val, _absent(t) | val.isNotNull()
+        if self.kind == "truncated_int64":
+            # an integer, or a number or numeric string truncated toward zero;
+            # missing is fine (null), JSON null and other types are not
+            numeric = t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "FLOAT")
+            from_text = s.try_cast("decimal(38,9)").try_cast("bigint")
+            val = F.when(numeric, c["i"]).when(t == "STRING", from_text)
+            return val, t.isNull() | val.isNotNull()
+        raise ValueError(self.kind)
+
+
+def string_field(path: str) -> Field:
+    return Field(path, "string")
+
+
+def int64_field(path: str) -> Field:
+    return Field(path, "int64")
+
+
+def decimal_field(path: str, dtype: str = "decimal(38,18)") -> Field:
+    return Field(path, "decimal", dtype)
+
+
+def truncated_int64_field(path: str) -> Field:
+    return Field(path, "truncated_int64")
+
+
+# --- decoders ---------------------------------------------------------------------
+# Each decoder parses the payload once into a variant column, reads each field's
+# type and raw value from it in a second projection, and judges them in a third.
+
+def _staged(df: DataFrame, value: str, fields: dict[str, Field],
+            extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Add one column per field and ``bad``. ``extra`` maps a column name to
+    (path, role): role "object" requires the path to be missing or an object
+    for the record to be good; role "text" adds the path's string (null when
+    missing or not a string) without judging."""
+    extra = extra or {}
+    parsed = df.withColumn("_v", parse(F.col(value)))
+    v = F.col("_v")
+    read = [c.alias(f"_{name}_{k}") for name, f in fields.items() for k, c in f.extract(v).items()]
+    read.append(F.schema_of_variant(v).alias("_root_t"))
+    for name, (path, role) in extra.items():
+        read.append(field_type(v, path).alias(f"_{name}_t"))
+        if role == "text":
+            read.append(F.try_variant_get(v, path, "string").alias(f"_{name}_s"))
+    staged = parsed.select(*df.columns, *read)
+    good = F.coalesce(F.col("_root_t").startswith("OBJECT"), F.lit(False))
+    outs = []
+    for name, f in fields.items():
+        cols = {k: F.col(f"_{name}_{k}") for k in f.extract(v)}
+        val, ok = f.judge(cols)
+        good = good & ok
+        outs.append((name, val))
+    for name, (path, role) in extra.items():
+        t = F.col(f"_{name}_t")
+        if role == "object":
+            good = good & (t.isNull() | t.startswith("OBJECT"))
+        else:
+            outs.append((name, F.when(t == "STRING", F.col(f"_{name}_s"))))
+    judged = staged.select(*df.columns, *[val.alias(f"_{n}_val") for n, val in outs],
+                           good.alias("_good"))
+    text_names = {n for n, (_, role) in extra.items() if role == "text"}
+    return judged.select(
+        *df.columns,
+        *[(F.col(f"_{n}_val") if n in text_names else F.when(F.col("_good"), F.col(f"_{n}_val"))).alias(n)
+          for n, _ in outs],
+        (~F.col("_good")).alias("bad"))
+
+
+TRANSACTION_FIELDS = {
+    "creditor": string_field("$.creditor"),
+    "amount": int64_field("$.amount"),
+    "iso_time": string_field("$.isoTime"),
+}
+
+
+def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add creditor STRING, amount BIGINT, iso_time STRING and bad BOOLEAN
+    from a ledger payload.
 
     A record is bad when the value is null, not a JSON object, or a present
     non-null field has the wrong type. Bad records have null fields. Unknown
     fields are ignored; missing or null fields give null."""
-    v = parse(value)
-    creditor, c_ok = string_field(v, "$.creditor")
-    amount, a_ok = int64_field(v, "$.amount")
-    iso_time, t_ok = string_field(v, "$.isoTime")
-    good = is_object(v) & c_ok & a_ok & t_ok
-    return F.struct(
-        F.when(good, creditor).alias("creditor"),
-        F.when(good, amount).alias("amount"),
-        F.when(good, iso_time).alias("iso_time"),
-        (~good).alias("bad"),
-    )
+    return _staged(df, value, TRANSACTION_FIELDS)
 
 
 def transaction_json(creditor: Column, amount: Column, iso_time: Column) -> Column:
@@ -119,44 +169,25 @@ def transaction_json(creditor: Column, amount: Column, iso_time: Column) -> Colu
                               iso_time.alias("isoTime")))
 
 
-# --- transfers ----------------------------------------------------------------
-
-def transfer(value: Column, dtype: str = "decimal(38,18)") -> Column:
-    """Struct (from_account, to_account, amount DECIMAL, bad) of a transfer
+def decode_transfers(df: DataFrame, value: str = "value", dtype: str = "decimal(38,18)") -> DataFrame:
+    """Add from_account, to_account, amount (``dtype``) and bad from a transfer
     payload. Bad: not a JSON object, from/to present but not strings, or amount
     present but not a number or numeric string that fits ``dtype``."""
-    v = parse(value)
-    src, s_ok = string_field(v, "$.from")
-    dst, d_ok = string_field(v, "$.to")
-    amount, a_ok = decimal_field(v, "$.amount", dtype)
-    good = is_object(v) & s_ok & d_ok & a_ok
-    return F.struct(
-        F.when(good, src).alias("from_account"),
-        F.when(good, dst).alias("to_account"),
-        F.when(good, amount).alias("amount"),
-        (~good).alias("bad"),
-    )
-
-
-# --- posts --------------------------------------------------------------------
-
-def follower_count(value: Column) -> Column:
-    """Struct (followers BIGINT, bad BOOLEAN) of a post's user.followers_count.
-
-    A missing user or field counts as 0. Bad: null or non-object value, user
-    null or not an object, or a followers_count that is null, a non-numeric
-    string or another type."""
-    v = parse(value)
-    user_t = field_type(v, "$.user")
-    user_ok = user_t.isNull() | user_t.startswith("OBJECT")
-    count, c_ok = truncated_int64_field(v, "$.user.followers_count")
-    good = is_object(v) & user_ok & c_ok
-    return F.struct(F.when(good, F.coalesce(count, F.lit(0).cast("bigint"))).alias("followers"),
-                    (~good).alias("bad"))
-
-
-def text_field(value: Column, path: str = "$.text") -> Column:
-    """A string field of a JSON payload; null when missing, not a string or
-    the payload is not valid JSON."""
-    v = parse(value)
-    return F.when(field_type(v, path) == "STRING", F.variant_get(v, path, "string"))
+    return _staged(df, value, {
+        "from_account": string_field("$.from"),
+        "to_account": string_field("$.to"),
+        "amount": decimal_field("$.amount", dtype),
+    })
+
+
+def decode_posts(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add followers BIGINT, bad, and text (the top-level ``text`` string, null
+    when missing or not a string) from a post payload.
+
+    followers is user.followers_count; a missing user or field counts as 0.
+    Bad: null or non-object value, user null or not an object, or a
+    followers_count that is null, a non-numeric string or another type."""
+    out = _staged(df, value, {"followers": truncated_int64_field("$.user.followers_count")},
+                  extra={"user": ("$.user", "object"), "text": ("$.text", "text")})
+    return out.withColumn("followers", F.when(~F.col("bad"), F.coalesce(
+        F.col("followers"), F.lit(0).cast("bigint"))))

@@ -5,6 +5,8 @@ records in order. Spark evaluates a window by putting every row of a key in one
 task, so a key that holds a third of a log would make one task do a third of
 the work. These scans split such keys:
 
+0. The input is checkpointed (written once to the shared checkpoint folder),
+   so the planning jobs below and the scan read it instead of recomputing it.
 1. One aggregate job counts the rows and takes approximate quantiles of a
    numeric order proxy (a column that never decreases along each key's order,
    such as the record time in micro-seconds or the offset).
@@ -28,6 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.session import checkpoint_root
+
 CHUNK = "_chunk"
 HOT = "_hot"
 
@@ -75,6 +79,11 @@ def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
     n = n_chunks or default_chunks(df)
     if n <= 1:
         return _unchunked(df, keys)
+    # The planning jobs and the scan itself all read the input: materialize it
+    # once in the checkpoint folder instead of recomputing its lineage (parsing,
+    # de-duplication, earlier scans) for each of them.
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     fracs = [i / n for i in range(1, n)]
     aggs = [F.count(F.lit(1)).alias("n"),
             F.percentile_approx(proxy.cast("double"), fracs, 10 * n).alias("q")]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import (from_wire32, from_wire64, payload_time, to_wire32,
                                        to_wire64, utf8, utf8_bytes, wrap_int32)
-from keyflow.functions.payloads import transaction, transaction_json
+from keyflow.functions.payloads import decode_transactions as decode_payloads
+from keyflow.functions.payloads import transaction_json
 from keyflow.operators.scans import running_sum
 from keyflow.operators.sinks import (fan_out, fold_changelog, read_changelog,
                                      read_changelog_snapshot, write_changelog)
@@ -27,11 +28,9 @@ def decoded(ledger: DataFrame) -> DataFrame:
     """One row per distinct record: coordinates, timestamp, the typed fields
     (creditor, amount, iso_time), ``bad`` and ``raw`` (the payload, kept only
     for bad records)."""
-    parsed = ledger.select(
-        "topic", "partition", "offset", "timestamp",
-        transaction(F.col("value")).alias("t"), F.col("value").alias("_value"))
-    parsed = parsed.select("topic", "partition", "offset", "timestamp", "t.*",
-                           F.when(F.col("t.bad"), F.col("_value")).alias("raw"))
+    parsed = decode_payloads(ledger.select("topic", "partition", "offset", "timestamp", "value"))
+    parsed = parsed.select("topic", "partition", "offset", "timestamp", "creditor", "amount",
+                           "iso_time", "bad", F.when(F.col("bad"), F.col("value")).alias("raw"))
     return distinct_records(parsed)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.payloads import transfer
+from keyflow.functions.payloads import decode_transfers as decode_payloads
 from keyflow.operators.tables import last_record
 from keyflow.session import run_folder
 from keyflow.sources.logs import (RECORD_SCHEMA, arrival_seq, distinct_records, read_named_log,
@@ -35,9 +35,7 @@ def decoded_transfers(log: DataFrame) -> DataFrame:
     """Distinct non-null transfer records with typed fields and ``bad``."""
     records = distinct_records(log.select("topic", "partition", "offset", "timestamp", "value")) \
         .where(F.col("value").isNotNull())
-    return records.select("topic", "partition", "offset", "timestamp",
-                          transfer(F.col("value")).alias("t"), "value").select(
-        "topic", "partition", "offset", "timestamp", "t.*", "value")
+    return decode_payloads(records)
 
 
 def last_good_transfer(transfers: DataFrame) -> DataFrame:

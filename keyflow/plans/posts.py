@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.payloads import follower_count, text_field
+from keyflow.functions.payloads import decode_posts
 from keyflow.functions.text import mentions_any, record_id, word_set
 from keyflow.operators.index import create_index, current_documents, next_version, upsert_documents
 from keyflow.operators.sinks import fan_out
@@ -21,9 +21,9 @@ FOLLOWER_THRESHOLD = 10000
 
 
 def with_followers(posts: DataFrame) -> DataFrame:
-    """Adds ``followers`` (BIGINT, 0 when the path is missing) and ``bad``."""
-    return posts.withColumn("_f", follower_count(F.col("value"))) \
-        .withColumn("followers", F.col("_f.followers")).withColumn("bad", F.col("_f.bad")).drop("_f")
+    """Adds ``followers`` (BIGINT, 0 when the path is missing; null for bad
+    records), ``bad`` and ``text`` from one parse of each payload."""
+    return decode_posts(posts)
 
 
 def important(posts: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> Column:
@@ -31,9 +31,9 @@ def important(posts: DataFrame, threshold: int = FOLLOWER_THRESHOLD) -> Column:
     return ~F.col("bad") & (F.col("followers") > F.lit(threshold))
 
 
-def tracked(value: Column, terms: list[str] = TRACKED_TERMS) -> Column:
-    """True when the post's top-level ``text`` mentions a term as a whole word."""
-    return F.coalesce(mentions_any(text_field(value), terms), F.lit(False))
+def tracked(text: Column, terms: list[str] = TRACKED_TERMS) -> Column:
+    """True when the post's text mentions a term as a whole word."""
+    return F.coalesce(mentions_any(text, terms), F.lit(False))
 
 
 def post_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def qualifying_posts(posts: DataFrame, terms: list[str] = TRACKED_TERMS,
     """Posts that pass both the keyword rule and the follower rule, with
     their document id."""
     scored = with_followers(posts)
-    return (scored.where(important(scored, threshold) & tracked(F.col("value"), terms))
+    return (scored.where(important(scored, threshold) & tracked(F.col("text"), terms))
             .withColumn("doc_id", record_id(F.col("topic"), F.col("partition"), F.col("offset"))))
 
 
@@ -66,13 +66,13 @@ def important_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracked_posts(spark: SparkSession, folder: str) -> DataFrame:
-    posts = post_records(spark, folder)
-    return posts.where(tracked(F.col("value"))).select("partition", "offset", "value")
+    posts = with_followers(post_records(spark, folder))
+    return posts.where(tracked(F.col("text"))).select("partition", "offset", "value")
 
 
 def post_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     return with_followers(post_records(spark, folder)).select(
-        "partition", "offset", F.when(~F.col("bad"), F.col("followers")).alias("followers"), "bad")
+        "partition", "offset", "followers", "bad")
 
 
 def record_document_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def tracked_term_counts(spark: SparkSession, folder: str,
     terms without posts have 0."""
     posts = qualifying_posts(post_records(spark, folder), terms)
     wanted = F.array(*[F.lit(t) for t in terms])
-    hits = (posts.select(F.explode(F.array_intersect(word_set(text_field(F.col("value"))), wanted))
+    hits = (posts.select(F.explode(F.array_intersect(word_set(F.col("text")), wanted))
                          .alias("term"))
             .groupBy("term").agg(F.count(F.lit(1)).alias("posts")))
     every = spark.createDataFrame([(t,) for t in terms], "term string")

@@ -30,9 +30,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer splits than the
+    default parallelism (small inputs stored as one file and row group), so
+    per-record work such as payload parsing is not left to a single task.
+    Large inputs already split into many tasks and pass through unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan a log with the fixed record schema (no inference)."""
-    return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
 
 
 def read_named_log(spark: SparkSession, folder: str, name: str) -> DataFrame:

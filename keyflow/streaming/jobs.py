@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from keyflow.functions.payloads import transaction, transfer
+from keyflow.functions.payloads import decode_transactions, decode_transfers
 from keyflow.functions.text import space_tokens
 from keyflow.operators.index import upsert_documents
 from keyflow.operators.sinks import batch_path, write_changelog
@@ -107,13 +107,12 @@ def start_bank_balance(records: DataFrame, out: str, checkpoint: str,
     """Balance and last time per creditor from one parse and one aggregate;
     each batch publishes both changelogs (``balances``, ``last_times`` with a
     delete when the last transaction has no time)."""
-    parsed = (records.select("topic", "partition", "offset", "timestamp",
-                             transaction(F.col("value")).alias("t"))
-              .dropDuplicates(COORDINATES))
-    good = parsed.where(~F.col("t.bad") & F.col("t.creditor").isNotNull())
-    state = (good.groupBy(F.col("t.creditor").alias("creditor"))
-             .agg(F.sum("t.amount").alias("balance"),
-                  F.max_by(F.struct(F.col("t.iso_time").alias("iso_time")), arrival_seq()).alias("_last"))
+    parsed = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
+              .drop("value").dropDuplicates(COORDINATES))
+    good = parsed.where(~F.col("bad") & F.col("creditor").isNotNull())
+    state = (good.groupBy("creditor")
+             .agg(F.sum("amount").alias("balance"),
+                  F.max_by(F.struct(F.col("iso_time")), arrival_seq()).alias("_last"))
              .select("creditor", "balance", F.col("_last.iso_time").alias("last_time")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -134,9 +133,8 @@ def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
                               available_now: bool = False) -> StreamingQuery:
     """Side job of the ledger stream: records that cannot be read as
     transactions, appended once each with their raw payload."""
-    bad = (records.select("topic", "partition", "offset", "timestamp", "value",
-                          transaction(F.col("value")).alias("t"))
-           .where(F.col("t.bad")).dropDuplicates(COORDINATES)
+    bad = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
+           .where(F.col("bad")).dropDuplicates(COORDINATES)
            .select("partition", "offset", "timestamp", "value"))
     return _start(bad, checkpoint, "transaction_rejects",
                   lambda b, i: b.write.mode("overwrite").parquet(batch_path(out, i)),
@@ -233,12 +231,10 @@ TRANSFER_FIELDS = ["from_account", "to_account", "amount", "partition", "offset"
 def start_last_transfer(records: DataFrame, out: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
     """Running last good transfer by arrival order, published after each batch."""
-    parsed = (records.where(F.col("value").isNotNull())
-              .select("partition", "offset", "timestamp", transfer(F.col("value")).alias("t")))
-    good = parsed.where(~F.col("t.bad"))
-    item = F.struct(F.col("t.from_account").alias("from_account"),
-                    F.col("t.to_account").alias("to_account"), F.col("t.amount").alias("amount"),
-                    "partition", "offset")
+    parsed = decode_transfers(records.where(F.col("value").isNotNull())
+                              .select("partition", "offset", "timestamp", "value"))
+    good = parsed.where(~F.col("bad"))
+    item = F.struct(*[F.col(f) for f in TRANSFER_FIELDS])
     last = good.agg(F.max_by(item, arrival_seq()).alias("_last")).select(
         *[F.col("_last").getField(f).alias(f) for f in TRANSFER_FIELDS])
     return _start(last, checkpoint, "last_transfer",
