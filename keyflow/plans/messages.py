@@ -53,6 +53,14 @@ def decode_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return t.select("partition", "offset", "from_account", "to_account", "amount", "bad")
 
 
+def transfer_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of transfer records that cannot be read as transfers (not a
+    JSON object, wrong field types, amounts that do not fit), with their raw
+    payload; records with no payload are skipped, not rejected."""
+    t = decoded_transfers(read_named_log(spark, folder, TRANSFER_LOG))
+    return t.where(F.col("bad")).select("partition", "offset", "timestamp", "value")
+
+
 # The replay position: partition, first offset (inclusive), number of records.
 REPLAY_PARTITION, REPLAY_START, REPLAY_COUNT = 0, 15, 10
 
@@ -125,6 +133,10 @@ LEFT JOIN (SELECT * FROM t WHERE NOT bad
            ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC LIMIT 1) l ON true
 """
 
+TRANSFER_REJECTS_SQL = _TRANSFERS_SQL + """
+SELECT d."partition", d."offset", d."timestamp", d.value FROM d WHERE bad
+"""
+
 BOUNDED_REPLAY_SQL = """
 SELECT key, value, "partition", "offset", "timestamp"
 FROM (SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp" FROM demo_messages

@@ -65,6 +65,14 @@ def important_posts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/important")
 
 
+def post_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine of posts the follower filter cannot judge (no payload, not a
+    JSON object, a user that is not an object, an unreadable follower count),
+    with their raw payload."""
+    scored = with_followers(post_records(spark, folder))
+    return scored.where("bad").select("partition", "offset", "timestamp", "value")
+
+
 def tracked_posts(spark: SparkSession, folder: str) -> DataFrame:
     posts = with_followers(post_records(spark, folder))
     return posts.where(tracked(F.col("text"))).select("partition", "offset", "value")
@@ -147,6 +155,10 @@ IMPORTANT_POSTS_SQL = _FOLLOWERS_SQL + """
 SELECT "partition", "offset", value FROM s WHERE NOT bad AND fc > 10000
 """
 
+POST_REJECTS_SQL = _FOLLOWERS_SQL + """
+SELECT "partition", "offset", "timestamp", value FROM s WHERE bad
+"""
+
 POST_FOLLOWER_COUNTS_SQL = _FOLLOWERS_SQL + """
 SELECT "partition", "offset", CASE WHEN NOT bad THEN fc END AS followers, bad FROM s
 """

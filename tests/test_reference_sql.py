@@ -35,6 +35,7 @@ PAIRS = [
     (purchases.latest_city_per_user, purchases.LATEST_CITY_PER_USER_SQL),
     (purchases.compacted_profile_log, purchases.COMPACTED_PROFILE_LOG_SQL),
     (posts.important_posts, posts.IMPORTANT_POSTS_SQL),
+    (posts.post_rejects, posts.POST_REJECTS_SQL),
     (posts.tracked_posts, posts.TRACKED_POSTS_SQL),
     (posts.post_follower_counts, posts.POST_FOLLOWER_COUNTS_SQL),
     (posts.record_document_ids, posts.RECORD_DOCUMENT_IDS_SQL),
@@ -42,6 +43,7 @@ PAIRS = [
     (messages.message_count, messages.MESSAGE_COUNT_SQL),
     (messages.last_transfer, messages.LAST_TRANSFER_SQL),
     (messages.decode_transfers, messages.DECODE_TRANSFERS_SQL),
+    (messages.transfer_rejects, messages.TRANSFER_REJECTS_SQL),
     (messages.bounded_replay, messages.BOUNDED_REPLAY_SQL),
     (messages.log_round_trip, messages.LOG_ROUND_TRIP_SQL),
     (consumers.consumer_positions, consumers.CONSUMER_POSITIONS_SQL),
