@@ -15,9 +15,9 @@ the work. These scans split such keys:
 3. A hot key's rows are cut into chunks at the proxy quantiles; every other key
    is one chunk. Each (key, chunk) holds about rows / n rows at most.
 4. The window runs per (key, chunk). Per hot (key, chunk), a summary (total or
-   last value) is reduced, and a small window over the at most n x n summaries
-   gives each chunk the carry-in of the chunks before it, joined back by
-   broadcast.
+   last value) is reduced by a partial aggregation, and a small window over
+   the at most n x n summaries gives each chunk the carry-in of the chunks
+   before it, joined back by broadcast.
 
 With no hot key, steps 3-4 reduce to a plain window and no join is planned.
 """
@@ -129,18 +129,16 @@ def running_sum(df: DataFrame, keys: list[str], order_by: list[Column], value: C
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if plan.hot_keys is None:
         return plan.frame.withColumn(out, F.sum("_v").over(w)).drop("_v", CHUNK, HOT)
-    # The chunk total comes from the same window stage, so the input is
-    # shuffled once; the carry table reuses that exchange.
-    scanned = (plan.frame.withColumn(out, F.sum("_v").over(w))
-               .withColumn("_ctot", F.sum("_v").over(Window.partitionBy(*keys, CHUNK))))
-    totals = (scanned.where(F.col(HOT)).groupBy(*keys, CHUNK)
-              .agg(F.first("_ctot").alias("_tot")))
+    scanned = plan.frame.withColumn(out, F.sum("_v").over(w))
+    # chunk totals of the hot keys only: a partial aggregation, reduced per task
+    totals = (plan.frame.where(F.col(HOT)).groupBy(*keys, CHUNK)
+              .agg(F.sum("_v").alias("_tot")))
     before = (Window.partitionBy(*keys).orderBy(CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = totals.select(*keys, CHUNK, F.sum("_tot").over(before).alias("_carry"))
     joined = scanned.join(F.broadcast(carry), keys + [CHUNK], "left")
     return (joined.withColumn(out, F.col(out) + F.coalesce(F.col("_carry"), F.lit(0)))
-            .drop("_v", "_ctot", "_carry", CHUNK, HOT))
+            .drop("_v", "_carry", CHUNK, HOT))
 
 
 def _last_scan(plan: ChunkPlan, keys: list[str], order_by: list[Column], out: str,
@@ -151,18 +149,18 @@ def _last_scan(plan: ChunkPlan, keys: list[str], order_by: list[Column], out: st
     drop = ["_item", CHUNK, HOT] + extra_drop
     if plan.hot_keys is None:
         return plan.frame.withColumn(out, F.last("_item", ignorenulls=True).over(w)).drop(*drop)
-    whole = (Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
-             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    scanned = (plan.frame.withColumn(out, F.last("_item", ignorenulls=True).over(w))
-               .withColumn("_clast", F.last("_item", ignorenulls=True).over(whole)))
-    lasts = (scanned.where(F.col(HOT)).groupBy(*keys, CHUNK)
-             .agg(F.first("_clast").alias("_last")))
+    scanned = plan.frame.withColumn(out, F.last("_item", ignorenulls=True).over(w))
+    # last item of each hot (key, chunk): a partial aggregation; chunks without
+    # items still get a row (with a null item) so that they receive a carry
+    ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_by)])
+    lasts = (plan.frame.where(F.col(HOT)).groupBy(*keys, CHUNK)
+             .agg(F.max_by("_item", F.when(F.col("_item").isNotNull(), ordered)).alias("_last")))
     before = (Window.partitionBy(*keys).orderBy(CHUNK)
               .rowsBetween(Window.unboundedPreceding, -1))
     carry = lasts.select(*keys, CHUNK, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
     joined = scanned.join(F.broadcast(carry), keys + [CHUNK], "left")
     return (joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-            .drop("_clast", "_carry", *drop))
+            .drop("_carry", *drop))
 
 
 def last_before(df: DataFrame, keys: list[str], order_by: list[Column], item: Column,

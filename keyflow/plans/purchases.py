@@ -79,9 +79,10 @@ def write_enriched_logs(enriched: DataFrame, out: str, buckets: int = 8) -> None
     """Write the inner (matched) and left (all) outputs as logs keyed by user,
     from one lookup per purchase."""
     cols = ENRICHED_COLUMNS + ["matched"]
+    order = [F.col("purchase_partition"), F.col("purchase_offset")]
     fan_out(enriched.select(*cols), [
-        lambda d: write_keyed_log(d.where("matched"), f"{out}/inner", buckets, key="user"),
-        lambda d: write_keyed_log(d, f"{out}/left", buckets, key="user"),
+        lambda d: write_keyed_log(d.where("matched"), f"{out}/inner", buckets, key="user", order=order),
+        lambda d: write_keyed_log(d, f"{out}/left", buckets, key="user", order=order),
     ])
 
 

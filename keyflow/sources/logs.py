@@ -99,14 +99,20 @@ def bucket_of(key: Column, buckets: int) -> Column:
 
 def write_keyed_log(df: DataFrame, path: str, buckets: int, key: str = "key",
                     order: list[Column] | None = None, mode: str = "append") -> None:
-    """Write records to a keyed log of ``buckets`` partitions.
+    """Write records to a keyed log of ``buckets`` partitions (folders
+    ``partition=N``): every record of a key lands in the same partition.
 
-    Every record of a key lands in the same partition folder, and within it the
-    records keep ``order``. One shuffle routes records to their partition."""
+    With ``order`` (a per-record order such as the source coordinates), rows
+    are range-partitioned by (partition, order): a partition that holds a hot
+    key is written by several tasks, each file holding a contiguous, sorted
+    range of it. Without it, one task writes each partition."""
     routed = df.withColumn("partition", bucket_of(F.col(key), buckets))
-    routed = routed.repartition(buckets, "partition")
     if order:
-        routed = routed.sortWithinPartitions("partition", *order)
+        tasks = max(buckets, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+        routed = (routed.repartitionByRange(tasks, F.col("partition"), *order)
+                  .sortWithinPartitions("partition", *order))
+    else:
+        routed = routed.repartition(buckets, "partition")
     routed.write.mode(mode).partitionBy("partition").parquet(path)
 
 
