@@ -61,11 +61,20 @@ def read_kafka_log_stream(spark: SparkSession, servers: str, topics: str,
                       "partition", "offset", "timestamp")
 
 
+# Pause between micro-batches of the running jobs (pacing intake), unless a
+# job is started with available_now=True to process what is there and stop.
+TRIGGER_INTERVAL = "1 second"
+
+
 def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame, int], None],
-           output_mode: str = "update", available_now: bool = False) -> StreamingQuery:
+           output_mode: str = "update", available_now: bool = False,
+           trigger_interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(write))
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=trigger_interval)
     return writer.start()
 
 
