@@ -49,14 +49,18 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local
-    folder only when the session names none."""
+    """The shared checkpoint folder of the session (``spark.checkpoint.dir``).
+
+    Only a local session without one gets a fresh temporary folder; on a
+    cluster the folder must be shared storage, so it has to be configured."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="keyflow-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
