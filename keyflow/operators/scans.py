@@ -7,11 +7,13 @@ the work. These scans split such keys:
 
 0. The input is checkpointed (written once to the shared checkpoint folder),
    so the planning jobs below and the scan read it instead of recomputing it.
-1. One aggregate job counts the rows and takes approximate quantiles of a
+1. One aggregate job counts the rows, takes approximate quantiles of a
    numeric order proxy (a column that never decreases along each key's order,
-   such as the record time in micro-seconds or the offset).
+   such as the record time in micro-seconds or the offset) and finds the n
+   most frequent keys with a frequent-items sketch.
 2. Keys with more than rows / n rows are hot. At most n keys can be hot, so
-   their list has a proven size bound and is broadcast.
+   their list has a proven size bound and is broadcast. (A misjudged key only
+   changes how work is split, never the result.)
 3. A hot key's rows are cut into chunks at the proxy quantiles; every other key
    is one chunk. Each (key, chunk) holds about rows / n rows at most.
 4. The window runs per (key, chunk). Per hot (key, chunk), a summary (total or
@@ -34,6 +36,7 @@ from keyflow.session import checkpoint_root
 
 CHUNK = "_chunk"
 HOT = "_hot"
+HOT_KEY = "_hot_key"
 
 
 def default_chunks(df: DataFrame) -> int:
@@ -79,30 +82,33 @@ def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
     n = n_chunks or default_chunks(df)
     if n <= 1:
         return _unchunked(df, keys)
-    # The planning jobs and the scan itself all read the input: materialize it
+    # The planning job and the scan itself both read the input: materialize it
     # once in the checkpoint folder instead of recomputing its lineage (parsing,
     # de-duplication, earlier scans) for each of them.
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
+    df = df.withColumn(HOT_KEY, F.to_json(F.struct(*[F.col(k) for k in keys]))).checkpoint(eager=True)
     fracs = [i / n for i in range(1, n)]
     aggs = [F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(proxy.cast("double"), fracs, 10 * n).alias("q")]
+            F.percentile_approx(proxy.cast("double"), fracs, 10 * n).alias("q"),
+            # frequent keys: any key above rows / n is among the top n
+            F.call_function("approx_top_k", F.col(HOT_KEY), F.lit(n), F.lit(max(1000, 50 * n)))
+            .alias("top")]
     if single_partition_proxy is not None:
         aggs.append(F.percentile_approx(single_partition_proxy.cast("double"), fracs, 10 * n)
                     .alias("q1"))
     stats = df.agg(*aggs).first()
     threshold = stats["n"] / n
-    key_aggs = [F.count(F.lit(1)).alias("_rows")]
+    hot_keys = [t["item"] for t in (stats["top"] or []) if t["count"] > threshold]
+    if not hot_keys:
+        return _unchunked(df.drop(HOT_KEY), keys)
+    spark = df.sparkSession
     if single_partition_proxy is not None:
-        key_aggs.append((F.min(partition) != F.max(partition)).alias(MULTI))
-    hot_rows = (df.groupBy(*keys).agg(*key_aggs)
-                .where(F.col("_rows") > F.lit(threshold)).drop("_rows").collect())
-    if not hot_rows:
-        return _unchunked(df, keys)
-    fields = [df.schema[k] for k in keys]
-    if single_partition_proxy is not None:
-        fields.append(T.StructField(MULTI, T.BooleanType()))
-    hot = df.sparkSession.createDataFrame(hot_rows, T.StructType(fields)).withColumn(HOT, F.lit(True))
+        hot = (df.where(F.col(HOT_KEY).isin(hot_keys)).groupBy(HOT_KEY)
+               .agg((F.min(partition) != F.max(partition)).alias(MULTI)))
+        hot = spark.createDataFrame(hot.collect(), f"{HOT_KEY} string, {MULTI} boolean")
+    else:
+        hot = spark.createDataFrame([(k,) for k in hot_keys], f"{HOT_KEY} string")
+    hot = hot.withColumn(HOT, F.lit(True))
 
     def bucket(col: Column, qs) -> Column:
         bounds = sorted(set(float(b) for b in (qs or []) if b is not None))
@@ -111,7 +117,7 @@ def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
     chunk = bucket(proxy, stats["q"])
     if single_partition_proxy is not None:
         chunk = F.when(F.col(MULTI), chunk).otherwise(bucket(single_partition_proxy, stats["q1"]))
-    marked = df.join(F.broadcast(hot), keys, "left")
+    marked = df.join(F.broadcast(hot), HOT_KEY, "left").drop(HOT_KEY)
     is_hot = F.coalesce(F.col(HOT), F.lit(False))
     frame = (marked.withColumn(CHUNK, F.when(is_hot, chunk).otherwise(F.lit(0)).cast("int"))
              .withColumn(HOT, is_hot))
