@@ -10,8 +10,8 @@ the index takes each doc_id's highest version. So:
   at-least-once feed exactly-once in effect;
 * each append is one Spark write job, committed atomically by the output
   committer; a failed write raises and leaves the index unchanged;
-* the lookup of existing documents joins on (bucket, doc_id), so with a small
-  batch Spark can prune the index scan to the touched buckets.
+* the lookup of existing documents reads only the index buckets the batch
+  touches (partition pruning), so a small batch does not scan the whole index.
 """
 
 from __future__ import annotations
@@ -45,9 +45,14 @@ def index_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
-def current_documents(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, source, indexed_at, bucket): the latest version of each document."""
-    latest = (index_versions(spark, path).groupBy("bucket", "doc_id")
+def current_documents(spark: SparkSession, path: str,
+                      buckets: list[int] | None = None) -> DataFrame:
+    """(doc_id, source, indexed_at, bucket): the latest version of each document,
+    optionally only of the given buckets (the scan then reads only their folders)."""
+    versions = index_versions(spark, path)
+    if buckets is not None:
+        versions = versions.where(F.col("bucket").isin(buckets))
+    latest = (versions.groupBy("bucket", "doc_id")
               .agg(F.max_by(F.struct("source", "indexed_at"), F.col("version")).alias("d")))
     return latest.select("doc_id", "d.source", "d.indexed_at", "bucket")
 
@@ -72,7 +77,11 @@ def upsert_documents(spark: SparkSession, path: str, docs: DataFrame, version: i
     its first ``indexed_at``. Documents whose source is unchanged add nothing."""
     batch = (docs.select("doc_id", "source").dropDuplicates(["doc_id"])
              .withColumn("bucket", _bucket(F.col("doc_id"), buckets)))
-    current = current_documents(spark, path).select(
+    # the buckets a batch touches (at most ``buckets`` numbers) prune the index scan
+    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    current = current_documents(spark, path, touched).select(
         "bucket", "doc_id", F.col("source").alias("_old"), F.col("indexed_at").alias("_at"))
     changes = (batch.join(current, ["bucket", "doc_id"], "left")
                .where(F.col("_old").isNull() | (F.col("_old") != F.col("source")))
