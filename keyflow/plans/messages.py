@@ -17,9 +17,9 @@ TRANSFER_FIELDS = ["from_account", "to_account", "amount", "partition", "offset"
 
 
 def delivered_messages(log: DataFrame) -> DataFrame:
-    """Distinct records with a payload: a null value is never delivered."""
-    return distinct_records(log.select("topic", "partition", "offset", "value")) \
-        .where(F.col("value").isNotNull())
+    """Coordinates of distinct records with a payload: a null value is never
+    delivered."""
+    return distinct_records(log.where(F.col("value").isNotNull()).select("topic", "partition", "offset"))
 
 
 def count_messages(log: DataFrame) -> DataFrame:
@@ -32,10 +32,13 @@ def message_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decoded_transfers(log: DataFrame) -> DataFrame:
-    """Distinct non-null transfer records with typed fields and ``bad``."""
-    records = distinct_records(log.select("topic", "partition", "offset", "timestamp", "value")) \
-        .where(F.col("value").isNotNull())
-    return decode_payloads(records)
+    """Distinct non-null transfer records with typed fields, ``bad``, and the
+    raw ``value`` of bad records. Payloads are decoded before copies are
+    removed, so only narrow columns are shuffled."""
+    records = log.where(F.col("value").isNotNull()).select("topic", "partition", "offset",
+                                                            "timestamp", "value")
+    decoded = decode_payloads(records).withColumn("value", F.when(F.col("bad"), F.col("value")))
+    return distinct_records(decoded)
 
 
 def last_good_transfer(transfers: DataFrame) -> DataFrame:

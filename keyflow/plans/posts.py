@@ -36,15 +36,18 @@ def tracked(text: Column, terms: list[str] = TRACKED_TERMS) -> Column:
     return F.coalesce(mentions_any(text, terms), F.lit(False))
 
 
-def post_records(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_records(read_named_log(spark, folder, POST_LOG))
+def scored_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post record (copies included) with its decoded followers, bad
+    flag and text. Copies decode alike, so callers filter first and remove
+    copies afterwards, shuffling only the records they keep."""
+    return with_followers(read_named_log(spark, folder, POST_LOG))
 
 
 def qualifying_posts(posts: DataFrame, terms: list[str] = TRACKED_TERMS,
                      threshold: int = FOLLOWER_THRESHOLD) -> DataFrame:
     """Posts that pass both the keyword rule and the follower rule, with
     their document id."""
-    scored = with_followers(posts)
+    scored = posts if "bad" in posts.columns else with_followers(posts)
     return (scored.where(important(scored, threshold) & tracked(F.col("text"), terms))
             .withColumn("doc_id", record_id(F.col("topic"), F.col("partition"), F.col("offset"))))
 
@@ -54,10 +57,12 @@ def qualifying_posts(posts: DataFrame, terms: list[str] = TRACKED_TERMS,
 def important_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose author has more than 10000 followers, payload unchanged;
     the kept records go to an output log and bad records to a rejects log."""
-    scored = with_followers(post_records(spark, folder))
+    scored = scored_posts(spark, folder)
+    kept = distinct_records(scored.where(important(scored) | F.col("bad"))
+                            .select("topic", "partition", "offset", "timestamp", "value", "bad"))
     out = run_folder(spark, "important-posts")
-    fan_out(scored, [
-        lambda d: d.where(important(d)).select("partition", "offset", "value")
+    fan_out(kept, [
+        lambda d: d.where(~F.col("bad")).select("partition", "offset", "value")
         .write.mode("overwrite").parquet(f"{out}/important"),
         lambda d: d.where("bad").select("partition", "offset", "timestamp", "value")
         .write.mode("overwrite").parquet(f"{out}/rejects"),
@@ -69,18 +74,20 @@ def post_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of posts the follower filter cannot judge (no payload, not a
     JSON object, a user that is not an object, an unreadable follower count),
     with their raw payload."""
-    scored = with_followers(post_records(spark, folder))
-    return scored.where("bad").select("partition", "offset", "timestamp", "value")
+    scored = scored_posts(spark, folder).where("bad")
+    return distinct_records(scored.select("topic", "partition", "offset", "timestamp", "value")) \
+        .select("partition", "offset", "timestamp", "value")
 
 
 def tracked_posts(spark: SparkSession, folder: str) -> DataFrame:
-    posts = with_followers(post_records(spark, folder))
-    return posts.where(tracked(F.col("text"))).select("partition", "offset", "value")
+    posts = scored_posts(spark, folder).where(tracked(F.col("text")))
+    return distinct_records(posts.select("topic", "partition", "offset", "value")) \
+        .select("partition", "offset", "value")
 
 
 def post_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return with_followers(post_records(spark, folder)).select(
-        "partition", "offset", "followers", "bad")
+    scored = scored_posts(spark, folder).select("topic", "partition", "offset", "followers", "bad")
+    return distinct_records(scored).select("partition", "offset", "followers", "bad")
 
 
 def record_document_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +100,8 @@ def tracked_term_counts(spark: SparkSession, folder: str,
                         terms: list[str] = TRACKED_TERMS) -> DataFrame:
     """Qualifying posts per tracked term (a post counts once per term it has);
     terms without posts have 0."""
-    posts = qualifying_posts(post_records(spark, folder), terms)
+    posts = distinct_records(qualifying_posts(scored_posts(spark, folder), terms)
+                             .select("topic", "partition", "offset", "text"))
     wanted = F.array(*[F.lit(t) for t in terms])
     hits = (posts.select(F.explode(F.array_intersect(word_set(F.col("text")), wanted))
                          .alias("term"))
@@ -120,7 +128,7 @@ def post_indexing(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "post-index")
     index_path = f"{out}/index"
     create_index(spark.read.parquet(table_path(folder, INDEX_TABLE)), index_path)
-    index_posts(spark, post_records(spark, folder), index_path, f"{out}/positions",
+    index_posts(spark, scored_posts(spark, folder), index_path, f"{out}/positions",
                 next_version(spark, index_path))
     return current_documents(spark, index_path).select("doc_id", "source", "indexed_at")
 

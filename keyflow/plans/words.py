@@ -18,7 +18,8 @@ TEXT_LOG = "text_lines"
 def line_tokens_of(lines: DataFrame) -> DataFrame:
     """One row per token of each distinct record: partition, offset, position,
     token (and timestamp). Null lines give no rows."""
-    records = distinct_records(lines.select("topic", "partition", "offset", "timestamp", "value"))
+    records = distinct_records(lines.where(F.col("value").isNotNull())
+                               .select("topic", "partition", "offset", "timestamp", "value"))
     return records.select("partition", "offset", "timestamp",
                           F.posexplode(space_tokens(F.col("value"))).alias("position", "token"))
 

@@ -185,12 +185,17 @@ def start_important_posts(records: DataFrame, out: str, checkpoint: str,
                           available_now: bool = False) -> StreamingQuery:
     """Follower filter: kept records are appended to ``important`` unchanged,
     bad records to ``rejects``; each record once across restarts."""
-    scored = with_followers(records.dropDuplicates(COORDINATES))
+    # filter first: copies are judged alike, and the de-duplication state then
+    # holds only the coordinates of kept and rejected records
+    scored = with_followers(records)
+    scored = (scored.where(important(scored) | F.col("bad"))
+              .select("topic", "partition", "offset", "timestamp", "value", "bad")
+              .dropDuplicates(COORDINATES))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (batch.where(important(batch)).select("partition", "offset", "value")
+            (batch.where(~F.col("bad")).select("partition", "offset", "value")
              .write.mode("overwrite").parquet(batch_path(f"{out}/important", batch_id)))
             (batch.where("bad").select("partition", "offset", "timestamp", "value")
              .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))
