@@ -9,6 +9,7 @@ stage; nothing runs in Python.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -107,7 +108,7 @@ def truncated_int64_field(path: str) -> Field:
 # Each decoder parses the payload once into a variant column, reads each field's
 # type and raw value from it in a second projection, and judges them in a third.
 
-def _staged(df: DataFrame, value: str, fields: dict[str, Field],
+def _staged(df: DataFrame, value: str, fields: dict[str, Field], metric: str,
             extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add one column per field and ``bad``. ``extra`` maps a column name to
     (path, role): role "object" requires the path to be missing or an object
@@ -139,11 +140,24 @@ def _staged(df: DataFrame, value: str, fields: dict[str, Field],
     judged = staged.select(*df.columns, *[val.alias(f"_{n}_val") for n, val in outs],
                            good.alias("_good"))
     text_names = {n for n, (_, role) in extra.items() if role == "text"}
-    return judged.select(
+    decoded = judged.select(
         *df.columns,
         *[(F.col(f"_{n}_val") if n in text_names else F.when(F.col("_good"), F.col(f"_{n}_val"))).alias(n)
           for n, _ in outs],
         (~F.col("_good")).alias("bad"))
+    return observed(decoded, metric)
+
+
+def observed(decoded: DataFrame, metric: str) -> DataFrame:
+    """Attach metrics (records decoded, bad records) to a decoded DataFrame;
+    they are reported with the query's results (``Observation``) and in
+    streaming progress. The metrics node also keeps filters on the decoded
+    columns above the decoding: Catalyst would otherwise push such a filter
+    down to the scan with the decoding inlined into it, parsing every payload
+    again for the filter."""
+    name = f"{metric}_{uuid.uuid4().hex[:8]}"
+    return decoded.observe(name, F.count(F.lit(1)).alias("records"),
+                           F.count_if(F.col("bad")).alias("bad_records"))
 
 
 TRANSACTION_FIELDS = {
@@ -160,7 +174,7 @@ def decode_transactions(df: DataFrame, value: str = "value") -> DataFrame:
     A record is bad when the value is null, not a JSON object, or a present
     non-null field has the wrong type. Bad records have null fields. Unknown
     fields are ignored; missing or null fields give null."""
-    return _staged(df, value, TRANSACTION_FIELDS)
+    return _staged(df, value, TRANSACTION_FIELDS, "transactions")
 
 
 def transaction_json(creditor: Column, amount: Column, iso_time: Column) -> Column:
@@ -177,7 +191,7 @@ def decode_transfers(df: DataFrame, value: str = "value", dtype: str = "decimal(
         "from_account": string_field("$.from"),
         "to_account": string_field("$.to"),
         "amount": decimal_field("$.amount", dtype),
-    })
+    }, "transfers")
 
 
 def decode_posts(df: DataFrame, value: str = "value") -> DataFrame:
@@ -187,7 +201,7 @@ def decode_posts(df: DataFrame, value: str = "value") -> DataFrame:
     followers is user.followers_count; a missing user or field counts as 0.
     Bad: null or non-object value, user null or not an object, or a
     followers_count that is null, a non-numeric string or another type."""
-    out = _staged(df, value, {"followers": truncated_int64_field("$.user.followers_count")},
+    out = _staged(df, value, {"followers": truncated_int64_field("$.user.followers_count")}, "posts",
                   extra={"user": ("$.user", "object"), "text": ("$.text", "text")})
     return out.withColumn("followers", F.when(~F.col("bad"), F.coalesce(
         F.col("followers"), F.lit(0).cast("bigint"))))
