@@ -17,7 +17,7 @@ A null table value is a delete: the key has no value from then on.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators.scans import last_before
@@ -56,8 +56,3 @@ def lookup_snapshot(stream: DataFrame, table: DataFrame, key: str, value: str,
     the table's record order (see ``latest_by_key``)."""
     latest = latest_by_key(table, key, [value], out=out, **order_kw)
     return stream.join(latest, key, "left")
-
-
-def found_value(found: Column, field: str = "value") -> Column:
-    """The looked-up value, null when absent or deleted."""
-    return found.getField(field)

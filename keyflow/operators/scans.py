@@ -11,7 +11,8 @@ the work. These scans split such keys:
    numeric order proxy (a column that never decreases along each key's order,
    such as the record time in micro-seconds or the offset) and finds the n
    most frequent keys with a frequent-items sketch.
-2. Keys with more than rows / n rows are hot. At most n keys can be hot, so
+2. Keys with more than rows / n rows (and more than a per-task budget,
+   ``MIN_ROWS_PER_CHUNK``) are hot. At most n keys can be hot, so
    their list has a proven size bound and is broadcast. (A misjudged key only
    changes how work is split, never the result.)
 3. A hot key's rows are cut into chunks at the proxy quantiles; every other key
@@ -39,6 +40,11 @@ HOT = "_hot"
 HOT_KEY = "_hot_key"
 
 
+# A key is split only when it also holds more rows than this: a window over
+# fewer rows is comfortable for one task.
+MIN_ROWS_PER_CHUNK = 1_000_000
+
+
 def default_chunks(df: DataFrame) -> int:
     """Number of chunks: the shuffle parallelism, at least 8, at most 256."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -73,7 +79,7 @@ def _unchunked(df: DataFrame, keys: list[str]) -> ChunkPlan:
 
 def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
                 n_chunks: int | None = None, single_partition_proxy: Column | None = None,
-                partition: str = "partition") -> ChunkPlan:
+                partition: str = "partition", min_rows: int = MIN_ROWS_PER_CHUNK) -> ChunkPlan:
     """Cut hot keys into chunks along ``proxy`` (see module docstring).
 
     With ``single_partition_proxy``, a hot key whose records all sit in one
@@ -97,7 +103,7 @@ def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
         aggs.append(F.percentile_approx(single_partition_proxy.cast("double"), fracs, 10 * n)
                     .alias("q1"))
     stats = df.agg(*aggs).first()
-    threshold = stats["n"] / n
+    threshold = max(stats["n"] / n, min_rows)
     hot_keys = [t["item"] for t in (stats["top"] or []) if t["count"] > threshold]
     if not hot_keys:
         return _unchunked(df.drop(HOT_KEY), keys)
@@ -125,12 +131,13 @@ def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
 
 
 def running_sum(df: DataFrame, keys: list[str], order_by: list[Column], value: Column,
-                out: str, proxy: Column, n_chunks: int | None = None) -> DataFrame:
+                out: str, proxy: Column, n_chunks: int | None = None,
+                min_rows: int = MIN_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to and including
     this one in ``order_by`` order. ``proxy`` must never decrease along
     ``order_by`` within a key. Keys must be non-null."""
     df = df.withColumn("_v", value)
-    plan = plan_chunks(df, keys, proxy, n_chunks)
+    plan = plan_chunks(df, keys, proxy, n_chunks, min_rows=min_rows)
     w = (Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     if plan.hot_keys is None:
@@ -171,24 +178,25 @@ def _last_scan(plan: ChunkPlan, keys: list[str], order_by: list[Column], out: st
 
 def last_before(df: DataFrame, keys: list[str], order_by: list[Column], item: Column,
                 out: str, proxy: Column, inclusive: bool = True,
-                n_chunks: int | None = None) -> DataFrame:
+                n_chunks: int | None = None, min_rows: int = MIN_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``out`` = the last non-null ``item`` among the key's rows before this
     one (and this one when ``inclusive``) in ``order_by`` order.
 
     ``item`` should be a struct, so that a null inside it (a delete) is still a
     value; rows where ``item`` is null are probes that only look back."""
-    plan = plan_chunks(df.withColumn("_item", item), keys, proxy, n_chunks)
+    plan = plan_chunks(df.withColumn("_item", item), keys, proxy, n_chunks, min_rows=min_rows)
     return _last_scan(plan, keys, order_by, out, inclusive, [])
 
 
 def last_before_in_key_order(df: DataFrame, keys: list[str], item: Column, out: str,
                              inclusive: bool = True, n_chunks: int | None = None,
                              ts: str = "timestamp", partition: str = "partition",
-                             offset: str = "offset") -> DataFrame:
+                             offset: str = "offset", min_rows: int = MIN_ROWS_PER_CHUNK) -> DataFrame:
     """``last_before`` in each key's own record order: offset order when the
     key's records sit in one partition, else (timestamp, partition, offset)."""
     plan = plan_chunks(df.withColumn("_item", item), keys, F.unix_micros(F.col(ts)), n_chunks,
-                       single_partition_proxy=F.col(offset), partition=partition)
+                       single_partition_proxy=F.col(offset), partition=partition,
+                       min_rows=min_rows)
     frame = plan.frame
     if MULTI not in frame.columns:
         frame = frame.withColumn(MULTI, F.lit(None).cast("boolean"))

@@ -16,6 +16,7 @@ from keyflow.functions.numbers import (from_wire32, from_wire64, payload_time, t
 from keyflow.functions.payloads import decode_transactions as decode_payloads
 from keyflow.functions.payloads import transaction_json
 from keyflow.operators.scans import running_sum
+from keyflow.operators.tables import sum_by_key
 from keyflow.operators.sinks import (fan_out, fold_changelog, read_changelog,
                                      read_changelog_snapshot, write_changelog)
 from keyflow.session import run_folder
@@ -36,8 +37,7 @@ def decoded(ledger: DataFrame) -> DataFrame:
 
 def balances_of(tx: DataFrame) -> DataFrame:
     """(creditor, balance): 64-bit sum of amounts of good records."""
-    return (tx.where(~F.col("bad") & F.col("creditor").isNotNull() & F.col("amount").isNotNull())
-            .groupBy("creditor").agg(F.sum("amount").alias("balance")))
+    return sum_by_key(tx.where(~F.col("bad")), "creditor", F.col("amount"), "balance")
 
 
 def creditor_state(tx: DataFrame) -> DataFrame:

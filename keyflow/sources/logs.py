@@ -54,12 +54,6 @@ def distinct_records(df: DataFrame, coordinates: list[str] | None = None) -> Dat
     return df.dropDuplicates(coordinates or COORDINATES)
 
 
-def arrival_order(ts: str = "timestamp", partition: str = "partition",
-                  offset: str = "offset") -> list[Column]:
-    """Sort keys of arrival order across partitions: (timestamp, partition, offset)."""
-    return [F.col(ts), F.col(partition), F.col(offset)]
-
-
 def arrival_seq(ts: str = "timestamp", partition: str = "partition",
                 offset: str = "offset") -> Column:
     """Arrival order as one comparable struct, for ``max_by`` and ``min_by``."""
@@ -67,14 +61,6 @@ def arrival_seq(ts: str = "timestamp", partition: str = "partition",
                     F.col(offset).alias("o"))
 
 
-def key_seq(multi_partition: Column, ts: str = "timestamp",
-            partition: str = "partition", offset: str = "offset") -> Column:
-    """Order of one key's records: offset within its partition, or arrival
-    order (timestamp, partition, offset) when the key spans partitions."""
-    return F.struct(F.when(multi_partition, F.col(ts)).alias("ts"),
-                    F.col(partition).alias("p"), F.col(offset).alias("o"))
-
-
 def replay(df: DataFrame, partition: int, start_offset: int, count: int) -> DataFrame:
     """The first ``count`` records of one partition at or after
     ``start_offset``, in offset order. Offsets may have gaps, so the bound is a
