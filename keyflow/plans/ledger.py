@@ -130,15 +130,15 @@ def balance_history(spark: SparkSession, folder: str) -> DataFrame:
     return hist.select("partition", "offset", "creditor", "amount", "running_balance")
 
 
-# The instant at which balances_as_of_time reads the ledger.
-AS_OF_INSTANT = "2026-03-16 00:00:00"
+# The instant (UTC) at which balances_as_of_time reads the ledger.
+AS_OF_INSTANT = "2026-03-16 00:00:00Z"
 
 
 def balances_as_of_time(spark: SparkSession, folder: str, instant: str = AS_OF_INSTANT) -> DataFrame:
     """Balances counting only records whose record time is before ``instant``
     (UTC); the time filter reaches the Parquet scan."""
     log = read_named_log(spark, folder, LEDGER_LOG).where(
-        F.col("timestamp") < F.to_timestamp(F.lit(instant)))
+        F.col("timestamp") < F.lit(instant).cast("timestamp"))
     return balances_of(decoded(log))
 
 
