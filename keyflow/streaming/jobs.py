@@ -68,34 +68,53 @@ TRIGGER_INTERVAL = "1 second"
 
 def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame, int], None],
            output_mode: str = "update", available_now: bool = False,
-           trigger_interval: str = TRIGGER_INTERVAL) -> StreamingQuery:
+           trigger_interval: str = TRIGGER_INTERVAL,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query publishing through ``write``.
+
+    ``state_partitions`` sets the number of state store partitions (shuffle
+    partitions of the stateful steps). It is recorded in the checkpoint at the
+    first run and kept by later runs; by default the session's
+    ``spark.sql.shuffle.partitions`` applies."""
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=trigger_interval)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        # the query takes a copy of the session configuration when it starts
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 # --- word count -----------------------------------------------------------------------
 
 def start_word_count(records: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = False) -> StreamingQuery:
+                     available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Running word count; publishes (word, count) for every word touched by a
     batch to the changelog at ``out``."""
     tokens = (records.dropDuplicates(COORDINATES)
               .select(F.explode(space_tokens(F.col("value"))).alias("word")))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, "word_count",
-                  lambda b, i: write_changelog(b, out, i), available_now=available_now)
+                  lambda b, i: write_changelog(b, out, i), available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 # --- favourite colours ------------------------------------------------------------------
 
 def start_color_counts(records: DataFrame, out: str, checkpoint: str,
                        allowed: list[str] = ALLOWED_COLORS,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Users per current colour with retraction: per user, the state holds the
     current colour and emits -1/+1 moves; a second stateful step sums moves
     per colour. Emptied colours are published with 0."""
@@ -106,13 +125,15 @@ def start_color_counts(records: DataFrame, out: str, checkpoint: str,
                                      "append", GroupStateTimeout.NoTimeout))
     counts = moves.groupBy("color").agg(F.sum("delta").alias("users"))
     return _start(counts, checkpoint, "color_counts",
-                  lambda b, i: write_changelog(b, out, i), available_now=available_now)
+                  lambda b, i: write_changelog(b, out, i), available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 # --- bank balance -------------------------------------------------------------------------
 
 def start_bank_balance(records: DataFrame, out: str, checkpoint: str,
-                       available_now: bool = False) -> StreamingQuery:
+                       available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Balance and last time per creditor from one parse and one aggregate;
     each batch publishes both changelogs (``balances``, ``last_times`` with a
     delete when the last transaction has no time)."""
@@ -135,11 +156,13 @@ def start_bank_balance(records: DataFrame, out: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    return _start(state, checkpoint, "bank_balance", write, available_now=available_now)
+    return _start(state, checkpoint, "bank_balance", write, available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
-                              available_now: bool = False) -> StreamingQuery:
+                              available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Side job of the ledger stream: records that cannot be read as
     transactions, appended once each with their raw payload."""
     bad = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
@@ -147,13 +170,15 @@ def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
            .select("partition", "offset", "timestamp", "value"))
     return _start(bad, checkpoint, "transaction_rejects",
                   lambda b, i: b.write.mode("overwrite").parquet(batch_path(out, i)),
-                  output_mode="append", available_now=available_now)
+                  output_mode="append", available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 # --- purchase enrichment --------------------------------------------------------------------
 
 def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str,
-                              profile_topic: str, available_now: bool = False) -> StreamingQuery:
+                              profile_topic: str, available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Enrich purchases against the profile table as of their arrival.
 
     ``records`` is one interleaved stream of both logs; rows of
@@ -176,13 +201,15 @@ def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str,
             batch.unpersist()
 
     return _start(enriched, checkpoint, "purchase_enrichment", write, output_mode="append",
-                  available_now=available_now)
+                  available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 # --- posts ----------------------------------------------------------------------------------
 
 def start_important_posts(records: DataFrame, out: str, checkpoint: str,
-                          available_now: bool = False) -> StreamingQuery:
+                          available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Follower filter: kept records are appended to ``important`` unchanged,
     bad records to ``rejects``; each record once across restarts."""
     # filter first: copies are judged alike, and the de-duplication state then
@@ -203,7 +230,8 @@ def start_important_posts(records: DataFrame, out: str, checkpoint: str,
             batch.unpersist()
 
     return _start(scored, checkpoint, "important_posts", write, output_mode="append",
-                  available_now=available_now)
+                  available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 def index_batch_writer(index_path: str, first_version: int) -> Callable[[DataFrame, int], None]:
@@ -219,31 +247,36 @@ def index_batch_writer(index_path: str, first_version: int) -> Callable[[DataFra
 
 def start_post_indexing(records: DataFrame, index_path: str, checkpoint: str, first_version: int,
                         write: Callable[[DataFrame, int], None] | None = None,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Feed-to-index job: bounded batches (bound the source, e.g.
     ``read_log_stream(..., max_files_per_trigger=1)``), upserted idempotently."""
     return _start(records, checkpoint, "post_indexing",
                   write or index_batch_writer(index_path, first_version),
-                  output_mode="append", available_now=available_now)
+                  output_mode="append", available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 # --- statistics -------------------------------------------------------------------------------
 
 def start_message_count(records: DataFrame, out: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Running count of delivered messages, published after each batch."""
     delivered = records.dropDuplicates(COORDINATES).where(F.col("value").isNotNull())
     counts = delivered.agg(F.count(F.lit(1)).alias("message_count"))
     return _start(counts, checkpoint, "message_count",
                   lambda b, i: write_changelog(b, out, i), output_mode="complete",
-                  available_now=available_now)
+                  available_now=available_now,
+                  state_partitions=state_partitions)
 
 
 TRANSFER_FIELDS = ["from_account", "to_account", "amount", "partition", "offset"]
 
 
 def start_last_transfer(records: DataFrame, out: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
+                        available_now: bool = False,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Running last good transfer by arrival order, published after each batch."""
     parsed = decode_transfers(records.where(F.col("value").isNotNull())
                               .select("partition", "offset", "timestamp", "value"))
@@ -253,4 +286,5 @@ def start_last_transfer(records: DataFrame, out: str, checkpoint: str,
         *[F.col("_last").getField(f).alias(f) for f in TRANSFER_FIELDS])
     return _start(last, checkpoint, "last_transfer",
                   lambda b, i: write_changelog(b, out, i), output_mode="complete",
-                  available_now=available_now)
+                  available_now=available_now,
+                  state_partitions=state_partitions)
