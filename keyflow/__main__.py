@@ -36,6 +36,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the named job."""
     parser = argparse.ArgumentParser(prog="keyflow", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("logs", nargs="?", help="folder holding <table>.parquet")

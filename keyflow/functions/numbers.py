@@ -37,10 +37,12 @@ def from_wire32(b: Column) -> Column:
 
 
 def utf8(b: Column) -> Column:
+    """Text of UTF-8 bytes."""
     return F.decode(b, "UTF-8")
 
 
 def utf8_bytes(s: Column) -> Column:
+    """UTF-8 bytes of a text."""
     return F.encode(s, "UTF-8")
 
 

@@ -89,18 +89,22 @@ class Field:
 
 
 def string_field(path: str) -> Field:
+    """A string field: any other present type is wrong."""
     return Field(path, "string")
 
 
 def int64_field(path: str) -> Field:
+    """A 64-bit integer field: a JSON integer or a string of decimal digits."""
     return Field(path, "int64")
 
 
 def decimal_field(path: str, dtype: str = "decimal(38,18)") -> Field:
+    """A decimal field: a JSON number or numeric string that fits ``dtype``."""
     return Field(path, "decimal", dtype)
 
 
 def truncated_int64_field(path: str) -> Field:
+    """An integer read from a number or numeric string, truncated toward zero."""
     return Field(path, "truncated_int64")
 
 

@@ -42,6 +42,7 @@ def _append(rows: DataFrame, path: str, buckets: int) -> None:
 
 
 def index_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored version of every document."""
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
@@ -65,6 +66,7 @@ def create_index(existing: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
+    """The version number for the next upsert (one above the highest stored)."""
     top = index_versions(spark, path).agg(F.max("version")).first()[0]
     return 0 if top is None else int(top) + 1
 

@@ -20,6 +20,7 @@ WRITE_SEQ = "_write_seq"
 
 
 def batch_path(folder: str, batch_id: int) -> str:
+    """Folder of one batch of a changelog."""
     return f"{folder.rstrip('/')}/batch_id={int(batch_id)}"
 
 
@@ -51,6 +52,7 @@ def fold_changelog(log: DataFrame, keys: list[str], values: list[str]) -> DataFr
 
 def read_changelog_snapshot(spark: SparkSession, folder: str, keys: list[str],
                             values: list[str]) -> DataFrame:
+    """Current state of the changelog at ``folder`` (see ``fold_changelog``)."""
     return fold_changelog(read_changelog(spark, folder), keys, values)
 
 

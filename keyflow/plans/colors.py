@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.operators.scans import last_before_in_key_order, running_sum
 from keyflow.operators.sinks import read_changelog_snapshot, write_changelog
@@ -15,7 +16,7 @@ from keyflow.operators.tables import latest_by_key, regroup_count
 from keyflow.session import run_folder
 from keyflow.sources.logs import (RECORD_SCHEMA, distinct_records, read_named_log,
                                   read_written_log, write_keyed_log)
-from pyspark.sql import types as T
+
 
 VOTE_LOG = "color_votes"
 # The allowed colours: exact, case-sensitive, untrimmed.
@@ -28,6 +29,7 @@ def keep_valid(votes: DataFrame, allowed: list[str] = ALLOWED_COLORS) -> DataFra
 
 
 def valid_vote_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct vote records that pass the allow-list."""
     return keep_valid(distinct_records(read_named_log(spark, folder, VOTE_LOG)))
 
 
@@ -39,6 +41,8 @@ def color_counts(votes: DataFrame, allowed: list[str] = ALLOWED_COLORS) -> DataF
 
 
 def favourite_color_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per current favourite colour, with emptied colours at 0, published
+    as a changelog keyed by colour; returns the changelog's current state."""
     counts = color_counts(read_named_log(spark, folder, VOTE_LOG))
     out = run_folder(spark, "color-counts")
     write_changelog(counts, out, batch_id=0)
@@ -46,6 +50,7 @@ def favourite_color_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """The input stage of the colour job: allowed votes, unchanged."""
     return valid_vote_records(spark, folder).select("key", "value", "partition", "offset", "timestamp")
 
 

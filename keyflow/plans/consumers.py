@@ -27,6 +27,7 @@ def positions_of(commits: DataFrame) -> DataFrame:
 
 
 def consumer_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each consumer group resumes in each partition."""
     return positions_of(spark.read.parquet(table_path(folder, COMMIT_TABLE)))
 
 
@@ -65,10 +66,13 @@ def lag_of(positions: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Records each consumer group still has to read per partition of the
+    message, ledger, vote and post logs."""
     return lag_of(consumer_positions(spark, folder), log_coordinates(spark, folder, LAG_LOGS))
 
 
 def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where and when records landed, over all logs."""
     return report_of([read_named_log(spark, folder, n) for n in ALL_LOGS])
 
 

@@ -52,16 +52,21 @@ def creditor_state(tx: DataFrame) -> DataFrame:
 
 
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger log decoded, one row per distinct record."""
     return decoded(read_named_log(spark, folder, LEDGER_LOG))
 
 
 # --- registered queries ---------------------------------------------------------
 
 def creditor_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance per creditor: the 64-bit sum of amounts over the whole ledger
+    (the record key is ignored)."""
     return balances_of(ledger(spark, folder))
 
 
 def creditor_last_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload time of each creditor's last transaction to arrive; a last
+    transaction without time removes the creditor."""
     state = creditor_state(ledger(spark, folder))
     return state.where(F.col("last_time").isNotNull()).select("creditor", "last_time")
 
@@ -95,17 +100,22 @@ def bank_balance_outputs(spark: SparkSession, out: str) -> DataFrame:
 
 
 def bank_balance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger job: one parse, balance and last-time changelogs keyed by
+    creditor plus rejects; returns both tables joined per creditor."""
     out = run_folder(spark, "bank-balance")
     run_bank_balance_job(ledger(spark, folder), out)
     return bank_balance_outputs(spark, out)
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct ledger record as typed columns, with a bad flag."""
     return ledger(spark, folder).select("partition", "offset", "creditor", "amount",
                                         "iso_time", "bad")
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the quarantine of unreadable ledger records (raw payload kept) and
+    returns it."""
     rejects = ledger(spark, folder).where(F.col("bad"))
     out = run_folder(spark, "ledger-rejects")
     rejects.select("partition", "offset", "timestamp", F.col("raw").alias("value")) \
@@ -114,6 +124,7 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Good transactions written back as JSON payloads without null fields."""
     good = ledger(spark, folder).where(~F.col("bad"))
     return good.select("partition", "offset",
                        transaction_json(F.col("creditor"), F.col("amount"), F.col("iso_time"))
@@ -160,10 +171,12 @@ def wire_balances(balances: DataFrame) -> DataFrame:
 
 
 def balance_wire_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Balances in wire form: UTF-8 keys, 8-byte and 4-byte big-endian values."""
     return wire_balances(creditor_balances(spark, folder))
 
 
 def balance_wire_decoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Wire-form balances read back into creditor, 64-bit and 32-bit balance."""
     wire = balance_wire_encoding(spark, folder)
     return wire.select(utf8(F.col("key")).alias("creditor"),
                        from_wire64(F.col("value64")).alias("balance"),
@@ -171,6 +184,7 @@ def balance_wire_decoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_time_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record's time formatted as transaction payloads write it."""
     log = read_named_log(spark, folder, LEDGER_LOG).select("topic", "partition", "offset", "timestamp")
     return distinct_records(log).select("partition", "offset",
                                         payload_time(F.col("timestamp")).alias("iso_time"))

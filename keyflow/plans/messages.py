@@ -28,6 +28,7 @@ def count_messages(log: DataFrame) -> DataFrame:
 
 
 def message_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered on the message log (records with a payload)."""
     return count_messages(read_named_log(spark, folder, MESSAGE_LOG))
 
 
@@ -48,10 +49,13 @@ def last_good_transfer(transfers: DataFrame) -> DataFrame:
 
 
 def last_transfer(spark: SparkSession, folder: str) -> DataFrame:
+    """The last good transfer to arrive, as a typed record (nulls if none)."""
     return last_good_transfer(decoded_transfers(read_named_log(spark, folder, TRANSFER_LOG)))
 
 
 def decode_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct transfer record with a payload as typed columns, with a
+    bad flag; amounts are exact decimals."""
     t = decoded_transfers(read_named_log(spark, folder, TRANSFER_LOG))
     return t.select("partition", "offset", "from_account", "to_account", "amount", "bad")
 

@@ -80,17 +80,21 @@ def post_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tracked_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts whose text mentions a tracked term as a whole word, unchanged."""
     posts = scored_posts(spark, folder).where(tracked(F.col("text")))
     return distinct_records(posts.select("topic", "partition", "offset", "value")) \
         .select("partition", "offset", "value")
 
 
 def post_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's author follower count (0 when the path is missing), with a
+    bad flag."""
     scored = scored_posts(spark, folder).select("topic", "partition", "offset", "followers", "bad")
     return distinct_records(scored).select("partition", "offset", "followers", "bad")
 
 
 def record_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The idempotent document id of every post record."""
     posts = distinct_records(read_named_log(spark, folder, POST_LOG).select("topic", "partition", "offset"))
     return posts.select(record_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"),
                         "partition", "offset")

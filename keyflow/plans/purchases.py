@@ -53,18 +53,22 @@ def _logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def purchase_enrichment_left_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase with the buyer's city as of its arrival, or null."""
     return enrich_as_of(*_logs(spark, folder)).select(*ENRICHED_COLUMNS)
 
 
 def purchase_enrichment_inner_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases that found a city at their arrival, with that city."""
     return enrich_as_of(*_logs(spark, folder)).where("matched").select(*ENRICHED_COLUMNS)
 
 
 def purchase_enrichment_left_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchase with the buyer's final city, or null."""
     return enrich_snapshot(*_logs(spark, folder)).select(*ENRICHED_COLUMNS)
 
 
 def purchase_enrichment_inner_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of users with a final city, with that city."""
     return enrich_snapshot(*_logs(spark, folder)).where("matched").select(*ENRICHED_COLUMNS)
 
 
@@ -103,6 +107,7 @@ def purchases_per_city_asof(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchases_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase records per user."""
     purchases = purchases_of(read_named_log(spark, folder, PURCHASE_LOG))
     return count_by_key(purchases, "key", "purchases").withColumnRenamed("key", "user")
 
@@ -117,6 +122,8 @@ def profile_table(profiles: DataFrame) -> DataFrame:
 
 
 def latest_city_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile changelog as a lookup table: current city per user, deleted
+    users removed."""
     table = profile_table(read_named_log(spark, folder, PROFILE_LOG))
     return table.where(~F.col("deleted")).select("user", "city", "partition", "offset")
 

@@ -40,6 +40,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token of every distinct line with its position."""
     toks = line_tokens_of(read_named_log(spark, folder, TEXT_LOG))
     return toks.select("partition", "offset", F.col("position").cast("int"), "token")
 

@@ -45,6 +45,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_named_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan table ``name`` of a folder of logs."""
     return read_log(spark, table_path(folder, name))
 
 
@@ -75,6 +76,7 @@ def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_written_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a log written by this library, with its schema."""
     return spark.read.schema(schema).parquet(path)
 
 
