@@ -66,6 +66,16 @@ def read_kafka_log_stream(spark: SparkSession, servers: str, topics: str,
 TRIGGER_INTERVAL = "1 second"
 
 
+def drop_copies(records: DataFrame, enabled: bool = True) -> DataFrame:
+    """Keep each record once across the whole stream.
+
+    Captured logs can hold copies of a record (equal coordinates), so the job
+    keeps every coordinate it has seen in its state. A stream read directly
+    from a broker has unique coordinates; pass ``enabled=False`` there to skip
+    that state."""
+    return records.dropDuplicates(COORDINATES) if enabled else records
+
+
 def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame, int], None],
            output_mode: str = "update", available_now: bool = False,
            trigger_interval: str = TRIGGER_INTERVAL,
@@ -96,12 +106,11 @@ def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame
 
 # --- word count -----------------------------------------------------------------------
 
-def start_word_count(records: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+def start_word_count(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                     state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
     """Running word count; publishes (word, count) for every word touched by a
     batch to the changelog at ``out``."""
-    tokens = (records.dropDuplicates(COORDINATES)
+    tokens = (drop_copies(records.where(F.col("value").isNotNull()), copies)
               .select(F.explode(space_tokens(F.col("value"))).alias("word")))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, "word_count",
@@ -112,9 +121,8 @@ def start_word_count(records: DataFrame, out: str, checkpoint: str,
 # --- favourite colours ------------------------------------------------------------------
 
 def start_color_counts(records: DataFrame, out: str, checkpoint: str,
-                       allowed: list[str] = ALLOWED_COLORS,
-                       available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+                       allowed: list[str] = ALLOWED_COLORS, available_now: bool = False,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Users per current colour with retraction: per user, the state holds the
     current colour and emits -1/+1 moves; a second stateful step sums moves
     per colour. Emptied colours are published with 0."""
@@ -131,14 +139,14 @@ def start_color_counts(records: DataFrame, out: str, checkpoint: str,
 
 # --- bank balance -------------------------------------------------------------------------
 
-def start_bank_balance(records: DataFrame, out: str, checkpoint: str,
-                       available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+def start_bank_balance(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                       state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
     """Balance and last time per creditor from one parse and one aggregate;
     each batch publishes both changelogs (``balances``, ``last_times`` with a
     delete when the last transaction has no time)."""
     parsed = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
-              .drop("value").dropDuplicates(COORDINATES))
+              .drop("value"))
+    parsed = drop_copies(parsed, copies)
     good = parsed.where(~F.col("bad") & F.col("creditor").isNotNull())
     state = (good.groupBy("creditor")
              .agg(F.sum("amount").alias("balance"),
@@ -161,12 +169,13 @@ def start_bank_balance(records: DataFrame, out: str, checkpoint: str,
 
 
 def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
-                              available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+                              available_now: bool = False, state_partitions: int | None = None,
+                              copies: bool = True) -> StreamingQuery:
     """Side job of the ledger stream: records that cannot be read as
     transactions, appended once each with their raw payload."""
     bad = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
-           .where(F.col("bad")).dropDuplicates(COORDINATES)
+           .where(F.col("bad")))
+    bad = (drop_copies(bad, copies)
            .select("partition", "offset", "timestamp", "value"))
     return _start(bad, checkpoint, "transaction_rejects",
                   lambda b, i: b.write.mode("overwrite").parquet(batch_path(out, i)),
@@ -176,9 +185,8 @@ def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
 
 # --- purchase enrichment --------------------------------------------------------------------
 
-def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str,
-                              profile_topic: str, available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str, profile_topic: str,
+                              available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Enrich purchases against the profile table as of their arrival.
 
     ``records`` is one interleaved stream of both logs; rows of
@@ -208,16 +216,16 @@ def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str,
 # --- posts ----------------------------------------------------------------------------------
 
 def start_important_posts(records: DataFrame, out: str, checkpoint: str,
-                          available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+                          available_now: bool = False, state_partitions: int | None = None,
+                          copies: bool = True) -> StreamingQuery:
     """Follower filter: kept records are appended to ``important`` unchanged,
     bad records to ``rejects``; each record once across restarts."""
     # filter first: copies are judged alike, and the de-duplication state then
     # holds only the coordinates of kept and rejected records
     scored = with_followers(records)
     scored = (scored.where(important(scored) | F.col("bad"))
-              .select("topic", "partition", "offset", "timestamp", "value", "bad")
-              .dropDuplicates(COORDINATES))
+              .select("topic", "partition", "offset", "timestamp", "value", "bad"))
+    scored = drop_copies(scored, copies)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -247,8 +255,7 @@ def index_batch_writer(index_path: str, first_version: int) -> Callable[[DataFra
 
 def start_post_indexing(records: DataFrame, index_path: str, checkpoint: str, first_version: int,
                         write: Callable[[DataFrame, int], None] | None = None,
-                        available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+                        available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Feed-to-index job: bounded batches (bound the source, e.g.
     ``read_log_stream(..., max_files_per_trigger=1)``), upserted idempotently."""
     return _start(records, checkpoint, "post_indexing",
@@ -259,11 +266,10 @@ def start_post_indexing(records: DataFrame, index_path: str, checkpoint: str, fi
 
 # --- statistics -------------------------------------------------------------------------------
 
-def start_message_count(records: DataFrame, out: str, checkpoint: str,
-                        available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+def start_message_count(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                        state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
     """Running count of delivered messages, published after each batch."""
-    delivered = records.dropDuplicates(COORDINATES).where(F.col("value").isNotNull())
+    delivered = drop_copies(records.where(F.col("value").isNotNull()), copies)
     counts = delivered.agg(F.count(F.lit(1)).alias("message_count"))
     return _start(counts, checkpoint, "message_count",
                   lambda b, i: write_changelog(b, out, i), output_mode="complete",
@@ -274,9 +280,8 @@ def start_message_count(records: DataFrame, out: str, checkpoint: str,
 TRANSFER_FIELDS = ["from_account", "to_account", "amount", "partition", "offset"]
 
 
-def start_last_transfer(records: DataFrame, out: str, checkpoint: str,
-                        available_now: bool = False,
-        state_partitions: int | None = None) -> StreamingQuery:
+def start_last_transfer(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running last good transfer by arrival order, published after each batch."""
     parsed = decode_transfers(records.where(F.col("value").isNotNull())
                               .select("partition", "offset", "timestamp", "value"))
