@@ -293,3 +293,11 @@ def start_last_transfer(records: DataFrame, out: str, checkpoint: str, available
                   lambda b, i: write_changelog(b, out, i), output_mode="complete",
                   available_now=available_now,
                   state_partitions=state_partitions)
+
+
+def read_job_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:
+    """The keyed state a job holds, read from its checkpoint (for inspection
+    while the job is stopped or between runs): one row per key with its
+    stored value. ``operator_id`` picks the stateful step (0 = the first)."""
+    return (spark.read.format("statestore").option("operatorId", operator_id)
+            .load(checkpoint))

@@ -79,3 +79,8 @@ def test_color_count_stream_survives_restart(spark):
         q.awaitTermination()
     got = {r.color: r.users for r in read_changelog_snapshot(spark, out, ["color"], ["users"]).collect()}
     assert got == {"blue": 1, "green": 1, "red": 1}
+    # the per-user state of the job: each user's current colour
+    per_user = [op for op in (0, 1) if "key" in jobs.read_job_state(spark, ckpt, op).schema["key"].dataType.names]
+    state = jobs.read_job_state(spark, ckpt, per_user[0])
+    users = {r.key.key: r.value.groupState.color for r in state.collect()}
+    assert users == {"a": "red", "b": "green", "d": "blue"}
