@@ -37,16 +37,18 @@ def lookup_as_of(stream: DataFrame, table: DataFrame, key: str, value: str,
         F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.lit(0).alias("_side"),
         F.col(partition).alias("_p"), F.col(offset).alias("_o"),
         F.struct(F.col(value).alias("value")).alias("_upd"))
-    probe_cols = stream.columns
+    carried = [c for c in stream.columns if c not in (key, ts, partition, offset)]
     probes = stream.select(
         F.col(key).alias("_k"), F.col(ts).alias("_ts"), F.lit(1).alias("_side"),
         F.col(partition).alias("_p"), F.col(offset).alias("_o"),
         F.lit(None).cast("struct<value:string>").alias("_upd"),
-        F.struct(*[F.col(c) for c in probe_cols]).alias("_row"))
+        F.struct(*[F.col(c) for c in carried]).alias("_row"))
     both = probes.unionByName(upd, allowMissingColumns=True)
     scanned = last_before(both, ["_k"], [F.col("_ts"), F.col("_side"), F.col("_p"), F.col("_o")],
                           F.col("_upd"), out, proxy=F.unix_micros(F.col("_ts")))
-    return scanned.where(F.col("_side") == 1).select("_row.*", out)
+    restored = {key: F.col("_k"), ts: F.col("_ts"), partition: F.col("_p"), offset: F.col("_o")}
+    return scanned.where(F.col("_side") == 1).select(
+        *[(restored[c] if c in restored else F.col(f"_row.{c}")).alias(c) for c in stream.columns], out)
 
 
 def lookup_snapshot(stream: DataFrame, table: DataFrame, key: str, value: str,
