@@ -80,3 +80,16 @@ def test_index_upsert_is_idempotent(spark):
                                                    "t_0_8": "same"}
     assert first["t_0_1"][1] == at(0)
     assert spark.read.parquet(path).where("version = 2").count() == 0
+
+
+def test_start_positions_are_saved_and_reused(spark):
+    from keyflow.plans.consumers import start_positions, tail_after
+    records = log(spark, [(None, "v", 0, o, o) for o in range(10)] + [(None, "v", 1, o, o) for o in range(5)])
+    saved = os.path.join(_folder(), "start")
+    first = spark.createDataFrame([(0, 6)], "partition int, committed_offset long")
+    starts = start_positions(first, records, saved, spark)
+    assert sorted(map(tuple, starts.collect())) == [(0, 6), (1, 5)]   # no position: start at the end
+    assert sorted(r.offset for r in tail_after(records, starts).collect()) == [6, 7, 8, 9]
+    later = spark.createDataFrame([(0, 9), (1, 0)], "partition int, committed_offset long")
+    again = start_positions(later, records, saved, spark)
+    assert sorted(map(tuple, again.collect())) == [(0, 6), (1, 5)]   # the saved start is kept
