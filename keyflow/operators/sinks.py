@@ -1,4 +1,4 @@
-"""Sinks: keyed changelogs, their current state, and an idempotent document index.
+"""Sinks: keyed changelogs, their current state, and fan-out to several outputs.
 
 A changelog folder holds one sub-folder per batch, ``batch_id=N``. Writing a
 batch overwrites only its own sub-folder, so a batch that is written again
