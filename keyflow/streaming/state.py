@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -33,13 +34,27 @@ def _key_rows(pdfs) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
+def _after(rows: pd.DataFrame, cols: list[str], last: tuple) -> np.ndarray:
+    """Mask of rows whose position ``cols`` comes after ``last``
+    (lexicographic)."""
+    after = np.zeros(len(rows), dtype=bool)
+    equal = np.ones(len(rows), dtype=bool)
+    for col, bound in zip(cols, last):
+        values = rows[col].to_numpy()
+        after |= equal & (values > bound)
+        equal &= values == bound
+    return after
+
+
 def regroup_deltas(key, pdfs, state):
     """Signed moves between groups for one user: -1 from the previous group
-    (when there is one) and +1 to the new one, per applied vote.
+    (when there is one) and +1 to the new one, per applied vote, netted per
+    group; every touched group gets a row, even with a net move of 0.
 
     Input columns: value (the group), partition, offset, timestamp. Records of a
     key are ordered by offset within its partition; a record from another
-    partition than the stored one is ordered by (timestamp, partition, offset)."""
+    partition than the stored one is ordered by (timestamp, partition, offset).
+    Records at or before the stored position are copies already applied."""
     rows = _key_rows(pdfs)
     if rows.empty:
         return
@@ -47,28 +62,26 @@ def regroup_deltas(key, pdfs, state):
     multi = rows["partition"].nunique() > 1
     order = ["timestamp", "partition", "offset"] if multi else ["partition", "offset"]
     rows = rows.sort_values(order, kind="mergesort")
+    previous = None
     if state.exists:
-        color, s_part, s_off, s_ts = state.get
-    else:
-        color, s_part, s_off, s_ts = None, None, None, None
-    out_color, out_delta = [], []
-    for value, part, off, ts in zip(rows["value"], rows["partition"], rows["offset"],
-                                    rows["timestamp"]):
-        if s_part is not None:
-            if part == s_part:
-                if off <= s_off:
-                    continue
-            elif (ts, part, off) <= (s_ts, s_part, s_off):
-                continue
-        if color is not None:
-            out_color.append(color)
-            out_delta.append(-1)
-        out_color.append(value)
-        out_delta.append(1)
-        color, s_part, s_off, s_ts = value, int(part), int(off), ts
-    if out_color:
-        state.update((color, s_part, s_off, s_ts))
-        yield pd.DataFrame({"color": out_color, "delta": out_delta})
+        previous, s_part, s_off, s_ts = state.get
+        same = rows["partition"].to_numpy() == s_part
+        new_same = same & (rows["offset"].to_numpy() > s_off)
+        new_other = ~same & _after(rows, ["timestamp", "partition", "offset"],
+                                   (pd.Timestamp(s_ts), s_part, s_off))
+        rows = rows[new_same | new_other]
+    if rows.empty:
+        return
+    values = rows["value"].to_numpy(dtype=object)
+    prev = np.empty(len(values), dtype=object)
+    prev[0] = previous
+    prev[1:] = values[:-1]
+    added = pd.Series(values).value_counts()
+    retracted = pd.Series(prev[pd.notna(prev)]).value_counts()
+    net = added.add(-retracted, fill_value=0).astype("int64")
+    last = rows.iloc[-1]
+    state.update((last["value"], int(last["partition"]), int(last["offset"]), last["timestamp"]))
+    yield pd.DataFrame({"color": net.index.astype(object), "delta": net.to_numpy()})
 
 
 # --- as-of lookup -------------------------------------------------------------------
@@ -84,35 +97,36 @@ def as_of_lookup(key, pdfs, state):
     Input columns: side (0 = profile update, 1 = purchase), value, partition,
     offset, timestamp. Order is (timestamp, side, partition, offset). Updates
     change the stored city (null deletes) and emit nothing; purchases with a
-    value emit one row each."""
+    value emit one row each. Records at or before the stored position are
+    copies already applied."""
     rows = _key_rows(pdfs)
     if rows.empty:
         return
-    rows = rows.drop_duplicates(["side", "partition", "offset"])
-    rows = rows.sort_values(["timestamp", "side", "partition", "offset"], kind="mergesort")
+    order = ["timestamp", "side", "partition", "offset"]
+    rows = rows.drop_duplicates(["side", "partition", "offset"]).sort_values(order, kind="mergesort")
+    has_value, city = False, None
     if state.exists:
         has_value, city, s_ts, s_side, s_part, s_off = state.get
-        last = (s_ts, s_side, s_part, s_off)
-    else:
-        has_value, city, last = False, None, None
-    user = key[0]
-    out = {"user": [], "purchase_partition": [], "purchase_offset": [], "value": [], "matched": []}
-    for side, value, part, off, ts in zip(rows["side"], rows["value"], rows["partition"],
-                                          rows["offset"], rows["timestamp"]):
-        pos = (ts, int(side), int(part), int(off))
-        if last is not None and pos <= last:
-            continue
-        last = pos
-        if side == 0:
-            has_value = value is not None and not (isinstance(value, float) and pd.isna(value))
-            city = value if has_value else None
-        elif value is not None and not (isinstance(value, float) and pd.isna(value)):
-            out["user"].append(user)
-            out["purchase_partition"].append(int(part))
-            out["purchase_offset"].append(int(off))
-            out["value"].append(f"{value} -> {city if has_value else 'null'}")
-            out["matched"].append(bool(has_value))
-    if last is not None:
-        state.update((bool(has_value), city, last[0], last[1], last[2], last[3]))
-    if out["user"]:
-        yield pd.DataFrame(out)
+        rows = rows[_after(rows, order, (pd.Timestamp(s_ts), s_side, s_part, s_off))]
+    if rows.empty:
+        return
+    side = rows["side"].to_numpy()
+    values = rows["value"].to_numpy(dtype=object)
+    present = pd.notna(values)
+    # the position of the latest update at or before each row (-1: none in this batch)
+    latest = np.maximum.accumulate(np.where(side == 0, np.arange(len(rows)), -1))
+    seen = latest >= 0
+    found = np.where(seen, present[np.maximum(latest, 0)], has_value)
+    cities = np.where(seen, values[np.maximum(latest, 0)], city)
+    buy = (side == 1) & present
+    if buy.any():
+        shown = pd.Series(np.where(found[buy], cities[buy], "null"), dtype=object).astype(str)
+        text = pd.Series(values[buy], dtype=object).astype(str) + " -> " + shown
+        yield pd.DataFrame({
+            "user": key[0], "purchase_partition": rows["partition"].to_numpy()[buy].astype("int32"),
+            "purchase_offset": rows["offset"].to_numpy()[buy].astype("int64"),
+            "value": text.to_numpy(), "matched": found[buy].astype(bool)})
+    last = rows.iloc[-1]
+    end_found, end_city = bool(found[-1]), (cities[-1] if found[-1] else None)
+    state.update((end_found, end_city, last["timestamp"], int(last["side"]),
+                  int(last["partition"]), int(last["offset"])))

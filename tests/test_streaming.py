@@ -34,13 +34,36 @@ def _votes(rows):
 
 def test_regroup_deltas_across_batches_and_replays():
     st = MemoryState()
-    first = list(regroup_deltas(("a",), [_votes([("red", 0, 2, at(2)), ("blue", 0, 1, at(1))])], st))
-    assert first[0].to_dict("list") == {"color": ["blue", "blue", "red"], "delta": [1, -1, 1]}
+
+    def moves(batch):
+        out = list(regroup_deltas(("a",), [batch], st))
+        return dict(zip(out[0]["color"], out[0]["delta"])) if out else {}
+
+    # blue then red (given out of order): blue gains and loses the user, red gains it
+    assert moves(_votes([("red", 0, 2, at(2)), ("blue", 0, 1, at(1))])) == {"blue": 0, "red": 1}
     # a replayed copy of an applied vote changes nothing
-    assert list(regroup_deltas(("a",), [_votes([("blue", 0, 1, at(1))])], st)) == []
-    # a repeat of the same colour retracts and adds
-    again = list(regroup_deltas(("a",), [_votes([("red", 0, 3, at(0))])], st))
-    assert again[0].to_dict("list") == {"color": ["red", "red"], "delta": [-1, 1]}
+    assert moves(_votes([("blue", 0, 1, at(1))])) == {}
+    # a repeat of the same colour touches it with a net move of 0 (later offset, older time)
+    assert moves(_votes([("red", 0, 3, at(0))])) == {"red": 0}
+    assert st.get[:3] == ("red", 0, 3)
+
+
+def test_regroup_deltas_match_per_vote_moves():
+    import random
+    rnd = random.Random(5)
+    st = MemoryState()
+    color, totals = None, {}
+    for batch_no in range(6):
+        votes = [(rnd.choice(["red", "green", "blue"]), 0, batch_no * 100 + i, at(i)) for i in range(40)]
+        for c, *_ in votes:
+            if color is not None:
+                totals[color] = totals.get(color, 0) - 1
+            totals[c] = totals.get(c, 0) + 1
+            color = c
+        for out in regroup_deltas(("a",), [_votes(votes[20:]), _votes(votes[:20])], st):
+            for c, d in zip(out["color"], out["delta"]):
+                totals[c] = totals.get(c, 0) - d
+    assert all(v == 0 for v in totals.values())
 
 
 def test_as_of_lookup_state():
