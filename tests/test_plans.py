@@ -56,3 +56,18 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "LessThan(timestamp," in as_of_plan
     scan = [line for line in as_of_plan.splitlines() if line.startswith("ReadSchema")]
     assert scan and all("key:" not in line for line in scan)
+
+
+def test_chunked_scan_plan(spark):
+    from pyspark.sql import functions as F
+
+    from keyflow.operators.scans import running_sum
+    from records import log
+    rows = [("hot" if i % 2 else f"k{i % 13}", "1", i % 3, i, i) for i in range(600)]
+    df = running_sum(log(spark, rows), ["key"], [F.col("timestamp"), F.col("offset")],
+                     F.lit(1), "run", proxy=F.unix_micros("timestamp"), n_chunks=5, min_rows=0)
+    plan = _plan(df)
+    # hot-key list and chunk carries are broadcast; the window is keyed by (key, chunk)
+    assert plan.count("BroadcastExchange") >= 2
+    assert "hashpartitioning(key#" in plan and "_chunk#" in plan
+    assert "SinglePartition" not in plan
