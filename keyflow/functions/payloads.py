@@ -46,7 +46,7 @@ class Field:
     """How to read one payload field.
 
     ``extract(v)`` gives the columns read from the parsed variant ``v`` (its type
-    name ``t`` and raw readings); ``judge(cols)`` turns those columns into
+    name ``t`` and raw readings); ``interpret(cols)`` turns those columns into
     (value, ok), where ok is false when the field is present with a wrong type.
     Keeping the two steps in separate projections keeps the generated code
     small and evaluates each variant access once."""
@@ -63,7 +63,7 @@ class Field:
             cols["d"] = F.try_variant_get(v, p, self.dtype)
         return cols
 
-    def judge(self, c: dict[str, Column]) -> tuple[Column, Column]:
+    def interpret(self, c: dict[str, Column]) -> tuple[Column, Column]:
         t, s = c["t"], c["s"]
         if self.kind == "string":
             return F.when(t == "STRING", s), _absent(t) | (t == "STRING")
@@ -110,14 +110,14 @@ def truncated_int64_field(path: str) -> Field:
 
 # --- decoders ---------------------------------------------------------------------
 # Each decoder parses the payload once into a variant column, reads each field's
-# type and raw value from it in a second projection, and judges them in a third.
+# type and raw value from it in a second projection, and interprets them in a third.
 
 def _staged(df: DataFrame, value: str, fields: dict[str, Field], metric: str,
             extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add one column per field and ``bad``. ``extra`` maps a column name to
     (path, role): role "object" requires the path to be missing or an object
     for the record to be good; role "text" adds the path's string (null when
-    missing or not a string) without judging."""
+    missing or not a string) without affecting the bad flag."""
     extra = extra or {}
     parsed = df.withColumn("_v", parse(F.col(value)))
     v = F.col("_v")
@@ -132,7 +132,7 @@ def _staged(df: DataFrame, value: str, fields: dict[str, Field], metric: str,
     outs = []
     for name, f in fields.items():
         cols = {k: F.col(f"_{name}_{k}") for k in f.extract(v)}
-        val, ok = f.judge(cols)
+        val, ok = f.interpret(cols)
         good = good & ok
         outs.append((name, val))
     for name, (path, role) in extra.items():
@@ -141,10 +141,10 @@ def _staged(df: DataFrame, value: str, fields: dict[str, Field], metric: str,
             good = good & (t.isNull() | t.startswith("OBJECT"))
         else:
             outs.append((name, F.when(t == "STRING", F.col(f"_{name}_s"))))
-    judged = staged.select(*df.columns, *[val.alias(f"_{n}_val") for n, val in outs],
+    interpreted = staged.select(*df.columns, *[val.alias(f"_{n}_val") for n, val in outs],
                            good.alias("_good"))
     text_names = {n for n, (_, role) in extra.items() if role == "text"}
-    decoded = judged.select(
+    decoded = interpreted.select(
         *df.columns,
         *[(F.col(f"_{n}_val") if n in text_names else F.when(F.col("_good"), F.col(f"_{n}_val"))).alias(n)
           for n, _ in outs],

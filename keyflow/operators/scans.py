@@ -13,7 +13,7 @@ the work. These scans split such keys:
    most frequent keys with a frequent-items sketch.
 2. Keys with more than rows / n rows (and more than a per-task budget,
    ``MIN_ROWS_PER_CHUNK``) are hot. At most n keys can be hot, so
-   their list has a proven size bound and is broadcast. (A misjudged key only
+   their list has a proven size bound and is broadcast. (A key misclassified here only
    changes how work is split, never the result.)
 3. A hot key's rows are cut into chunks at the proxy quantiles; every other key
    is one chunk. Each (key, chunk) holds about rows / n rows at most.

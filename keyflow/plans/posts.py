@@ -71,7 +71,7 @@ def important_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def post_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of posts the follower filter cannot judge (no payload, not a
+    """Quarantine of posts the follower filter cannot read (no payload, not a
     JSON object, a user that is not an object, an unreadable follower count),
     with their raw payload."""
     scored = scored_posts(spark, folder).where("bad")

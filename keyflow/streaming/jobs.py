@@ -220,7 +220,7 @@ def start_important_posts(records: DataFrame, out: str, checkpoint: str,
                           copies: bool = True) -> StreamingQuery:
     """Follower filter: kept records are appended to ``important`` unchanged,
     bad records to ``rejects``; each record once across restarts."""
-    # filter first: copies are judged alike, and the de-duplication state then
+    # filter first: copies decode alike, and the de-duplication state then
     # holds only the coordinates of kept and rejected records
     scored = with_followers(records)
     scored = (scored.where(important(scored) | F.col("bad"))
