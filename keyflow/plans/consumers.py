@@ -45,21 +45,22 @@ def lag_of(positions: DataFrame, records: DataFrame) -> DataFrame:
     after the committed offset.
 
     Positions are probes in a running count over each partition's records in
-    offset order, placed before records of an equal offset, so a probe reads
-    the number of records below its offset; lag = partition total - that. The
-    scan splits large partitions into chunks."""
-    ends = records.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("end_offset"), F.count(F.lit(1)).alias("_total"))
-    probes = positions.join(ends.select("topic", "partition"), ["topic", "partition"], "left_semi")
+    offset order, placed after records of a lower offset and before records of
+    an equal one, so a probe reads the number of records below its offset.
+    The same scan gives each partition's total (its last record's count) and
+    end; lag = total - records below. The scan splits large partitions into
+    chunks."""
     both = (records.select("topic", "partition", "offset", F.lit(1).alias("_side"),
                            F.lit(1).cast("bigint").alias("_n"),
                            F.lit(None).cast("string").alias("group_id"))
-            .unionByName(probes.select("topic", "partition",
-                                       F.col("committed_offset").alias("offset"),
-                                       F.lit(0).alias("_side"), F.lit(0).cast("bigint").alias("_n"),
-                                       "group_id")))
+            .unionByName(positions.select("topic", "partition",
+                                          F.col("committed_offset").alias("offset"),
+                                          F.lit(0).alias("_side"), F.lit(0).cast("bigint").alias("_n"),
+                                          "group_id")))
     scanned = running_sum(both, ["topic", "partition"], [F.col("offset"), F.col("_side")],
                           F.col("_n"), "_below", proxy=F.col("offset"))
+    ends = (scanned.where(F.col("_side") == 1).groupBy("topic", "partition")
+            .agg((F.max("offset") + 1).alias("end_offset"), F.max("_below").alias("_total")))
     lagged = scanned.where(F.col("_side") == 0).join(ends, ["topic", "partition"])
     return lagged.select("group_id", "topic", "partition", F.col("offset").alias("committed_offset"),
                          "end_offset", (F.col("_total") - F.col("_below")).alias("lag"))
