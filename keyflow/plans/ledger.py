@@ -17,8 +17,7 @@ from keyflow.functions.payloads import decode_transactions as decode_payloads
 from keyflow.functions.payloads import transaction_json
 from keyflow.operators.scans import running_sum
 from keyflow.operators.tables import sum_by_key
-from keyflow.operators.sinks import (fan_out, fold_changelog, read_changelog,
-                                     read_changelog_snapshot, write_changelog)
+from keyflow.operators.sinks import fan_out, fold_changelog, read_changelog_snapshot, write_changelog
 from keyflow.session import run_folder
 from keyflow.sources.logs import arrival_seq, distinct_records, read_named_log
 
