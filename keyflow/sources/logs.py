@@ -104,6 +104,21 @@ def write_keyed_log(df: DataFrame, path: str, buckets: int, key: str = "key",
     routed.write.mode(mode).partitionBy("partition").parquet(path)
 
 
+def write_kafka_log(df: DataFrame, servers: str, topic: str, key: str | None = "key",
+                    value: str = "value", **options: str) -> None:
+    """Append records to a Kafka topic: keyed when ``key`` is given (the
+    producer puts equal keys in one partition), unkeyed otherwise. Needs the
+    Kafka connector on the classpath; not exercised by the tests."""
+    cols = [F.col(value).cast("string").alias("value")]
+    if key is not None:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    writer = (df.select(*cols).write.format("kafka")
+              .option("kafka.bootstrap.servers", servers).option("topic", topic))
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def delivery_report(logs: list[DataFrame]) -> DataFrame:
     """Per (topic, partition): distinct records, offset range and time range."""
     cols = ["topic", "partition", "offset", "timestamp"]
