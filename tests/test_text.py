@@ -52,3 +52,18 @@ def test_joined_text_and_record_id(spark):
     rows = df.select(joined_text(F.col("p"), F.col("c")),
                      record_id(F.col("topic"), F.col("part"), F.col("off"))).collect()
     assert [tuple(r) for r in rows] == [("1234 -> Warsaw", "t_0_7"), ("1234 -> null", "t_0_8")]
+
+
+def test_space_tokens_random_lines(spark):
+    import random
+    rnd = random.Random(11)
+    alphabet = [" ", " ", " ", "\t", "\n", "a", "B", "ß", "İ", "Σ", "ς", "é", "🙂", ",", "x"]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 12))) for _ in range(500)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, s string")
+    got = [r[0] for r in df.orderBy("i").select(space_tokens(F.col("s"))).collect()]
+    for text, tokens in zip(lines, got):
+        want = text.lower().split(" ")
+        if text != "":
+            while want and want[-1] == "":
+                want.pop()
+        assert tokens == want, repr(text)
