@@ -93,3 +93,16 @@ def test_start_positions_are_saved_and_reused(spark):
     later = spark.createDataFrame([(0, 9), (1, 0)], "partition int, committed_offset long")
     again = start_positions(later, records, saved, spark)
     assert sorted(map(tuple, again.collect())) == [(0, 6), (1, 5)]   # the saved start is kept
+
+
+def test_keyed_log_splits_a_hot_key_over_files(spark):
+    import glob
+    rows = [("hot" if i % 3 else f"u{i % 5}", "v", 0, i, i) for i in range(300)]
+    path = os.path.join(_folder(), "keyed-hot")
+    write_keyed_log(log(spark, rows).drop("partition").withColumnRenamed("offset", "source_offset"),
+                    path, 4, key="key", order=[F.col("source_offset")])
+    back = spark.read.parquet(path)
+    hot_parts = back.where("key = 'hot'").select("partition").distinct().collect()
+    assert len(hot_parts) == 1 and back.count() == 300
+    hot_files = glob.glob(os.path.join(path, f"partition={hot_parts[0][0]}", "*.parquet"))
+    assert len(hot_files) > 1
