@@ -68,7 +68,7 @@ def copy_groups(docs: DataFrame, digest=text_digest) -> DataFrame:
     state = fold_into_state(spark, f"{folder}/records", f"{folder}/state")
 
     hits = records.join(state.where("group_size > 1").select("digest"), "digest", "left_semi")
-    texts = located(docs, text="text").join(hits, PLACE).withColumn("text", normalised(F.col("text")))
+    texts = located(docs, text="text").join(hits.hint("merge"), PLACE).withColumn("text", normalised(F.col("text")))
     clashing = texts.groupBy("digest").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a != b").select("digest")
     clashing.write.parquet(f"{folder}/clashing")
     clashing = spark.read.parquet(f"{folder}/clashing")
@@ -98,7 +98,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def without_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of copies, with all its columns."""
     kept = copy_groups(docs).where(_stays()).select(*PLACE)
-    return with_documents(docs).join(kept, PLACE, "left_semi").select("doc.*")
+    return with_documents(docs).join(kept.hint("merge"), PLACE, "left_semi").select("doc.*")
 
 
 DOCUMENT_COPIES_SQL = r"""

@@ -95,5 +95,5 @@ def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns."""
     taken = sampled_copies(docs, **options).where(F.col("copies") > 0).select("copies", *PLACE)
-    return (with_documents(docs).join(taken, PLACE)
+    return (with_documents(docs).join(taken.hint("merge"), PLACE)
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))
