@@ -118,7 +118,7 @@ def line_report(spark: SparkSession, folder: str) -> DataFrame:
     A null or empty text is one empty line. Rows that share an id are one document, which
     keeps its own repeated lines."""
     docs = read_table(spark, folder, "documents")
-    rows = located(docs, doc_id="doc_id", text="text").join(repeated_lines(docs), PLACE, "left")
+    rows = located(docs, doc_id="doc_id", text="text").join(repeated_lines(docs).hint("merge"), PLACE, "left")
     return rows.select("doc_id", F.size(text_lines(F.col("text"))).cast("long").alias("n_lines"),
                        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
                        F.sha2(_kept_text("text", "dropped"), 256).alias("kept_sha256"))
@@ -126,7 +126,7 @@ def line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with their repeated lines removed and all their columns."""
-    rows = with_documents(docs).join(repeated_lines(docs), PLACE, "left").withColumn("text", F.col("doc.text"))
+    rows = with_documents(docs).join(repeated_lines(docs).hint("merge"), PLACE, "left").withColumn("text", F.col("doc.text"))
     return rows.select(F.col("doc").withField("text", _kept_text("text", "dropped")).alias("doc")).select("doc.*")
 
 
