@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from keyflow.llm.rows import PLACE, located, read_table, with_documents
 from keyflow.session import STATE_STORE_CONF, run_folder
 
+# Every state partition reserves some megabytes of disk unless told not to.
+STATE_CONF = {**STATE_STORE_CONF, "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 
 def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", "")
@@ -45,7 +48,8 @@ def fold_into_state(spark: SparkSession, records: str, state: str) -> DataFrame:
     """Folds the records landed in folder ``records`` since the last call into the state
     kept in folder ``state``; returns the state: ``digest``, ``best`` and ``group_size``."""
     session = spark.newSession()  # its settings end with it
-    for key, value in {**STATE_STORE_CONF, "spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}.items():
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    for key, value in STATE_CONF.items():
         session.conf.set(key, value)
     stream = session.readStream.schema(spark.read.parquet(records).schema).option("maxFileAge", "36500d").parquet(records)
     (stream.groupBy("digest").agg(*_group()).writeStream.outputMode("update").format("noop")
