@@ -50,8 +50,7 @@ def payload_time(ts: Column, shift_hours: int = 5) -> Column:
     """Record time (an instant) as transaction payloads write it: the UTC time
     ``shift_hours`` back, as ISO local time without zone, the fraction only when
     non-zero and without trailing zeros. Independent of the session time zone."""
-    # render the UTC wall-clock time whatever the session time zone is
-    utc_wall = F.to_utc_timestamp(ts, F.current_timezone())
-    shifted = utc_wall - F.make_interval(hours=F.lit(shift_hours))
-    text = F.date_format(shifted, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-    return F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
+    # counted from the epoch without a time zone, so no clock change can shift it
+    local = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz")) \
+        - F.make_interval(hours=F.lit(shift_hours))
+    return F.replace(local.cast("string"), F.lit(" "), F.lit("T"))

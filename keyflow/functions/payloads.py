@@ -15,12 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Signed 64-bit integer written as decimal digits.
-_INT_TEXT = r"^[+-]?[0-9]+$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+# The same with a fraction of any length, which is cut off.
+_FRACTION_TEXT = r"^([+-]?[0-9]+)\.[0-9]*\z"
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of a JSON text; null when the text is null or not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of a JSON text; null when the text is null or not valid JSON.
+
+    The parser stops after the first value, so the text is read as the only element of an
+    array, where anything else behind it is an error."""
+    return F.variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$[0]", "variant")
 
 
 def field(v: Column, path: str) -> Column:
@@ -81,7 +86,9 @@ class Field:
             # an integer, or a number or numeric string truncated toward zero;
             # missing is fine (null), JSON null and other types are not
             numeric = t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "FLOAT")
-            from_text = s.try_cast("decimal(38,9)").try_cast("bigint")
+            whole = F.regexp_extract(s, _FRACTION_TEXT, 1)
+            from_text = F.when(whole != "", whole.try_cast("bigint")).otherwise(
+                s.try_cast("decimal(38,9)").try_cast("bigint"))
             val = F.when(numeric, c["i"]).when(t == "STRING", from_text)
             return val, t.isNull() | val.isNotNull()
         raise ValueError(self.kind)

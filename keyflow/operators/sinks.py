@@ -56,11 +56,12 @@ def read_changelog_snapshot(spark: SparkSession, folder: str, keys: list[str],
     return fold_changelog(read_changelog(spark, folder), keys, values)
 
 
-def current_value(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+def current_value(spark: SparkSession, folder: str, columns: list[str], start: int | None = None) -> DataFrame:
     """The current row of a one-row statistic published as a changelog (the
-    row of the greatest batch); one row of nulls when nothing was published."""
+    row of the greatest batch); one row of ``start`` values when nothing was published, as 0
+    for a count."""
     if not path_exists(spark, folder):
-        return spark.range(1).select(*[F.lit(None).alias(c) for c in columns])
+        return spark.range(1).select(*[F.lit(start).alias(c) for c in columns])
     log = read_changelog(spark, folder)
     latest = log.agg(F.max_by(F.struct(*columns), F.struct("batch_id", WRITE_SEQ)).alias("_u"))
     return latest.select(*[F.col("_u").getField(c).alias(c) for c in columns])

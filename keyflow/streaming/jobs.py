@@ -35,8 +35,9 @@ from keyflow.streaming import state as st
 def read_log_stream(spark: SparkSession, path: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A log folder as a stream of records (fixed record schema). Files are
-    taken in modification order; ``max_files_per_trigger`` bounds a batch."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    taken in modification order; ``max_files_per_trigger`` bounds a batch. A file counts
+    however old its date is."""
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -186,14 +187,16 @@ def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
 # --- purchase enrichment --------------------------------------------------------------------
 
 def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str, profile_topic: str,
-                              available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
+                              available_now: bool = False, state_partitions: int | None = None,
+                              copies: bool = True) -> StreamingQuery:
     """Enrich purchases against the profile table as of their arrival.
 
     ``records`` is one interleaved stream of both logs; rows of
     ``profile_topic`` are profile updates, the rest purchases. Per user the
-    state holds the current city. Each batch appends its enriched purchases to
-    the ``left`` log and the matched ones to the ``inner`` log."""
-    tagged = (records.where(F.col("key").isNotNull())
+    state holds the current city, and a purchase that arrives late takes the city stored
+    then. Copies are removed by their coordinates before that. Each batch appends its enriched
+    purchases to the ``left`` log and the matched ones to the ``inner`` log."""
+    tagged = (drop_copies(records.where(F.col("key").isNotNull()), copies)
               .select("key", F.when(F.col("topic") == profile_topic, 0).otherwise(1).alias("side"),
                       "value", "partition", "offset", "timestamp"))
     enriched = (tagged.groupBy("key")

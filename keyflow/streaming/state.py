@@ -96,18 +96,18 @@ def as_of_lookup(key, pdfs, state):
 
     Input columns: side (0 = profile update, 1 = purchase), value, partition,
     offset, timestamp. Order is (timestamp, side, partition, offset). Updates
-    change the stored city (null deletes) and emit nothing; purchases with a
-    value emit one row each. Records at or before the stored position are
-    copies already applied."""
+    change the stored city (null deletes) and emit nothing, unless a newer update is
+    stored already; every purchase with a value emits one row, however late it
+    comes. Copies must have been removed before."""
     rows = _key_rows(pdfs)
     if rows.empty:
         return
     order = ["timestamp", "side", "partition", "offset"]
-    rows = rows.drop_duplicates(["side", "partition", "offset"]).sort_values(order, kind="mergesort")
+    rows = rows.sort_values(order, kind="mergesort")
     has_value, city = False, None
     if state.exists:
         has_value, city, s_ts, s_side, s_part, s_off = state.get
-        rows = rows[_after(rows, order, (pd.Timestamp(s_ts), s_side, s_part, s_off))]
+        rows = rows[(rows["side"] == 1) | _after(rows, order, (pd.Timestamp(s_ts), s_side, s_part, s_off))]
     if rows.empty:
         return
     side = rows["side"].to_numpy()
@@ -126,7 +126,7 @@ def as_of_lookup(key, pdfs, state):
             "user": key[0], "purchase_partition": rows["partition"].to_numpy()[buy].astype("int32"),
             "purchase_offset": rows["offset"].to_numpy()[buy].astype("int64"),
             "value": text.to_numpy(), "matched": found[buy].astype(bool)})
-    last = rows.iloc[-1]
-    end_found, end_city = bool(found[-1]), (cities[-1] if found[-1] else None)
-    state.update((end_found, end_city, last["timestamp"], int(last["side"]),
-                  int(last["partition"]), int(last["offset"])))
+    if seen[-1]:
+        update = rows.iloc[latest[-1]]
+        state.update((bool(found[-1]), cities[-1] if found[-1] else None, update["timestamp"], int(update["side"]),
+                      int(update["partition"]), int(update["offset"])))
