@@ -68,7 +68,7 @@ def copy_groups(docs: DataFrame, digest=text_digest) -> DataFrame:
     digest_records(docs, digest).write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
     if records.isEmpty():
-        return records.select("doc_id", "digest", F.struct(*PLACE).alias("best"), F.lit(0).alias("group_size"), *PLACE)
+        return records.select("doc_id", "digest", F.struct("doc_id", *PLACE).alias("best"), F.lit(0).alias("group_size"), *PLACE)
     state = fold_into_state(spark, f"{folder}/records", f"{folder}/state")
 
     hits = records.join(state.where("group_size > 1").select("digest"), "digest", "left_semi")
