@@ -1,22 +1,22 @@
 """An idempotent document index stored as an append-only, versioned table.
 
-The index folder holds rows (doc_id, source, indexed_at, version), partitioned
-by ``bucket`` = hash(doc_id) mod ``buckets``. An upsert appends, under a new
-version number, only documents that are new or whose source changed; reading
-the index takes each doc_id's highest version. So:
+The index folder holds rows (doc_id, source, indexed_at, version). An upsert
+appends, under a new version number, only documents that are new or whose source
+changed; reading the index takes each doc_id's highest version. So:
 
 * delivering the same batch twice appends nothing the second time (the
   documents already hold those sources): replays are harmless, which makes an
   at-least-once feed exactly-once in effect;
 * each append is one Spark write job, committed atomically by the output
   committer; a failed write raises and leaves the index unchanged;
-* the lookup of existing documents reads only the index buckets the batch
-  touches (partition pruning), so a small batch does not scan the whole index.
+* files are sorted by doc_id, each holding a range of ids, and a batch looks up
+  existing documents by the ranges its own ids lie in. Parquet's statistics then
+  rule out most of a large index.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,20 +25,14 @@ INDEX_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("indexed_at", T.TimestampType()),
     T.StructField("version", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
 ])
 
-DEFAULT_BUCKETS = 16
+MAX_RANGES = 500
 
 
-def _bucket(doc_id, buckets: int):
-    return F.pmod(F.xxhash64(doc_id), F.lit(buckets)).cast("int")
-
-
-def _append(rows: DataFrame, path: str, buckets: int) -> None:
-    (rows.withColumn("bucket", _bucket(F.col("doc_id"), buckets))
-     .repartition("bucket")
-     .write.mode("append").partitionBy("bucket").parquet(path))
+def _append(rows: DataFrame, path: str) -> None:
+    # the number of files follows the data: adaptive execution merges small ranges
+    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.mode("append").parquet(path)
 
 
 def index_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -46,23 +40,39 @@ def index_versions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(path)
 
 
-def current_documents(spark: SparkSession, path: str,
-                      buckets: list[int] | None = None) -> DataFrame:
-    """(doc_id, source, indexed_at, bucket): the latest version of each document,
-    optionally only of the given buckets (the scan then reads only their folders)."""
+def current_documents(spark: SparkSession, path: str, among: Column | None = None) -> DataFrame:
+    """(doc_id, source, indexed_at): the latest version of each document, optionally
+    only of those whose doc_id meets a condition."""
     versions = index_versions(spark, path)
-    if buckets is not None:
-        versions = versions.where(F.col("bucket").isin(buckets))
-    latest = (versions.groupBy("bucket", "doc_id")
-              .agg(F.max_by(F.struct("source", "indexed_at"), F.col("version")).alias("d")))
-    return latest.select("doc_id", "d.source", "d.indexed_at", "bucket")
-
-
-def create_index(existing: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    if among is not None:
+        versions = versions.where(among)
+    latest = versions.groupBy("doc_id").agg(F.max_by(F.struct("source", "indexed_at"), F.col("version")).alias("d"))
+    return latest.select("doc_id", "d.source", "d.indexed_at")
+
+
+def id_ranges(batch: DataFrame) -> Column | None:
+    """Condition on doc_id that all ids of ``batch`` meet and few others; null for an
+    empty batch.
+
+    Ids end in a record's offset, so there is one range for each log partition and
+    number of digits. Ids of so many families that the condition would grow long
+    share one range."""
+    span = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    family = [F.regexp_replace("doc_id", "[0-9]+$", "").alias("family"), F.length("doc_id").alias("size")]
+    ranges = batch.groupBy(*family).agg(*span).limit(MAX_RANGES + 1).collect()
+    if len(ranges) > MAX_RANGES:
+        ranges = batch.agg(*span).collect()
+    condition = None
+    for r in ranges:
+        within = F.col("doc_id").between(r["low"], r["high"])
+        condition = within if condition is None else condition | within
+    return condition
+
+
+def create_index(existing: DataFrame, path: str) -> None:
     """Start an index at ``path`` from (doc_id, source, indexed_at) rows, as
     version 0."""
-    _append(existing.select("doc_id", "source", "indexed_at", F.lit(0).cast("bigint").alias("version")),
-            path, buckets)
+    _append(existing.select("doc_id", "source", "indexed_at", F.lit(0).cast("bigint").alias("version")), path)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
@@ -71,23 +81,23 @@ def next_version(spark: SparkSession, path: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
-def upsert_documents(spark: SparkSession, path: str, docs: DataFrame, version: int,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_documents(spark: SparkSession, path: str, docs: DataFrame, version: int) -> None:
     """Insert or replace documents (doc_id, source) under ``version``.
 
     A new document gets the current time as ``indexed_at``; a replaced one keeps
     its first ``indexed_at``. Documents whose source is unchanged add nothing."""
-    batch = (docs.select("doc_id", "source").dropDuplicates(["doc_id"])
-             .withColumn("bucket", _bucket(F.col("doc_id"), buckets)))
-    # the buckets a batch touches (at most ``buckets`` numbers) prune the index scan
-    touched = [r[0] for r in batch.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = current_documents(spark, path, touched).select(
-        "bucket", "doc_id", F.col("source").alias("_old"), F.col("indexed_at").alias("_at"))
-    changes = (batch.join(current, ["bucket", "doc_id"], "left")
-               .where(F.col("_old").isNull() | (F.col("_old") != F.col("source")))
-               .select("doc_id", "source",
-                       F.coalesce(F.col("_at"), F.current_timestamp()).alias("indexed_at"),
-                       F.lit(version).cast("bigint").alias("version")))
-    _append(changes, path, buckets)
+    batch = docs.select("doc_id", "source").dropDuplicates(["doc_id"]).persist()
+    try:
+        ranges = id_ranges(batch)
+        if ranges is None:
+            return
+        current = current_documents(spark, path, ranges).select(
+            "doc_id", F.col("source").alias("_old"), F.col("indexed_at").alias("_at"))
+        changes = (batch.join(current, "doc_id", "left")
+                   .where(F.col("_old").isNull() | (F.col("_old") != F.col("source")))
+                   .select("doc_id", "source",
+                           F.coalesce(F.col("_at"), F.current_timestamp()).alias("indexed_at"),
+                           F.lit(version).cast("bigint").alias("version")))
+        _append(changes, path)
+    finally:
+        batch.unpersist()

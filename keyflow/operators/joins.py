@@ -45,7 +45,7 @@ def lookup_as_of(stream: DataFrame, table: DataFrame, key: str, value: str,
         F.struct(*[F.col(c) for c in carried]).alias("_row"))
     both = probes.unionByName(upd, allowMissingColumns=True)
     scanned = last_before(both, ["_k"], [F.col("_ts"), F.col("_side"), F.col("_p"), F.col("_o")],
-                          F.col("_upd"), out, proxy=F.unix_micros(F.col("_ts")))
+                          F.col("_upd"), out)
     restored = {key: F.col("_k"), ts: F.col("_ts"), partition: F.col("_p"), offset: F.col("_o")}
     return scanned.where(F.col("_side") == 1).select(
         *[(restored[c] if c in restored else F.col(f"_row.{c}")).alias(c) for c in stream.columns], out)

@@ -3,205 +3,81 @@
 A running total or a "latest value so far" per key is a window over the key's
 records in order. Spark evaluates a window by putting every row of a key in one
 task, so a key that holds a third of a log would make one task do a third of
-the work. These scans split such keys:
-
-0. The input is checkpointed (written once to the shared checkpoint folder),
-   so the planning jobs below and the scan read it instead of recomputing it.
-1. One aggregate job counts the rows, takes approximate quantiles of a
-   numeric order proxy (a column that never decreases along each key's order,
-   such as the record time in micro-seconds or the offset) and finds the n
-   most frequent keys with a frequent-items sketch.
-2. Keys with more than rows / n rows (and more than a per-task budget,
-   ``MIN_ROWS_PER_CHUNK``) are hot. At most n keys can be hot, so
-   their list has a proven size bound and is broadcast. (A key misclassified here only
-   changes how work is split, never the result.)
-3. A hot key's rows are cut into chunks at the proxy quantiles; every other key
-   is one chunk. Each (key, chunk) holds about rows / n rows at most.
-4. The window runs per (key, chunk). Per hot (key, chunk), a summary (total or
-   last value) is reduced by a partial aggregation, and a small window over
-   the at most n x n summaries gives each chunk the carry-in of the chunks
-   before it, joined back by broadcast.
-
-With no hot key, steps 3-4 reduce to a plain window and no join is planned.
+the work. These scans cut the data into chunks instead:
+
+1. The rows are range-partitioned by key and order, so each partition holds a
+   contiguous stretch of the sorted data, and a frequent key spans several of
+   them. The partition number becomes the row's chunk. The number of chunks
+   follows the data (adaptive execution merges small ones).
+2. The chunked rows are checkpointed: the chunks stay fixed, and the steps below
+   read them instead of repeating the work before them.
+3. The window runs per key and chunk.
+4. Each key and chunk is reduced to a total or last value, and a chunk takes over
+   what earlier chunks of its key hold. Only the first key of a chunk can have
+   begun in an earlier one, so there is at most one such row per chunk; they
+   are broadcast.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.session import checkpoint_root
 
 CHUNK = "_chunk"
-HOT = "_hot"
-HOT_KEY = "_hot_key"
-
-
-# A key is split only when it also holds more rows than this: a window over
-# fewer rows is comfortable for one task.
-MIN_ROWS_PER_CHUNK = 1_000_000
-
-
-def default_chunks(df: DataFrame) -> int:
-    """Number of chunks: the shuffle parallelism, at least 8, at most 256."""
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(8, min(256, parts))
-
-
-def _bucket_expr(proxy: Column, bounds: list[float]) -> Column:
-    """Index of the interval of ``bounds`` that holds ``proxy``, as a balanced
-    tree of comparisons (log2 depth, evaluated in generated code)."""
-    def build(lo: int, hi: int) -> Column:
-        # result in [lo, hi]; bounds[lo..hi-1] separate the buckets
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(proxy < F.lit(bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(bounds))
-
 
-MULTI = "_multi"
-
-
-@dataclass
-class ChunkPlan:
-    frame: DataFrame          # input with CHUNK (int) and HOT (bool) columns
-    hot_keys: DataFrame | None  # the hot keys, at most n rows, or None
-    keys: list[str]
-
-
-def _unchunked(df: DataFrame, keys: list[str]) -> ChunkPlan:
-    return ChunkPlan(df.withColumn(CHUNK, F.lit(0)).withColumn(HOT, F.lit(False)), None, keys)
 
+def in_chunks(df: DataFrame, keys: list[str], order_by: list[Column], chunks: int | None = None) -> DataFrame:
+    """``df`` with the number of each row's chunk, checkpointed. Chunks never
+    decrease along ``keys`` and ``order_by``."""
+    checkpoint_root(df.sparkSession)
+    by = [*map(F.col, keys), *order_by]
+    ranged = df.repartitionByRange(chunks, *by) if chunks else df.repartitionByRange(*by)
+    return ranged.withColumn(CHUNK, F.spark_partition_id()).checkpoint()
 
-def plan_chunks(df: DataFrame, keys: list[str], proxy: Column,
-                n_chunks: int | None = None, single_partition_proxy: Column | None = None,
-                partition: str = "partition", min_rows: int = MIN_ROWS_PER_CHUNK) -> ChunkPlan:
-    """Cut hot keys into chunks along ``proxy`` (see module docstring).
 
-    With ``single_partition_proxy``, a hot key whose records all sit in one
-    partition is cut along that proxy instead (for per-key offset order), and
-    the frame gets a ``_multi`` flag for hot keys (null for the others)."""
-    n = n_chunks or default_chunks(df)
-    if n <= 1:
-        return _unchunked(df, keys)
-    # The planning job and the scan itself both read the input: materialize it
-    # once in the checkpoint folder instead of recomputing its lineage (parsing,
-    # de-duplication, earlier scans) for each of them.
-    checkpoint_root(df.sparkSession)
-    df = df.withColumn(HOT_KEY, F.to_json(F.struct(*[F.col(k) for k in keys]))).checkpoint(eager=True)
-    fracs = [i / n for i in range(1, n)]
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(proxy.cast("double"), fracs, 10 * n).alias("q"),
-            # frequent keys: any key above rows / n is among the top n
-            F.call_function("approx_top_k", F.col(HOT_KEY), F.lit(n), F.lit(max(1000, 50 * n)))
-            .alias("top")]
-    if single_partition_proxy is not None:
-        aggs.append(F.percentile_approx(single_partition_proxy.cast("double"), fracs, 10 * n)
-                    .alias("q1"))
-    stats = df.agg(*aggs).first()
-    threshold = max(stats["n"] / n, min_rows)
-    hot_keys = [t["item"] for t in (stats["top"] or []) if t["count"] > threshold]
-    if not hot_keys:
-        return _unchunked(df.drop(HOT_KEY), keys)
-    spark = df.sparkSession
-    if single_partition_proxy is not None:
-        hot = (df.where(F.col(HOT_KEY).isin(hot_keys)).groupBy(HOT_KEY)
-               .agg((F.min(partition) != F.max(partition)).alias(MULTI)))
-        hot = spark.createDataFrame(hot.collect(), f"{HOT_KEY} string, {MULTI} boolean")
-    else:
-        hot = spark.createDataFrame([(k,) for k in hot_keys], f"{HOT_KEY} string")
-    hot = hot.withColumn(HOT, F.lit(True))
-
-    def bucket(col: Column, qs) -> Column:
-        bounds = sorted(set(float(b) for b in (qs or []) if b is not None))
-        return _bucket_expr(col, bounds) if bounds else F.lit(0)
-
-    chunk = bucket(proxy, stats["q"])
-    if single_partition_proxy is not None:
-        chunk = F.when(F.col(MULTI), chunk).otherwise(bucket(single_partition_proxy, stats["q1"]))
-    marked = df.join(F.broadcast(hot), HOT_KEY, "left").drop(HOT_KEY)
-    is_hot = F.coalesce(F.col(HOT), F.lit(False))
-    frame = (marked.withColumn(CHUNK, F.when(is_hot, chunk).otherwise(F.lit(0)).cast("int"))
-             .withColumn(HOT, is_hot))
-    return ChunkPlan(frame, hot, keys)
+def _window(keys: list[str], order_by: list[Column], last: int = Window.currentRow):
+    return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
 
 
 def running_sum(df: DataFrame, keys: list[str], order_by: list[Column], value: Column,
-                out: str, proxy: Column, n_chunks: int | None = None,
-                min_rows: int = MIN_ROWS_PER_CHUNK) -> DataFrame:
+                out: str, chunks: int | None = None) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to and including
-    this one in ``order_by`` order. ``proxy`` must never decrease along
-    ``order_by`` within a key. Keys must be non-null."""
-    df = df.withColumn("_v", value)
-    plan = plan_chunks(df, keys, proxy, n_chunks, min_rows=min_rows)
-    w = (Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    if plan.hot_keys is None:
-        return plan.frame.withColumn(out, F.sum("_v").over(w)).drop("_v", CHUNK, HOT)
-    scanned = plan.frame.withColumn(out, F.sum("_v").over(w))
-    # chunk totals of the hot keys only: a partial aggregation, reduced per task
-    totals = (plan.frame.where(F.col(HOT)).groupBy(*keys, CHUNK)
-              .agg(F.sum("_v").alias("_tot")))
-    before = (Window.partitionBy(*keys).orderBy(CHUNK)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = totals.select(*keys, CHUNK, F.sum("_tot").over(before).alias("_carry"))
-    joined = scanned.join(F.broadcast(carry), keys + [CHUNK], "left")
-    return (joined.withColumn(out, F.col(out) + F.coalesce(F.col("_carry"), F.lit(0)))
-            .drop("_v", "_carry", CHUNK, HOT))
-
-
-def _last_scan(plan: ChunkPlan, keys: list[str], order_by: list[Column], out: str,
-               inclusive: bool, extra_drop: list[str]) -> DataFrame:
-    upto = Window.currentRow if inclusive else -1
-    w = (Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
-         .rowsBetween(Window.unboundedPreceding, upto))
-    drop = ["_item", CHUNK, HOT] + extra_drop
-    if plan.hot_keys is None:
-        return plan.frame.withColumn(out, F.last("_item", ignorenulls=True).over(w)).drop(*drop)
-    scanned = plan.frame.withColumn(out, F.last("_item", ignorenulls=True).over(w))
-    # last item of each hot (key, chunk): a partial aggregation; chunks without
-    # items still get a row (with a null item) so that they receive a carry
-    ordered = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_by)])
-    lasts = (plan.frame.where(F.col(HOT)).groupBy(*keys, CHUNK)
-             .agg(F.max_by("_item", F.when(F.col("_item").isNotNull(), ordered)).alias("_last")))
-    before = (Window.partitionBy(*keys).orderBy(CHUNK)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = lasts.select(*keys, CHUNK, F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    joined = scanned.join(F.broadcast(carry), keys + [CHUNK], "left")
-    return (joined.withColumn(out, F.coalesce(F.col(out), F.col("_carry")))
-            .drop("_carry", *drop))
+    this one in ``order_by`` order. Keys must be non-null."""
+    rows = in_chunks(df.withColumn("_v", value), keys, order_by, chunks)
+    totals = rows.groupBy(*keys, CHUNK).agg(F.sum("_v").alias("_total"))
+    carry = totals.select(*keys, CHUNK, F.sum("_total").over(_window(keys, [F.col(CHUNK)], -1)).alias("_carry"))
+    scanned = rows.withColumn(out, F.sum("_v").over(_window([*keys, CHUNK], order_by)))
+    return (scanned.join(F.broadcast(carry.where("_carry IS NOT NULL")), [*keys, CHUNK], "left")
+            .withColumn(out, F.col(out) + F.coalesce("_carry", F.lit(0))).drop("_v", "_carry", CHUNK))
 
 
 def last_before(df: DataFrame, keys: list[str], order_by: list[Column], item: Column,
-                out: str, proxy: Column, inclusive: bool = True,
-                n_chunks: int | None = None, min_rows: int = MIN_ROWS_PER_CHUNK) -> DataFrame:
+                out: str, inclusive: bool = True, chunks: int | None = None) -> DataFrame:
     """Add ``out`` = the last non-null ``item`` among the key's rows before this
     one (and this one when ``inclusive``) in ``order_by`` order.
 
     ``item`` should be a struct, so that a null inside it (a delete) is still a
-    value; rows where ``item`` is null are probes that only look back."""
-    plan = plan_chunks(df.withColumn("_item", item), keys, proxy, n_chunks, min_rows=min_rows)
-    return _last_scan(plan, keys, order_by, out, inclusive, [])
+    value; rows where ``item`` is null are probes that only look back. Null keys
+    must have no items."""
+    rows = in_chunks(df.withColumn("_item", item), keys, order_by, chunks)
+    place = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_by)])
+    # a chunk without items has a null here, and still needs what came before it
+    lasts = rows.groupBy(*keys, CHUNK).agg(F.max_by("_item", F.when(F.col("_item").isNotNull(), place)).alias("_last"))
+    carry = lasts.select(*keys, CHUNK, F.last("_last", ignorenulls=True).over(_window(keys, [F.col(CHUNK)], -1)).alias("_carry"))
+    upto = Window.currentRow if inclusive else -1
+    scanned = rows.withColumn(out, F.last("_item", ignorenulls=True).over(_window([*keys, CHUNK], order_by, upto)))
+    return (scanned.join(F.broadcast(carry.where("_carry IS NOT NULL")), [*keys, CHUNK], "left")
+            .withColumn(out, F.coalesce(out, "_carry")).drop("_item", "_carry", CHUNK))
 
 
 def last_before_in_key_order(df: DataFrame, keys: list[str], item: Column, out: str,
-                             inclusive: bool = True, n_chunks: int | None = None,
-                             ts: str = "timestamp", partition: str = "partition",
-                             offset: str = "offset", min_rows: int = MIN_ROWS_PER_CHUNK) -> DataFrame:
+                             inclusive: bool = True, ts: str = "timestamp", partition: str = "partition",
+                             offset: str = "offset", chunks: int | None = None) -> DataFrame:
     """``last_before`` in each key's own record order: offset order when the
     key's records sit in one partition, else (timestamp, partition, offset)."""
-    plan = plan_chunks(df.withColumn("_item", item), keys, F.unix_micros(F.col(ts)), n_chunks,
-                       single_partition_proxy=F.col(offset), partition=partition,
-                       min_rows=min_rows)
-    frame = plan.frame
-    if MULTI not in frame.columns:
-        frame = frame.withColumn(MULTI, F.lit(None).cast("boolean"))
-    group = Window.partitionBy(*keys, CHUNK)
-    spans = F.min(partition).over(group) != F.max(partition).over(group)
-    frame = frame.withColumn(MULTI, F.coalesce(F.col(MULTI), spans))
-    order = [F.when(F.col(MULTI), F.col(ts)), F.col(partition), F.col(offset)]
-    plan = ChunkPlan(frame, plan.hot_keys, keys)
-    return _last_scan(plan, keys, order, out, inclusive, [MULTI])
+    spread = (df.groupBy(*keys).agg((F.min(partition) != F.max(partition)).alias("_spread"))
+              .where("_spread"))
+    order = [F.when(F.col("_spread"), F.col(ts)), F.col(partition), F.col(offset)]
+    return last_before(df.join(spread, keys, "left"), keys, order, item, out, inclusive, chunks).drop("_spread")

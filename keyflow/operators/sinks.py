@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.session import path_exists
+from keyflow.session import path_exists, run_folder
 
 DELETED = "deleted"
 WRITE_SEQ = "_write_seq"
@@ -67,6 +67,17 @@ def current_value(spark: SparkSession, folder: str, columns: list[str], start: i
     return latest.select(*[F.col("_u").getField(c).alias(c) for c in columns])
 
 
+def with_rejects_aside(records: DataFrame, name: str, new_folder: bool = True) -> DataFrame:
+    """``records`` as written once, with the ``bad`` ones in a folder of their own
+    (``bad=true``), where they keep their raw payload for later repair.
+
+    ``name`` says what the new work folder is for; with ``new_folder=False`` it is the
+    folder itself. Steps that only want good records read only those."""
+    out = run_folder(records.sparkSession, name) if new_folder else name
+    records.write.mode("overwrite").partitionBy("bad").parquet(out)
+    return records.sparkSession.read.schema(records.schema).parquet(out)
+
+
 def fan_out(df: DataFrame, writers) -> None:
     """Write one input to several outputs while computing it once: the input is
     persisted for the duration of the writes (lost blocks are recomputed from

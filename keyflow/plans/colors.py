@@ -72,7 +72,8 @@ def current_vote_per_user(spark: SparkSession, folder: str, buckets: int = 8) ->
     """The user table, staged as an intermediate keyed log and read back."""
     table = current_votes(read_named_log(spark, folder, VOTE_LOG))
     out = run_folder(spark, "user-colors")
-    write_keyed_log(table.withColumnRenamed("partition", "source_partition"), out, buckets, key="user")
+    write_keyed_log(table.withColumnRenamed("partition", "source_partition"), out, buckets, key="user",
+                    order=[F.col("user")])
     back = read_written_log(spark, out, USER_TABLE_SCHEMA)
     return back.select("user", "color", F.col("source_partition").alias("partition"), "offset")
 
@@ -81,7 +82,9 @@ def color_count_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every update of the per-colour counts. A vote of a user who already had a
     colour retracts 1 from the old colour (step 0) and adds 1 to the new one
     (step 1); a first vote only adds. Updates are applied in arrival order
-    (timestamp, partition, offset, step)."""
+    (timestamp, partition, offset, step). A user's own votes are ordered by offset, so a
+    late vote can retract a colour before the update that added it, and a count can then
+    pass below 0 for a while."""
     votes = valid_vote_records(spark, folder).select("key", "value", "topic", "partition",
                                                      "offset", "timestamp")
     with_prev = last_before_in_key_order(votes, ["key"], F.struct(F.col("value").alias("color")),
@@ -98,7 +101,7 @@ def color_count_history(spark: SparkSession, folder: str) -> DataFrame:
     deltas = with_prev.select("partition", "offset", "timestamp", F.inline(changes))
     hist = running_sum(deltas, ["color"],
                        [F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("step")],
-                       F.col("delta"), "users", proxy=F.unix_micros(F.col("timestamp")))
+                       F.col("delta"), "users")
     return hist.select("partition", "offset", "step", "color", "users")
 
 

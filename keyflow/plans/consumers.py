@@ -3,15 +3,18 @@ and where records landed."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators.scans import running_sum
-from keyflow.session import path_exists, run_folder
+from keyflow.operators.scans import last_before
+from keyflow.session import checkpoint_root, path_exists
 from keyflow.sources.logs import delivery_report as report_of
 from keyflow.sources.logs import distinct_records, read_named_log, table_path
 
 COMMIT_TABLE = "offset_commits"
+END_TABLE = "log_end_offsets"
 ALL_LOGS = ["ledger_entries", "color_votes", "profile_updates", "purchase_events",
             "text_lines", "social_posts", "transfers", "demo_messages"]
 LAG_LOGS = ["demo_messages", "ledger_entries", "color_votes", "social_posts"]
@@ -44,26 +47,17 @@ def lag_of(positions: DataFrame, records: DataFrame) -> DataFrame:
     """Per position: the partition's end offset and the number of records at or
     after the committed offset.
 
-    Positions are probes in a running count over each partition's records in
-    offset order, placed after records of a lower offset and before records of
-    an equal one, so a probe reads the number of records below its offset.
-    The same scan gives each partition's total (its last record's count) and
-    end; lag = total - records below. The scan splits large partitions into
-    chunks."""
-    both = (records.select("topic", "partition", "offset", F.lit(1).alias("_side"),
-                           F.lit(1).cast("bigint").alias("_n"),
-                           F.lit(None).cast("string").alias("group_id"))
-            .unionByName(positions.select("topic", "partition",
-                                          F.col("committed_offset").alias("offset"),
-                                          F.lit(0).alias("_side"), F.lit(0).cast("bigint").alias("_n"),
-                                          "group_id")))
-    scanned = running_sum(both, ["topic", "partition"], [F.col("offset"), F.col("_side")],
-                          F.col("_n"), "_below", proxy=F.col("offset"))
-    ends = (scanned.where(F.col("_side") == 1).groupBy("topic", "partition")
-            .agg((F.max("offset") + 1).alias("end_offset"), F.max("_below").alias("_total")))
-    lagged = scanned.where(F.col("_side") == 0).join(ends, ["topic", "partition"])
-    return lagged.select("group_id", "topic", "partition", F.col("offset").alias("committed_offset"),
-                         "end_offset", (F.col("_total") - F.col("_below")).alias("lag"))
+    The committed offsets cut each partition into stretches. Records are counted per
+    stretch, which reduces them before they are shuffled, and a position adds up the
+    stretches that lie after it."""
+    cuts = positions.groupBy("topic", "partition").agg(F.collect_set("committed_offset").alias("_cuts"))
+    stretch = F.size(F.filter("_cuts", lambda cut: cut <= F.col("offset")))
+    counts = (records.join(cuts, ["topic", "partition"]).groupBy("topic", "partition", stretch.alias("_stretch"))
+              .agg(F.count("*").alias("_n"), (F.max("offset") + 1).alias("_end")))
+    unread = F.when(F.col("_end") > F.col("committed_offset"), F.col("_n")).otherwise(0)
+    return (positions.join(counts, ["topic", "partition"])
+            .groupBy("group_id", "topic", "partition", "committed_offset")
+            .agg(F.max("_end").alias("end_offset"), F.sum(unread).alias("lag")))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,39 +75,63 @@ def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 TAIL_GROUP, TAIL_TOPIC, TAIL_LOG = "ledger-balance-app", "ledger-entries", "ledger_entries"
 
 
-def start_positions(positions: DataFrame, log: DataFrame, saved_path: str | None = None,
-                    spark: SparkSession | None = None) -> DataFrame:
-    """Where a consumer starts in each partition: its committed position, or the
-    end of the partition when it has none (new records only). Start positions
-    saved by an earlier run (``saved_path``) are reused; otherwise they are
-    computed and saved there."""
-    if saved_path is not None and spark is not None and path_exists(spark, saved_path):
-        return spark.read.parquet(saved_path)
-    ends = log.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-    start = (ends.join(positions.select("partition", "committed_offset"), "partition", "left")
-             .select("partition", F.coalesce("committed_offset", "_end").alias("start_offset")))
-    if saved_path is not None:
-        start.write.mode("errorifexists").parquet(saved_path)
-        return log.sparkSession.read.parquet(saved_path)
-    return start
+def start_positions(positions: DataFrame, log: DataFrame, saved_path: str) -> DataFrame:
+    """Where a consumer starts in each partition (``partition``, ``start_offset``): its
+    committed position, or where the partition ended when the consumer first started.
+
+    The first start saves those ends under ``saved_path``; later ones reuse them."""
+    spark = log.sparkSession
+    if not path_exists(spark, f"{saved_path}/_SUCCESS"):
+        (log.groupBy("partition").agg((F.max("offset") + 1).alias("first_end"))
+         .write.mode("append").parquet(saved_path))
+    ends = spark.read.schema("partition int, first_end long").parquet(saved_path)
+    return (ends.join(positions.select("partition", "committed_offset"), "partition", "full")
+            .select("partition", F.coalesce("committed_offset", "first_end").alias("start_offset")))
 
 
 def tail_after(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after each partition's start offset."""
-    return log.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
+    """Records at or after each partition's start offset; all records of a partition
+    that has none, because it was created after the consumer first started."""
+    return log.join(starts, "partition", "left").where(
+        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
 
 
 def log_tail_after_commit(spark: SparkSession, folder: str) -> DataFrame:
-    """Records the ledger consumer group has not read yet; the start positions
-    are saved for the next run."""
+    """Records the ledger consumer group has not read yet. Where it started is saved
+    per log, and reused by the next run over the same log."""
     positions = consumer_positions(spark, folder).where(
         (F.col("group_id") == TAIL_GROUP) & (F.col("topic") == TAIL_TOPIC))
     log = distinct_records(read_named_log(spark, folder, TAIL_LOG).select(
         "topic", "partition", "offset", "timestamp", "value"))
-    starts = start_positions(positions, log, f"{run_folder(spark, 'ledger-tail')}/start", spark)
+    source = hashlib.sha256(table_path(folder, TAIL_LOG).encode()).hexdigest()[:16]
+    starts = start_positions(positions, log, f"{checkpoint_root(spark)}/keyflow/starts/{TAIL_GROUP}-{source}")
     return tail_after(log, starts).select("partition", "offset", "timestamp", "value")
 
 
+COMMIT = ["group_id", "topic", "partition", "commit_time", "committed_offset"]
+
+
+def lag_at_commits(commits: DataFrame, ends: DataFrame) -> DataFrame:
+    """How many offsets each commit was behind the end of its partition, by the latest
+    sample of that end taken until then (null before the first one). A commit of a null
+    offset deletes a position and has no lag."""
+    made = commits.select(COMMIT).where("committed_offset IS NOT NULL").distinct()
+    both = made.withColumn("at", F.col("commit_time")).withColumn("side", F.lit(1)).unionByName(
+        ends.select("topic", "partition", F.col("sampled_at").alias("at"), F.lit(0).alias("side"),
+                    F.struct("end_offset").alias("sample")), allowMissingColumns=True)
+    seen = last_before(both, ["topic", "partition"], [F.col("at"), F.col("side"), F.col("sample.end_offset")],
+                       F.col("sample"), "latest").where("side = 1")
+    end = F.col("latest.end_offset")
+    return seen.select(*COMMIT, end.alias("end_offset"),
+                       F.when(end.isNotNull(), F.greatest(end - F.col("committed_offset"), F.lit(0))).alias("lag"))
+
+
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group was behind at every commit it made."""
+    return lag_at_commits(spark.read.parquet(table_path(folder, COMMIT_TABLE)),
+                          spark.read.parquet(table_path(folder, END_TABLE)))
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------
 
 _POSITIONS_SQL = """
@@ -164,3 +182,11 @@ JOIN pos ON pos.group_id = 'ledger-balance-app' AND pos.topic = 'ledger-entries'
         AND pos."partition" = l."partition"
 WHERE l."offset" >= pos.committed_offset
 """
+
+CONSUMER_LAG_HISTORY_SQL = """
+SELECT c.*, e.end_offset, greatest(e.end_offset - c.committed_offset, 0 * e.end_offset) AS lag
+FROM (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset
+      FROM offset_commits WHERE committed_offset IS NOT NULL) c
+ASOF LEFT JOIN (SELECT DISTINCT topic, "partition", sampled_at, end_offset FROM log_end_offsets) e
+  ON e.topic = c.topic AND e."partition" = c."partition" AND e.sampled_at <= c.commit_time
+"""

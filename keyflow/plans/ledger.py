@@ -17,7 +17,8 @@ from keyflow.functions.payloads import decode_transactions as decode_payloads
 from keyflow.functions.payloads import transaction_json
 from keyflow.operators.scans import running_sum
 from keyflow.operators.tables import sum_by_key
-from keyflow.operators.sinks import fan_out, fold_changelog, read_changelog_snapshot, write_changelog
+from keyflow.operators.sinks import (fold_changelog, read_changelog_snapshot, with_rejects_aside,
+                                     write_changelog)
 from keyflow.session import run_folder
 from keyflow.sources.logs import arrival_seq, distinct_records, read_named_log
 
@@ -60,35 +61,30 @@ def ledger(spark: SparkSession, folder: str) -> DataFrame:
 def creditor_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Balance per creditor: the 64-bit sum of amounts over the whole ledger
     (the record key is ignored)."""
-    return balances_of(ledger(spark, folder))
+    return balances_of(with_rejects_aside(ledger(spark, folder), "creditor-balances"))
 
 
 def creditor_last_time(spark: SparkSession, folder: str) -> DataFrame:
     """Payload time of each creditor's last transaction to arrive; a last
     transaction without time removes the creditor."""
-    state = creditor_state(ledger(spark, folder))
-    return state.where(F.col("last_time").isNotNull()).select("creditor", "last_time")
+    # a copy of a record never changes which one is last, so copies can stay
+    parsed = decode_payloads(read_named_log(spark, folder, LEDGER_LOG).select("partition", "offset", "timestamp", "value"))
+    last = (parsed.where(~F.col("bad") & F.col("creditor").isNotNull()).groupBy("creditor")
+            .agg(F.max_by(F.struct("iso_time"), arrival_seq()).alias("last")))
+    return last.select("creditor", F.col("last.iso_time").alias("last_time")).where("last_time IS NOT NULL")
 
 
 def run_bank_balance_job(tx: DataFrame, out: str, batch_id: int = 0) -> None:
-    """Write the job's outputs under ``out``: ``rejects``, ``balances`` and
+    """Write the job's outputs under ``out``: ``records`` (rejects apart), ``balances`` and
     ``last_times`` (changelogs keyed by creditor; a creditor whose last
     transaction has no time is written as a delete)."""
-    def write_rejects(d: DataFrame) -> None:
-        (d.where(F.col("bad")).select("partition", "offset", "timestamp", F.col("raw").alias("value"))
-         .write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}"))
-
-    def write_tables(d: DataFrame) -> None:
-        state = creditor_state(d)
-        state.write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
-        written = d.sparkSession.read.parquet(f"{out}/state/batch_id={batch_id}")
-        write_changelog(written.where(F.col("balance").isNotNull()).select("creditor", "balance"),
-                        f"{out}/balances", batch_id)
-        write_changelog(written.select("creditor", "last_time",
-                                       F.col("last_time").isNull().alias("deleted")),
-                        f"{out}/last_times", batch_id)
-
-    fan_out(tx, [write_rejects, write_tables])
+    state = creditor_state(with_rejects_aside(tx, f"{out}/records/batch_id={batch_id}", new_folder=False))
+    state.write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
+    written = tx.sparkSession.read.parquet(f"{out}/state/batch_id={batch_id}")
+    write_changelog(written.where(F.col("balance").isNotNull()).select("creditor", "balance"),
+                    f"{out}/balances", batch_id)
+    write_changelog(written.select("creditor", "last_time", F.col("last_time").isNull().alias("deleted")),
+                    f"{out}/last_times", batch_id)
 
 
 def bank_balance_outputs(spark: SparkSession, out: str) -> DataFrame:
@@ -107,8 +103,9 @@ def bank_balance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct ledger record as typed columns, with a bad flag."""
-    return ledger(spark, folder).select("partition", "offset", "creditor", "amount",
+    """Every distinct ledger record as typed columns, with a bad flag. Bad records are
+    written with their raw payload."""
+    return with_rejects_aside(ledger(spark, folder), "decoded-ledger").select("partition", "offset", "creditor", "amount",
                                         "iso_time", "bad")
 
 
@@ -136,7 +133,7 @@ def balance_history(spark: SparkSession, folder: str) -> DataFrame:
     tx = ledger(spark, folder).where(~F.col("bad") & F.col("creditor").isNotNull()
                                      & F.col("amount").isNotNull())
     hist = running_sum(tx, ["creditor"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
-                       F.col("amount"), "running_balance", proxy=F.unix_micros(F.col("timestamp")))
+                       F.col("amount"), "running_balance")
     return hist.select("partition", "offset", "creditor", "amount", "running_balance")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.payloads import decode_transfers as decode_payloads
+from keyflow.operators.sinks import with_rejects_aside
 from keyflow.operators.tables import last_record
 from keyflow.session import run_folder
 from keyflow.sources.logs import (RECORD_SCHEMA, arrival_seq, distinct_records, read_named_log,
@@ -32,14 +33,18 @@ def message_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_messages(read_named_log(spark, folder, MESSAGE_LOG))
 
 
-def decoded_transfers(log: DataFrame) -> DataFrame:
-    """Distinct non-null transfer records with typed fields, ``bad``, and the
-    raw ``value`` of bad records. Payloads are decoded before copies are
-    removed, so only narrow columns are shuffled."""
+def typed_transfers(log: DataFrame) -> DataFrame:
+    """Non-null transfer records, copies included, with typed fields, ``bad``, and the
+    raw ``value`` of bad records."""
     records = log.where(F.col("value").isNotNull()).select("topic", "partition", "offset",
                                                             "timestamp", "value")
-    decoded = decode_payloads(records).withColumn("value", F.when(F.col("bad"), F.col("value")))
-    return distinct_records(decoded)
+    return decode_payloads(records).withColumn("value", F.when(F.col("bad"), F.col("value")))
+
+
+def decoded_transfers(log: DataFrame) -> DataFrame:
+    """``typed_transfers`` without copies. Payloads are decoded before copies are
+    removed, so only narrow columns are shuffled."""
+    return distinct_records(typed_transfers(log))
 
 
 def last_good_transfer(transfers: DataFrame) -> DataFrame:
@@ -49,8 +54,39 @@ def last_good_transfer(transfers: DataFrame) -> DataFrame:
 
 
 def last_transfer(spark: SparkSession, folder: str) -> DataFrame:
-    """The last good transfer to arrive, as a typed record (nulls if none)."""
-    return last_good_transfer(decoded_transfers(read_named_log(spark, folder, TRANSFER_LOG)))
+    """The last good transfer to arrive, as a typed record (nulls if none). Bad records
+    are written with their raw payload."""
+    # a copy of a record never changes which one is last, so copies can stay
+    transfers = typed_transfers(read_named_log(spark, folder, TRANSFER_LOG))
+    return last_good_transfer(with_rejects_aside(transfers, "last-transfer"))
+
+
+def account_totals(transfers: DataFrame) -> DataFrame:
+    """Per account on either side of a good transfer with an amount: how many it sent and
+    received, the exact sums, and ``net`` = received - sent.
+
+    A sum that does not fit is null. A missing account has no row."""
+    nothing = F.lit(0).cast("decimal(38,18)")
+    sides = transfers.where(~F.col("bad") & F.col("amount").isNotNull()).select("amount", F.inline(F.array(
+        F.struct(F.col("from_account").alias("account"), F.lit(True).alias("sends")),
+        F.struct(F.col("to_account").alias("account"), F.lit(False).alias("sends")))))
+    sends, amount = F.col("sends"), F.col("amount")
+    totals = sides.where("account IS NOT NULL").groupBy("account").agg(
+        F.count_if(sends).alias("transfers_sent"), F.count_if(~sends).alias("transfers_received"),
+        F.try_sum(F.when(sends, amount).otherwise(nothing)).alias("sent"),
+        F.try_sum(F.when(sends, nothing).otherwise(amount)).alias("received"),
+        F.try_sum(F.when(sends, -amount).otherwise(amount)).alias("net"))
+    exact = [F.col(c).cast("decimal(38,18)").alias(c) for c in ("sent", "received")]
+    both = F.col("sent").isNotNull() & F.col("received").isNotNull()
+    return totals.select("account", "transfers_sent", "transfers_received", *exact,
+                         F.when(both, F.col("net")).cast("decimal(38,18)").alias("net"))
+
+
+def account_transfer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account sent and received over the whole transfer log. Bad records are
+    written with their raw payload."""
+    transfers = decoded_transfers(read_named_log(spark, folder, TRANSFER_LOG))
+    return account_totals(with_rejects_aside(transfers, "account-totals"))
 
 
 def decode_transfers(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,6 +169,15 @@ DECODE_TRANSFERS_SQL = _TRANSFERS_SQL + """
 SELECT "partition", "offset", from_account, to_account, amount, bad FROM t
 """
 
+ACCOUNT_TRANSFER_TOTALS_SQL = _TRANSFERS_SQL + """,
+s AS (SELECT from_account AS account, 1 AS sent, 0 AS received, amount AS out_amount, 0 AS in_amount
+      FROM t WHERE amount IS NOT NULL
+      UNION ALL SELECT to_account, 0, 1, 0, amount FROM t WHERE amount IS NOT NULL)
+SELECT account, CAST(sum(sent) AS BIGINT) AS transfers_sent, CAST(sum(received) AS BIGINT) AS transfers_received,
+       sum(out_amount) AS sent, sum(in_amount) AS received, sum(in_amount) - sum(out_amount) AS net
+FROM s WHERE account IS NOT NULL GROUP BY account
+"""
+
 LAST_TRANSFER_SQL = _TRANSFERS_SQL + """
 SELECT l.from_account, l.to_account, l.amount, l."partition", l."offset"
 FROM (SELECT 1 AS one) o

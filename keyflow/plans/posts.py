@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.payloads import decode_posts
-from keyflow.functions.text import mentions_any, record_id, word_set
+from keyflow.functions.text import WORD_SEPARATOR, mentions_any, record_id, word_set
 from keyflow.operators.index import create_index, current_documents, next_version, upsert_documents
 from keyflow.operators.sinks import fan_out
-from keyflow.session import run_folder
+from keyflow.plans.consumers import consumer_positions
+from keyflow.session import path_exists, run_folder
 from keyflow.sources.logs import distinct_records, read_named_log, table_path
 
 POST_LOG = "social_posts"
 INDEX_TABLE = "post_index"
+INDEX_GROUP = "post-indexer"
 # The tracked keywords.
 TRACKED_TERMS = ["bitcoin", "usa", "politics", "sport", "soccer"]
 # A post is important when its author has strictly more followers than this.
@@ -115,26 +117,89 @@ def tracked_term_counts(spark: SparkSession, folder: str,
         "term", F.coalesce(F.col("posts"), F.lit(0).cast("bigint")).alias("posts"))
 
 
-def index_posts(spark: SparkSession, posts: DataFrame, index_path: str, positions_path: str,
-                version: int) -> None:
-    """Upsert qualifying posts into the index, then record the read position
-    (next offset per topic partition). The position is written only after the
-    index write has committed; a failed write raises before it."""
-    upsert_documents(spark, index_path,
-                     qualifying_posts(posts).select("doc_id", F.col("value").alias("source")), version)
+POSITION = "topic string, partition int, next_offset long"
+
+
+def unread_posts(log: DataFrame, positions_path: str) -> DataFrame:
+    """Records at or after the saved position of their partition; all records of a
+    partition without one."""
+    spark = log.sparkSession
+    if not path_exists(spark, positions_path):
+        return log
+    # positions only move forward
+    reached = (spark.read.schema(POSITION).parquet(positions_path).groupBy("topic", "partition")
+               .agg(F.max("next_offset").alias("next_offset")))
+    return (log.join(reached, ["topic", "partition"], "left")
+            .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).select(log.columns))
+
+
+def index_posts(log: DataFrame, index_path: str, positions_path: str) -> None:
+    """One run of the indexing job: upserts the qualifying posts that were not read yet,
+    then saves how far it read.
+
+    The positions are saved only after the index write has committed. A failed write
+    raises before that, and the next run reads the same records again."""
+    spark = log.sparkSession
+    posts = unread_posts(log, positions_path)
+    upsert_documents(spark, index_path, qualifying_posts(posts).select("doc_id", F.col("value").alias("source")),
+                     next_version(spark, index_path))
     (posts.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
      .write.mode("append").parquet(positions_path))
 
 
+def _indexed(spark: SparkSession, folder: str, name: str, positions: DataFrame | None = None) -> DataFrame:
+    out = run_folder(spark, name)
+    create_index(spark.read.parquet(table_path(folder, INDEX_TABLE)), f"{out}/index")
+    if positions is not None:
+        positions.write.parquet(f"{out}/positions")
+    index_posts(read_named_log(spark, folder, POST_LOG), f"{out}/index", f"{out}/positions")
+    return current_documents(spark, f"{out}/index")
+
+
 def post_indexing(spark: SparkSession, folder: str) -> DataFrame:
     """The feed-to-index job: start from the existing index, upsert the tracked,
     important posts under their log coordinates, and return the index."""
-    out = run_folder(spark, "post-index")
-    index_path = f"{out}/index"
-    create_index(spark.read.parquet(table_path(folder, INDEX_TABLE)), index_path)
-    index_posts(spark, scored_posts(spark, folder), index_path, f"{out}/positions",
-                next_version(spark, index_path))
-    return current_documents(spark, index_path).select("doc_id", "source", "indexed_at")
+    return _indexed(spark, folder, "post-index")
+
+
+def resumed_post_indexing(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed-to-index job continued from where its consumer group has committed:
+    earlier posts stay unread. Returns the index after the run."""
+    committed = consumer_positions(spark, folder).where(F.col("group_id") == INDEX_GROUP)
+    return _indexed(spark, folder, "resumed-post-index",
+                    committed.select("topic", "partition", F.col("committed_offset").alias("next_offset")))
+
+
+def search_index(documents: DataFrame, terms: list[str] = TRACKED_TERMS, top: int = 10) -> DataFrame:
+    """The ``top`` documents for each term by BM25 relevance (k1 = 1.2, b = 0.75): ``term``,
+    ``rank``, ``doc_id``, ``score``. Equal scores rank by doc_id.
+
+    Documents without a text, or without a word in it, are not searched and do not count."""
+    spark = documents.sparkSession
+    tokens = F.filter(F.split(F.lower("text"), WORD_SEPARATOR, -1), lambda word: word != "")
+    words = with_followers(documents.select("doc_id", F.col("source").alias("value"))).select("doc_id", tokens.alias("words"))
+    found = F.transform(F.array(*map(F.lit, terms)), lambda term: F.struct(
+        term.alias("term"), F.size(F.filter("words", lambda word: word == term)).alias("found")))
+    counted = words.select("doc_id", F.size("words").alias("length"), found.alias("hits")).where("length > 0")
+    folder = run_folder(spark, "term-frequencies")
+    counted.write.parquet(folder)  # numbers only; the texts are parsed once
+    counted = spark.read.parquet(folder)
+
+    n, mean = counted.agg(F.count("*"), F.avg("length")).first()
+    hits = counted.select("doc_id", "length", F.inline("hits")).where("found > 0")
+    rarity = hits.groupBy("term").agg(F.count("*").alias("holding")).select(
+        "term", F.log1p((F.lit(n) - F.col("holding") + 0.5) / (F.col("holding") + 0.5)).alias("rarity"))
+    found = F.col("found")
+    score = F.col("rarity") * 2.2 * found / (found + 1.2 * (0.25 + 0.75 * F.col("length") / F.lit(mean or 1.0)))
+    scored = hits.join(F.broadcast(rarity), "term").select("term", "doc_id", score.alias("score"))  # a row per term
+    best = Window.partitionBy("term").orderBy(F.desc("score"), "doc_id")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
+        "term", "rank", "doc_id", "score")
+
+
+def indexed_post_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The most relevant indexed posts for each tracked term."""
+    return search_index(spark.read.parquet(table_path(folder, INDEX_TABLE)))
 
 
 # --- reference SQL (DuckDB dialect) ---------------------------------------------
@@ -192,3 +257,18 @@ t AS (SELECT unnest(['bitcoin', 'usa', 'politics', 'sport', 'soccer']) AS term)
 SELECT t.term, CAST(count(q.toks) AS BIGINT) AS posts
 FROM t LEFT JOIN q ON list_contains(q.toks, t.term) GROUP BY t.term
 """
+
+INDEXED_POST_SEARCH_SQL = r"""
+WITH j AS (SELECT doc_id, CASE WHEN json_valid(source) AND json_type(source, '$.text') = 'VARCHAR'
+                               THEN json_extract_string(source, '$.text') END AS txt FROM post_index),
+w AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(replace(txt, 'İ', 'i' || chr(775))), '[^\pL\pN_]+'),
+                                 x -> x <> '') AS words FROM j),
+d AS (SELECT doc_id, words, len(words) AS l, count(*) OVER () AS n, avg(len(words)) OVER () AS a
+      FROM w WHERE len(words) > 0),
+h AS (SELECT term, doc_id, l, n, a, len(list_filter(words, x -> x = term)) AS f
+      FROM d, (SELECT unnest(['bitcoin', 'usa', 'politics', 'sport', 'soccer']) AS term)),
+s AS (SELECT term, doc_id, ln(1 + (n - holding + 0.5) / (holding + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / a)) AS score
+      FROM (SELECT *, count(*) OVER (PARTITION BY term) AS holding FROM h WHERE f > 0))
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY round(score, 12) DESC, doc_id) AS INT) AS rank, doc_id, score
+FROM s QUALIFY rank <= 10
+"""

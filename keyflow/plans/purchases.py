@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from keyflow.functions.text import joined_text
 from keyflow.operators.joins import lookup_as_of, lookup_snapshot
+from keyflow.operators.scans import last_before
 from keyflow.operators.sinks import fan_out
 from keyflow.operators.tables import count_by_key, latest_by_key
 from keyflow.session import run_folder
@@ -38,9 +39,9 @@ def enrich_as_of(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def enrich_snapshot(purchases: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Left enrichment against the final profile table (last update by arrival
-    order; a final delete leaves no city)."""
-    looked = lookup_snapshot(purchases_of(purchases), profiles, "key", "value", order="arrival")
+    """Left enrichment against the final profile table (last update in
+    the user's own record order; a final delete leaves no city)."""
+    looked = lookup_snapshot(purchases_of(purchases), profiles, "key", "value")
     city = F.col("found.value")
     return looked.select(F.col("key").alias("user"), F.col("partition").alias("purchase_partition"),
                          F.col("offset").alias("purchase_offset"),
@@ -137,6 +138,26 @@ def compacted_profile_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("user", "city", "deleted", "partition", "offset")
 
 
+def city_periods(profiles: DataFrame) -> DataFrame:
+    """The profile changelog as a dated table: ``user``, ``city``, ``valid_from`` and
+    ``valid_to`` (exclusive; null while it lasts), one row per unbroken stay in a city.
+
+    Of updates at one time the last counts. Two ordered scans, one forwards and one
+    backwards, find the updates that change the city and when the next one does."""
+    last = F.max_by(F.struct(F.col("value").alias("city")), F.struct("partition", "offset"))
+    updates = profiles.where("key IS NOT NULL").groupBy(F.col("key").alias("user"), "timestamp").agg(last.alias("now"))
+    before = last_before(updates, ["user"], [F.col("timestamp")], F.col("now"), "before", inclusive=False)
+    changes = before.where(~F.col("now.city").eqNullSafe(F.col("before.city"))).select("user", "timestamp", "now")
+    ended = last_before(changes, ["user"], [-F.unix_micros("timestamp")], F.struct("timestamp"), "next", inclusive=False)
+    return ended.where("now.city IS NOT NULL").select(
+        "user", "now.city", F.col("timestamp").alias("valid_from"), F.col("next.timestamp").alias("valid_to"))
+
+
+def profile_city_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Which city each user had, from when until when."""
+    return city_periods(read_named_log(spark, folder, PROFILE_LOG))
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------
 # As-of matching stated with a group number: every profile update starts a new
 # group of the user's rows in arrival order, and a purchase takes the city of
@@ -177,13 +198,23 @@ PURCHASES_PER_CITY_ASOF_SQL = _ASOF_SQL + """
 SELECT city, count(*) AS purchases FROM a GROUP BY city
 """
 
+PROFILE_CITY_PERIODS_SQL = """
+WITH u AS (SELECT key, "timestamp" AS t, arg_max([value], ("partition", "offset"))[1] AS city
+           FROM profile_updates WHERE key IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, lag(city) OVER (PARTITION BY key ORDER BY t) AS was FROM u),
+d AS (SELECT *, lead(t) OVER (PARTITION BY key ORDER BY t) AS valid_to FROM c WHERE city IS DISTINCT FROM was)
+SELECT key AS "user", city, t AS valid_from, valid_to FROM d WHERE city IS NOT NULL
+"""
+
 _SNAPSHOT_SQL = """
 WITH p AS (SELECT DISTINCT key, value, "partition", "offset", "timestamp" FROM purchase_events
            WHERE key IS NOT NULL AND value IS NOT NULL),
-l AS (SELECT key, value AS city,
-             row_number() OVER (PARTITION BY key
-                                ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
-      FROM profile_updates WHERE key IS NOT NULL),
+m AS (SELECT key, count(DISTINCT "partition") > 1 AS multi FROM profile_updates GROUP BY key),
+l AS (SELECT u.key, u.value AS city,
+             row_number() OVER (PARTITION BY u.key
+                                ORDER BY CASE WHEN m.multi THEN u."timestamp" END DESC NULLS LAST,
+                                         u."partition" DESC, u."offset" DESC) AS rn
+      FROM profile_updates u JOIN m USING (key)),
 s AS (SELECT p.key AS "user", p."partition" AS purchase_partition, p."offset" AS purchase_offset,
              p.value || ' -> ' || coalesce(l.city, 'null') AS value, l.city IS NOT NULL AS matched
       FROM p LEFT JOIN l ON l.key = p.key AND l.rn = 1)

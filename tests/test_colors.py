@@ -31,7 +31,7 @@ def _history(spark, votes, n_chunks):
     df = log(spark, votes).where(F.col("key").isNotNull() & F.col("value").isin("green", "red", "blue"))
     df = df.dropDuplicates(["topic", "partition", "offset"])
     prev = last_before_in_key_order(df, ["key"], F.struct(F.col("value").alias("color")), "prev",
-                                    inclusive=False, n_chunks=n_chunks, min_rows=0)
+                                    inclusive=False, chunks=n_chunks)
     steps = prev.select("partition", "offset", "timestamp", F.inline(F.when(
         F.col("prev").isNull(), F.array(F.struct(F.lit(1).alias("step"), F.col("value").alias("color"),
                                                  F.lit(1).alias("delta"))))
@@ -40,8 +40,7 @@ def _history(spark, votes, n_chunks):
                            F.struct(F.lit(1).alias("step"), F.col("value").alias("color"),
                                     F.lit(1).alias("delta"))))))
     hist = running_sum(steps, ["color"], [F.col("timestamp"), F.col("partition"), F.col("offset"),
-                                          F.col("step")], F.col("delta"), "users",
-                       proxy=F.unix_micros("timestamp"), n_chunks=n_chunks, min_rows=0)
+                                          F.col("step")], F.col("delta"), "users", chunks=n_chunks)
     return sorted((r.offset, r.step, r.color, r.users) for r in hist.collect())
 
 

@@ -87,12 +87,16 @@ def test_start_positions_are_saved_and_reused(spark):
     records = log(spark, [(None, "v", 0, o, o) for o in range(10)] + [(None, "v", 1, o, o) for o in range(5)])
     saved = os.path.join(_folder(), "start")
     first = spark.createDataFrame([(0, 6)], "partition int, committed_offset long")
-    starts = start_positions(first, records, saved, spark)
+    starts = start_positions(first, records, saved)
     assert sorted(map(tuple, starts.collect())) == [(0, 6), (1, 5)]   # no position: start at the end
     assert sorted(r.offset for r in tail_after(records, starts).collect()) == [6, 7, 8, 9]
-    later = spark.createDataFrame([(0, 9), (1, 0)], "partition int, committed_offset long")
-    again = start_positions(later, records, saved, spark)
-    assert sorted(map(tuple, again.collect())) == [(0, 6), (1, 5)]   # the saved start is kept
+    later = spark.createDataFrame([(0, 9)], "partition int, committed_offset long")
+    records = records.union(log(spark, [(None, "v", 1, 5, 5), (None, "v", 2, 0, 6)]))
+    # partition 0 has moved on; partition 1 starts where it ended at first, though it has grown
+    again = start_positions(later, records, saved)
+    assert sorted(map(tuple, again.collect())) == [(0, 9), (1, 5)]
+    # partition 2 was created since, so all of it is new
+    assert sorted((r.partition, r.offset) for r in tail_after(records, again).collect()) == [(0, 9), (1, 5), (2, 0)]
 
 
 def test_keyed_log_splits_a_hot_key_over_files(spark):

@@ -65,9 +65,9 @@ def test_chunked_scan_plan(spark):
     from records import log
     rows = [("hot" if i % 2 else f"k{i % 13}", "1", i % 3, i, i) for i in range(600)]
     df = running_sum(log(spark, rows), ["key"], [F.col("timestamp"), F.col("offset")],
-                     F.lit(1), "run", proxy=F.unix_micros("timestamp"), n_chunks=5, min_rows=0)
+                     F.lit(1), "run", chunks=5)
     plan = _plan(df)
-    # hot-key list and chunk carries are broadcast; the window is keyed by (key, chunk)
-    assert plan.count("BroadcastExchange") >= 2
+    # what chunks take over is broadcast; the window is keyed by (key, chunk)
+    assert plan.count("BroadcastExchange") >= 1
     assert "hashpartitioning(key#" in plan and "_chunk#" in plan
     assert "SinglePartition" not in plan

@@ -49,6 +49,10 @@ PAIRS = [
     (consumers.consumer_positions, consumers.CONSUMER_POSITIONS_SQL),
     (consumers.consumer_lag, consumers.CONSUMER_LAG_SQL),
     (consumers.delivery_report, consumers.DELIVERY_REPORT_SQL),
+    (consumers.consumer_lag_history, consumers.CONSUMER_LAG_HISTORY_SQL),
+    (messages.account_transfer_totals, messages.ACCOUNT_TRANSFER_TOTALS_SQL),
+    (purchases.profile_city_periods, purchases.PROFILE_CITY_PERIODS_SQL),
+    (posts.indexed_post_search, posts.INDEXED_POST_SEARCH_SQL),
     (consumers.log_tail_after_commit, consumers.LOG_TAIL_AFTER_COMMIT_SQL),
 ]
 

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from keyflow.operators.scans import last_before, last_before_in_key_order, running_sum
+from keyflow.operators.scans import CHUNK, in_chunks, last_before, last_before_in_key_order, running_sum
 from records import log
 
 
@@ -23,8 +23,7 @@ def test_running_sum_matches_brute_force(spark):
     df = log(spark, [(k, None if v is None else str(v), p, o, s) for k, v, p, o, s in rows])
     df = df.withColumn("amount", F.col("value").cast("long"))
     got_rows = running_sum(df, ["key"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
-                           F.coalesce(F.col("amount"), F.lit(0)), "run",
-                           proxy=F.unix_micros("timestamp"), n_chunks=5, min_rows=0).collect()
+                           F.coalesce(F.col("amount"), F.lit(0)), "run", chunks=5).collect()
     got = {r.offset: r.run for r in got_rows}
     totals = defaultdict(int)
     want = {}
@@ -41,8 +40,7 @@ def test_last_before_matches_brute_force(spark):
     item = F.when(F.col("offset") % 2 == 0, F.struct(F.col("value").alias("v")))
     for inclusive in (True, False):
         got_rows = last_before(df, ["key"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
-                               item, "seen", proxy=F.unix_micros("timestamp"), inclusive=inclusive,
-                               n_chunks=6, min_rows=0).collect()
+                               item, "seen", inclusive=inclusive, chunks=6).collect()
         got = {r.offset: (None if r.seen is None else (r.seen.v,)) for r in got_rows}
         cur, want = {}, {}
         for k, v, p, o, s in sorted(rows, key=lambda r: (r[4], r[2], r[3])):
@@ -64,7 +62,7 @@ def test_key_order_offsets_within_partition_and_arrival_across(spark):
         rows.append((key, f"v{i}", part, i, rnd.randint(0, 1000)))
     df = log(spark, rows)
     got_rows = last_before_in_key_order(df, ["key"], F.struct(F.col("value").alias("v")), "prev",
-                                        inclusive=False, n_chunks=4, min_rows=0).collect()
+                                        inclusive=False, chunks=4).collect()
     got = {r.offset: None if r.prev is None else r.prev.v for r in got_rows}
     want = {}
     for key in ("hot", "x", "y"):
@@ -77,14 +75,9 @@ def test_key_order_offsets_within_partition_and_arrival_across(spark):
     assert got == want
 
 
-def test_hot_key_is_split_into_chunks(spark):
-    from keyflow.operators.scans import CHUNK, plan_chunks
+def test_frequent_key_spans_several_chunks(spark):
     rows = [("hot" if i % 2 else f"k{i % 13}", "v", i % 3, i, i) for i in range(600)]
-    plan = plan_chunks(log(spark, rows), ["key"], F.unix_micros("timestamp"), n_chunks=5, min_rows=0)
-    assert plan.hot_keys is not None
-    sizes = {r[CHUNK]: r["count"] for r in plan.frame.where("key = 'hot'").groupBy(CHUNK).count().collect()}
-    assert len(sizes) == 5 and max(sizes.values()) < 100
-    others = plan.frame.where("key != 'hot'").select(CHUNK).distinct().collect()
-    assert [r[0] for r in others] == [0]
-    # with the default per-task budget, keys this small are not split
-    assert plan_chunks(log(spark, rows), ["key"], F.unix_micros("timestamp"), n_chunks=5).hot_keys is None
+    chunked = in_chunks(log(spark, rows), ["key"], [F.col("timestamp")], chunks=6)
+    sizes = {r[CHUNK]: r["count"] for r in chunked.groupBy(CHUNK).count().collect()}
+    assert len(sizes) == 6 and max(sizes.values()) < 200
+    assert chunked.where("key = 'hot'").select(CHUNK).distinct().count() >= 3
