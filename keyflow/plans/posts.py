@@ -262,10 +262,10 @@ INDEXED_POST_SEARCH_SQL = r"""
 WITH j AS (SELECT doc_id, CASE WHEN json_valid(source) AND json_type(source, '$.text') = 'VARCHAR'
                                THEN json_extract_string(source, '$.text') END AS txt FROM post_index),
 w AS (SELECT doc_id, list_filter(regexp_split_to_array(lower(replace(txt, 'İ', 'i' || chr(775))), '[^\pL\pN_]+'),
-                                 x -> x <> '') AS words FROM j),
+                                 lambda x: x <> '') AS words FROM j),
 d AS (SELECT doc_id, words, len(words) AS l, count(*) OVER () AS n, avg(len(words)) OVER () AS a
       FROM w WHERE len(words) > 0),
-h AS (SELECT term, doc_id, l, n, a, len(list_filter(words, x -> x = term)) AS f
+h AS (SELECT term, doc_id, l, n, a, len(list_filter(words, lambda x: x = term)) AS f
       FROM d, (SELECT unnest(['bitcoin', 'usa', 'politics', 'sport', 'soccer']) AS term)),
 s AS (SELECT term, doc_id, ln(1 + (n - holding + 0.5) / (holding + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / a)) AS score
       FROM (SELECT *, count(*) OVER (PARTITION BY term) AS holding FROM h WHERE f > 0))

@@ -110,3 +110,37 @@ def test_keyed_log_splits_a_hot_key_over_files(spark):
     assert len(hot_parts) == 1 and back.count() == 300
     hot_files = glob.glob(os.path.join(path, f"partition={hot_parts[0][0]}", "*.parquet"))
     assert len(hot_files) > 1
+
+
+def test_indexing_continues_from_saved_positions(spark):
+    import json
+
+    from keyflow.plans.posts import index_posts
+
+    def post(text, followers):
+        return json.dumps({"text": text, "user": {"followers_count": followers}})
+
+    feed = [(None, post("Soccer tonight", 20000), 0, 5, 1), (None, post("soccer", 10000), 0, 6, 2),
+            (None, post("nothing", 20000), 0, 7, 3), (None, post("#USA!", 10001), 1, 99, 4)]
+    index, positions = (os.path.join(_folder(), name) for name in ("index", "positions"))
+    create_index(spark.createDataFrame([("t_0_5", "old", at(0))], "doc_id string, source string, indexed_at timestamp"), index)
+    index_posts(log(spark, feed), index, positions)
+    want = {"t_0_5": feed[0][1], "t_1_99": feed[3][1]}
+    assert {r.doc_id: r.source for r in current_documents(spark, index).collect()} == want
+
+    # a second run reads only what has landed since, also in a new partition
+    later = [(None, post("bitcoin", 50000), 0, 8, 5), (None, post("politics", 50000), 2, 0, 6)]
+    changed = [(None, post("soccer again", 20000), 0, 5, 1)]
+    index_posts(log(spark, changed + feed[1:] + later), index, positions)
+    want |= {"t_0_8": later[0][1], "t_2_0": later[1][1]}
+    assert {r.doc_id: r.source for r in current_documents(spark, index).collect()} == want
+    saved = spark.read.parquet(positions).groupBy("partition").agg({"next_offset": "max"}).collect()
+    assert sorted(map(tuple, saved)) == [(0, 9), (1, 100), (2, 1)]
+
+
+def test_batch_looks_up_a_small_part_of_the_index(spark):
+    from keyflow.operators.index import id_ranges
+    ids = spark.range(2000).selectExpr("concat('t_', id % 4, '_', id) AS doc_id")
+    batch = ids.where("doc_id IN ('t_0_96', 't_0_104', 't_3_1999')")
+    assert {r.doc_id for r in ids.where(id_ranges(batch)).collect()} == {"t_0_96", "t_0_104", "t_3_1999"}
+    assert id_ranges(batch.limit(0)) is None
