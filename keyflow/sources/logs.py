@@ -30,18 +30,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer splits than the
-    default parallelism (small inputs stored as one file and row group), so
-    per-record work such as payload parsing is not left to a single task.
-    Large inputs already split into many tasks and pass through unchanged."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Scan a log with the fixed record schema (no inference)."""
-    return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
+    return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
 def read_named_log(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,11 +98,12 @@ def write_keyed_log(df: DataFrame, path: str, buckets: int, key: str = "key",
 def write_kafka_log(df: DataFrame, servers: str, topic: str, key: str | None = "key",
                     value: str = "value", **options: str) -> None:
     """Append records to a Kafka topic: keyed when ``key`` is given (the
-    producer puts equal keys in one partition), unkeyed otherwise. Needs the
+    producer puts equal keys in one partition), unkeyed otherwise. Keys and values
+    are text or bytes. Needs the
     Kafka connector on the classpath; not exercised by the tests."""
-    cols = [F.col(value).cast("string").alias("value")]
+    cols = [F.col(value).alias("value")]
     if key is not None:
-        cols.insert(0, F.col(key).cast("string").alias("key"))
+        cols.insert(0, F.col(key).alias("key"))
     writer = (df.select(*cols).write.format("kafka")
               .option("kafka.bootstrap.servers", servers).option("topic", topic))
     for k, v in options.items():
@@ -119,6 +111,12 @@ def write_kafka_log(df: DataFrame, servers: str, topic: str, key: str | None = "
     writer.save()
 
 
+def report_columns() -> list[Column]:
+    """What a delivery report says about the distinct records of a partition."""
+    return [F.count("*").alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
+            F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time")]
+
+
 def delivery_report(logs: list[DataFrame]) -> DataFrame:
     """Per (topic, partition): distinct records, offset range and time range."""
     cols = ["topic", "partition", "offset", "timestamp"]
@@ -128,7 +126,5 @@ def delivery_report(logs: list[DataFrame]) -> DataFrame:
     return (
         distinct_records(union)
         .groupBy("topic", "partition")
-        .agg(F.count("*").alias("records"),
-             F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-             F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+        .agg(*report_columns())
     )

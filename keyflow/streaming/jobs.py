@@ -26,9 +26,9 @@ from keyflow.functions.payloads import decode_transactions, decode_transfers
 from keyflow.functions.text import space_tokens
 from keyflow.operators.index import upsert_documents
 from keyflow.operators.sinks import batch_path, write_changelog
-from keyflow.plans.colors import ALLOWED_COLORS
+from keyflow.plans.colors import ALLOWED_COLORS, keep_valid
 from keyflow.plans.posts import important, qualifying_posts, with_followers
-from keyflow.sources.logs import COORDINATES, RECORD_SCHEMA, arrival_seq
+from keyflow.sources.logs import COORDINATES, RECORD_SCHEMA, arrival_seq, report_columns, write_keyed_log
 from keyflow.streaming import state as st
 
 
@@ -62,6 +62,11 @@ def read_kafka_log_stream(spark: SparkSession, servers: str, topics: str,
                       "partition", "offset", "timestamp")
 
 
+# Writes the keyed updates of one batch to an output, given by name. Another one than
+# ``write_changelog`` sends them elsewhere; a batch that is published again must replace itself
+# or do no harm.
+Publish = Callable[[DataFrame, str, int], None]
+
 # Pause between micro-batches of the running jobs (pacing intake), unless a
 # job is started with available_now=True to process what is there and stop.
 TRIGGER_INTERVAL = "1 second"
@@ -108,14 +113,15 @@ def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame
 # --- word count -----------------------------------------------------------------------
 
 def start_word_count(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                     state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
+                     state_partitions: int | None = None, copies: bool = True,
+                     publish: Publish = write_changelog) -> StreamingQuery:
     """Running word count; publishes (word, count) for every word touched by a
     batch to the changelog at ``out``."""
     tokens = (drop_copies(records.where(F.col("value").isNotNull()), copies)
               .select(F.explode(space_tokens(F.col("value"))).alias("word")))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return _start(counts, checkpoint, "word_count",
-                  lambda b, i: write_changelog(b, out, i), available_now=available_now,
+                  lambda b, i: publish(b, out, i), available_now=available_now,
                   state_partitions=state_partitions)
 
 
@@ -123,7 +129,7 @@ def start_word_count(records: DataFrame, out: str, checkpoint: str, available_no
 
 def start_color_counts(records: DataFrame, out: str, checkpoint: str,
                        allowed: list[str] = ALLOWED_COLORS, available_now: bool = False,
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       state_partitions: int | None = None, publish: Publish = write_changelog) -> StreamingQuery:
     """Users per current colour with retraction: per user, the state holds the
     current colour and emits -1/+1 moves; a second stateful step sums moves
     per colour. Emptied colours are published with 0."""
@@ -134,14 +140,28 @@ def start_color_counts(records: DataFrame, out: str, checkpoint: str,
                                      "append", GroupStateTimeout.NoTimeout))
     counts = moves.groupBy("color").agg(F.sum("delta").alias("users"))
     return _start(counts, checkpoint, "color_counts",
-                  lambda b, i: write_changelog(b, out, i), available_now=available_now,
+                  lambda b, i: publish(b, out, i), available_now=available_now,
                   state_partitions=state_partitions)
 
 
+def start_keyed_votes(records: DataFrame, out: str, checkpoint: str, buckets: int = 8,
+                      available_now: bool = False, state_partitions: int | None = None,
+                      copies: bool = True) -> StreamingQuery:
+    """Valid votes appended to a keyed log of ``buckets`` partitions, each once. A batch
+    has a folder of its own, in which a user's votes are in order."""
+    votes = drop_copies(keep_valid(records), copies).select(
+        "key", "value", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp")
+    order = [F.col("key"), F.col("source_partition"), F.col("source_offset")]
+    return _start(votes, checkpoint, "keyed_votes",
+                  lambda b, i: write_keyed_log(b, batch_path(out, i), buckets, order=order, mode="overwrite"),
+                  output_mode="append", available_now=available_now, state_partitions=state_partitions)
+
+
 # --- bank balance -------------------------------------------------------------------------
 
 def start_bank_balance(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
-                       state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
+                       state_partitions: int | None = None, copies: bool = True,
+                       publish: Publish = write_changelog) -> StreamingQuery:
     """Balance and last time per creditor from one parse and one aggregate;
     each batch publishes both changelogs (``balances``, ``last_times`` with a
     delete when the last transaction has no time)."""
@@ -157,11 +177,10 @@ def start_bank_balance(records: DataFrame, out: str, checkpoint: str, available_
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_changelog(batch.where(F.col("balance").isNotNull()).select("creditor", "balance"),
-                            f"{out}/balances", batch_id)
-            write_changelog(batch.select("creditor", "last_time",
-                                         F.col("last_time").isNull().alias("deleted")),
-                            f"{out}/last_times", batch_id)
+            publish(batch.where(F.col("balance").isNotNull()).select("creditor", "balance"),
+                    f"{out}/balances", batch_id)
+            publish(batch.select("creditor", "last_time", F.col("last_time").isNull().alias("deleted")),
+                    f"{out}/last_times", batch_id)
         finally:
             batch.unpersist()
 
@@ -280,6 +299,16 @@ def start_message_count(records: DataFrame, out: str, checkpoint: str, available
                   state_partitions=state_partitions)
 
 
+def start_delivery_report(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                          state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
+    """Where and when records landed, per topic and partition; publishes the partitions
+    that a batch touches. Late records count like any others."""
+    places = drop_copies(records.select(*COORDINATES, "timestamp"), copies)
+    report = places.groupBy("topic", "partition").agg(*report_columns())
+    return _start(report, checkpoint, "delivery_report", lambda b, i: write_changelog(b, out, i),
+                  available_now=available_now, state_partitions=state_partitions)
+
+
 TRANSFER_FIELDS = ["from_account", "to_account", "amount", "partition", "offset"]
 
 
