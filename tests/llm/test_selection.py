@@ -73,6 +73,14 @@ def test_held_out_accuracy(spark, query, label, least):
     assert tested.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_toxic_texts_are_found_in_every_language(spark):
+    docs, labels = (read_table(spark, data_dir("sf0.1"), t) for t in ("documents", "labels"))
+    scores = toxicity.toxicity_scores(docs, labels).where("held_out")
+    toxic = scores.join(labels.where("toxic = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = {r["lang"]: r["found"] for r in toxic.groupBy("lang").agg(F.avg("predicted").alias("found")).collect()}
+    assert len(found) == 4 and min(found.values()) >= 0.8, found
+
+
 def test_encoding_is_exact_and_best():
     from sentencepiece import sentencepiece_model_pb2
     codec, model = Codec(read_model()), sentencepiece_model_pb2.ModelProto()
