@@ -9,7 +9,8 @@ The first digit is the window's anchor, a short substring that equal windows sha
 and not one by one. Runs alone with their anchor are unique. Runs that are equal as a whole are
 repeated as a whole. Only for runs that share an anchor but differ, where copied passages
 begin, end or were edited, are single windows sorted by their further digits; of equal
-runs one takes part for all.
+runs one takes part for all. Runs that share an anchor with few others are sorted in memory,
+many anchors to a task; the windows of the others are spread over all tasks by their digits.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ WINDOW = 400
 ANCHOR = 100
 DIGIT = 80
 RUNS_PER_TASK = 4000
+RUNS_PER_STEP = 256  # whose windows are written out together
 
 
 def _list_column(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -75,25 +77,35 @@ def shared_runs(runs: DataFrame) -> DataFrame:
         varied.join(kinds, ["anchor", "whole"]).select(*columns, (F.col("n") > 1).alias("equal"), here.alias("shown")))
 
 
-def repeated_windows(texts: list[bytes], starts: np.ndarray, anchors: np.ndarray, window: int, digit: int = DIGIT) -> list[np.ndarray]:
-    """For runs given as their bytes, anchor position and anchor hash: which of their windows
-    another run has too.
-
-    Windows start out grouped by anchor and its distance. Each pass splits the groups by the
-    next digit, and windows left alone drop out."""
+def _windows(texts: list[bytes], starts: np.ndarray, anchors: np.ndarray, window: int) -> tuple[Hashes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of runs given as their bytes, anchor position and anchor hash: the hashes of
+    the joined bytes, and per window its run, its position in the run and in the joined bytes,
+    and the hash of its anchor and the distance to it."""
     sizes = np.array([len(t) for t in texts])
     begin = np.concatenate(([0], np.cumsum(sizes)[:-1]))
     counts = sizes - window + 1
     run = np.repeat(np.arange(len(texts)), counts)
     inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = begin[run] + inner
-    hashes = Hashes(b"".join(texts))
     group = mixed(anchors[run] + (starts[run] - inner).astype(np.uint64))
+    return Hashes(b"".join(texts)), run, inner, begin[run] + inner, group
+
+
+def _digit(hashes: Hashes, at: np.ndarray, depth: int, window: int, digit: int) -> np.ndarray:
+    low = at + min(depth * digit, window - digit)
+    return hashes.of(low, low + digit)
+
+
+def repeated_windows(texts: list[bytes], starts: np.ndarray, anchors: np.ndarray, window: int, digit: int = DIGIT) -> list[np.ndarray]:
+    """For runs given as their bytes, anchor position and anchor hash: which of their windows
+    another run has too.
+
+    Windows start out grouped by anchor and its distance. Each pass splits the groups by the
+    next digit, and windows left alone drop out."""
+    hashes, run, _, at, group = _windows(texts, starts, anchors, window)
     left = np.arange(len(at))
     for depth in range(-1, math.ceil(window / digit)):
         if depth >= 0:
-            low = at[left] + min(depth * digit, window - digit)
-            group = mixed(group + hashes.of(low, low + digit))
+            group = mixed(group + _digit(hashes, at[left], depth, window, digit))
         order = np.argsort(group, kind="stable")
         same = group[order][1:] == group[order][:-1]
         twin = np.zeros(len(left), bool)
@@ -102,7 +114,36 @@ def repeated_windows(texts: list[bytes], starts: np.ndarray, anchors: np.ndarray
         left, group = left[twin], group[twin]
     found = np.zeros(len(at), bool)
     found[left] = True
-    return np.split(found, np.cumsum(counts)[:-1])
+    return np.split(found, np.searchsorted(run, np.arange(1, len(texts))))
+
+
+def spread_repeated_windows(runs: DataFrame, window: int, digit: int = DIGIT) -> DataFrame:
+    """The same for any number of runs with one anchor: place, begin ``b`` and end ``e`` of the
+    repeated windows of ``single`` runs.
+
+    Each window is a row, and each pass counts the rows by the digits so far."""
+    digits = math.ceil(window / digit)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in range(0, len(batch), RUNS_PER_STEP):
+                part = batch.slice(step, RUNS_PER_STEP)
+                file, row, first, start, anchor, single = (part.column(c).to_numpy(zero_copy_only=False) for c in (
+                    "file", "row", "first", "start", "anchor", "single"))
+                hashes, run, inner, at, group = _windows(part.column("bytes").to_pylist(), start, anchor.view(np.uint64), window)
+                further = [_digit(hashes, at, depth, window, digit).view(np.int64) for depth in range(digits)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(file[run]), pa.array(row[run]), pa.array((first[run] + inner).astype(np.int32)), pa.array(single[run]),
+                     pa.array(group.view(np.int64)), *map(pa.array, further)],
+                    names=["file", "row", "b", "single", "group", *(f"digit{d}" for d in range(digits))])
+
+    left = runs.mapInArrow(cut, "file long, row long, b int, single boolean, group long, "
+                           + ", ".join(f"digit{d} long" for d in range(digits)))
+    for depth in range(digits):
+        left = left.withColumn("group", F.xxhash64("group", f"digit{depth}")).drop(f"digit{depth}")
+        shared = saved(left.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group"), "shared-digits")
+        left = saved(left.join(shared, "group", "left_semi"), "windows-left")
+    return left.where("single").select(*PLACE, "b", (F.col("b") + window).alias("e"))
 
 
 def spans(first: np.ndarray, last: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,9 +214,17 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
         return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(
             [("file", pa.int64()), ("row", pa.int64()), ("b", pa.int32()), ("e", pa.int32())])})
 
-    tasks = 1 + settled.agg(F.coalesce(F.sum(F.array_size("shown")), F.lit(0))).first()[0] // RUNS_PER_TASK
-    sorted_out = (settled.select(*PLACE, F.inline("shown")).groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
+    shown = settled.select(*PLACE, F.inline("shown"))
+    sizes = saved(shown.groupBy("anchor").agg(F.count("*").alias("n")), "anchor-sizes")
+    crowded = sizes.where(F.col("n") > RUNS_PER_TASK).select("anchor")
+    tasks = 1 + sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // RUNS_PER_TASK
+    some_crowded = not crowded.isEmpty()
+    few = shown.join(F.broadcast(crowded), "anchor", "left_anti").select(shown.columns) if some_crowded else shown
+    sorted_out = (few.groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
                   .applyInArrow(sort, "file long, row long, b int, e int"))
+    if some_crowded:
+        many = shown.join(F.broadcast(crowded), "anchor", "left_semi")
+        sorted_out = sorted_out.unionByName(spread_repeated_windows(many, window))
     more = sorted_out.groupBy(*PLACE).agg(F.collect_list("b").alias("b"), F.collect_list("e").alias("e"))
     nothing = F.array().cast("array<int>")
     return settled.drop("shown").join(more.hint("merge"), PLACE, "left").select(

@@ -55,6 +55,24 @@ def test_repeated_passages_match_brute_force(spark, table):
     assert got == dict(enumerate(brute_repeats([(t or "").encode() for t in texts], 400)))
 
 
+def test_passage_in_many_surroundings_is_not_sorted_in_one_call(spark, table, monkeypatch):
+    random = np.random.default_rng(4)
+    around = [bytes(random.integers(97, 123, 700).tolist()).decode() for _ in range(60)]
+    passage = bytes(random.integers(97, 123, 450).tolist()).decode()
+    texts = [a[:350] + passage[:450 - n % 3 * 80] + a[350:] for n, a in enumerate(around)] + [around[0][:350] + passage[:200] + around[1]]
+    whole = repeated_text.repeated_windows
+
+    def limited(texts, *rest):
+        assert len(texts) <= 40
+        return whole(texts, *rest)
+
+    monkeypatch.setattr(repeated_text, "RUNS_PER_TASK", 20)
+    monkeypatch.setattr(repeated_text, "repeated_windows", limited)
+    docs = read_table(spark, table(list(enumerate(texts))), "documents")
+    got = {r["doc_id"]: tuple(r)[1:5] for r in repeated_text.without_repeats(docs).collect()}
+    assert got == dict(enumerate(brute_repeats([t.encode() for t in texts], 400)))
+
+
 def slow_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     runs = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
