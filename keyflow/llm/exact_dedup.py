@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import PLACE, located, read_table, with_documents
+from keyflow.llm.rows import PLACE, locatable, located, read_table, with_documents
 from keyflow.session import STATE_STORE_CONF, run_folder
 
 # Every state partition reserves some megabytes of disk unless told not to.
@@ -33,6 +33,7 @@ def text_digest(text: Column) -> Column:
 
 
 def digest_records(docs: DataFrame, digest=text_digest) -> DataFrame:
+    docs = locatable(docs)
     return located(docs, doc_id="doc_id", text="text").select(
         "doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),
         digest(normalised(F.col("text"))).alias("digest"), *PLACE)
@@ -63,7 +64,7 @@ def copy_groups(docs: DataFrame, digest=text_digest) -> DataFrame:
 
     A null text counts as empty. Repeated rows are copies of each other, and only one of
     them is ``best``. An empty table gives an empty result."""
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, locatable(docs)
     folder = run_folder(spark, "exact-dedup")
     digest_records(docs, digest).write.parquet(f"{folder}/records")
     records = spark.read.parquet(f"{folder}/records")
@@ -101,6 +102,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of copies, with all its columns."""
+    docs = locatable(docs)
     kept = copy_groups(docs).where(_stays()).select(*PLACE)
     return with_documents(docs).join(kept.hint("merge"), PLACE, "left_semi").select("doc.*")
 

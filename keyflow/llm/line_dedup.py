@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import PLACE, ascii_lower, located, read_table, saved, with_documents
+from keyflow.llm.rows import PLACE, ascii_lower, locatable, located, read_table, saved, with_documents
 from keyflow.session import run_folder
 
 MIN_LENGTH = 10
@@ -37,6 +37,7 @@ def line_key(line: Column) -> Column:
 def line_hashes(docs: DataFrame) -> DataFrame:
     """Hashes of all lines long enough to be compared, with their position and document.
     Documents without an id count as one document that comes last."""
+    docs = locatable(docs)
     lines = located(docs, doc_id="doc_id", text="text").select(
         F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"), *PLACE, F.posexplode(text_lines(F.col("text"))).alias("pos", "line"))
     return (lines.withColumn("key", line_key(F.col("line"))).where(F.char_length("key") >= MIN_LENGTH)
@@ -126,6 +127,7 @@ def line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with their repeated lines removed and all their columns."""
+    docs = locatable(docs)
     rows = with_documents(docs).join(repeated_lines(docs).hint("merge"), PLACE, "left").withColumn("text", F.col("doc.text"))
     return rows.select(F.col("doc").withField("text", _kept_text("text", "dropped")).alias("doc")).select("doc.*")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
-from keyflow.llm.rows import PLACE, located, read_table, saved, with_documents
+from keyflow.llm.rows import PLACE, locatable, located, read_table, saved, with_documents
 
 WEIGHTS = (3.0, 1.0, 2.0)
 
@@ -63,7 +63,7 @@ def sampled_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     A source may hold most of the rows, so its running sum is cut up: rows are dealt out by
     ranges of (source, size), numbered within each range, and shifted by the rows of the
     source in earlier ranges."""
-    rows = located(docs, doc_id="doc_id", source="source", text="text").select(
+    rows = located(locatable(docs), doc_id="doc_id", source="source", text="text").select(
         "doc_id", "source", *PLACE, word_count_of(F.col("text").cast("binary")).alias("size"))
     order = ["size", "doc_id", *PLACE]
     ranged = saved(rows.repartitionByRange(F.col("source"), *order).withColumn("part", F.spark_partition_id()), "sizes")
@@ -94,6 +94,7 @@ def mixed_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as it is taken, with all its columns."""
+    docs = locatable(docs)
     taken = sampled_copies(docs, **options).where(F.col("copies") > 0).select("copies", *PLACE)
     return (with_documents(docs).join(taken.hint("merge"), PLACE)
             .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import PLACE, located, read_table, saved
+from keyflow.llm.rows import PLACE, locatable, located, read_table, saved
 from keyflow.llm.windows import Hashes, anchored_runs, mixed
 
 WINDOW = 400
@@ -59,6 +59,7 @@ def window_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) ->
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                                  names=["file", "row", "first", "last", "start", "anchor", "whole"])
 
+    docs = locatable(docs)
     texts = located(docs, text=docs["text"].cast("binary"))
     return texts.mapInArrow(cut, "file long, row long, first int, last int, start int, anchor long, whole long")
 
@@ -173,6 +174,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     A byte is repeated if a string of ``window`` bytes around it also starts anywhere else, in
     the same document or another. A null text counts as empty; every row is a document of its
     own. An empty table gives an empty result."""
+    docs = locatable(docs)
     runs = shared_runs(saved(window_runs(docs, window, anchor), "window-runs"))
     per_text = runs.groupBy(*PLACE).agg(F.collect_list(F.struct("first", "last", "start", "anchor", "equal", "shown")).alias("runs"))
     texts = located(docs, doc_id="doc_id", text=F.coalesce(docs["text"].cast("binary"), F.lit(b"")))

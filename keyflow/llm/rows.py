@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from keyflow.session import run_folder
 
@@ -32,17 +31,23 @@ def _place(docs: DataFrame) -> list[Column]:
     return [F.xxhash64(meta["file_path"]).alias("file"), meta["row_index"].alias("row")]
 
 
-def located(docs: DataFrame, **columns: Column | str) -> DataFrame:
-    """The named columns of ``docs`` with the place (``file``, ``row``) of each row.
+def locatable(docs: DataFrame) -> DataFrame:
+    """``docs`` with a lasting place for each row: itself if it is a plain scan of Parquet
+    files, else a copy written to the shared work folder.
+
+    Places in two copies differ, and rows made from one row of a file (by an explode or a
+    join) share its place. So whoever matches places makes the table locatable once and
+    takes all of them from the result."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() == "LogicalRelation" and plan.simpleString(1).endswith(" parquet"):
+        return docs
+    return saved(docs, "documents")
 
-    A table that does not come straight from Parquet files is written to the
-    shared work folder first."""
+
+def located(docs: DataFrame, **columns: Column | str) -> DataFrame:
+    """The named columns of a ``locatable`` table with the place (``file``, ``row``) of each row."""
     chosen = [(docs[c] if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
-    try:
-        return docs.select(*chosen, *_place(docs))
-    except AnalysisException:
-        stored = saved(docs.select(*chosen), "documents")
-        return stored.select(*stored.columns, *_place(stored))
+    return docs.select(*chosen, *_place(docs))
 
 
 def with_documents(docs: DataFrame) -> DataFrame:

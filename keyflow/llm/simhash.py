@@ -27,7 +27,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
 from keyflow.llm.components import connected_components
-from keyflow.llm.rows import PLACE, located, read_table, saved, with_documents
+from keyflow.llm.rows import PLACE, locatable, located, read_table, saved, with_documents
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([simhash(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return located(docs, doc_id="doc_id", text="text").select(
+    return located(locatable(docs), doc_id="doc_id", text="text").select(
         "doc_id", *PLACE, hashed(F.col("text").cast("binary")).alias("print"))
 
 
@@ -180,6 +180,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns."""
+    docs = locatable(docs)
     first = (F.col("first.file") == F.col("file")) & (F.col("first.row") == F.col("row"))
     kept = near_groups(docs, **options).where(first).select(*PLACE)
     return with_documents(docs).join(kept.hint("merge"), PLACE, "left_semi").select("doc.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from comparing import data_dir, diff, duck_rows, spark_rows
 from llm.conftest import TEXTS
-from keyflow.llm import exact_dedup, line_dedup, repeated_text, simhash
+from keyflow.llm import exact_dedup, line_dedup, mixing, repeated_text, simhash
 from keyflow.llm.rows import read_table
 
 
@@ -115,3 +115,22 @@ def test_tree_search_links_what_brute_force_links(spark):
 def test_empty_tables(spark, empty):
     for query in (exact_dedup.document_copies, line_dedup.line_report, repeated_text.repeat_report, simhash.near_duplicates):
         assert query(spark, empty).count() == 0
+
+
+@pytest.mark.parametrize("made", ["created", "union", "exploded"])
+def test_tables_that_are_no_plain_files(spark, table, made):
+    random = np.random.default_rng(6)
+    one, two, three = (" ".join(map(str, random.integers(1000, 9999, 90))) for _ in range(3))
+    rows = [(1, one, "en"), (2, one, "en"), (3, two, "en"), (4, three, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    if made == "union":
+        stored = read_table(spark, table([r[:2] for r in rows]), "documents").select("doc_id", "text", F.lit("en").alias("source"))
+        docs = stored.where("doc_id < 3").unionByName(stored.where("doc_id > 2"))
+    if made == "exploded":
+        values = [F.struct(F.lit(i).cast("long").alias("doc_id"), F.lit(t).alias("text"), F.lit(s).alias("source")) for i, t, s in rows]
+        docs = read_table(spark, table([(0, "")]), "documents").select(F.explode(F.array(*values)).alias("made")).select("made.*")
+    assert exact_dedup.without_copies(docs).count() == 3
+    assert simhash.without_near_duplicates(docs).count() == 3
+    assert mixing.mixed_documents(docs).count() == 6
+    assert [r["doc_id"] for r in line_dedup.without_repeated_lines(docs).where("text = ''").collect()] == [2]
+    assert repeated_text.without_repeats(docs).agg(F.sum("n_removed")).first()[0] == 2 * len(one)
