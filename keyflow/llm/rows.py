@@ -26,6 +26,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+class Successive:
+    """Tables of a repeated step, each written to the shared work folder in place of the one
+    before it, which is deleted once its successor is there."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.folder, self.written = spark, run_folder(spark, name), 0
+
+    def next(self, df: DataFrame) -> DataFrame:
+        """``df`` written and read back; may be made from the table returned before."""
+        self.written += 1
+        df.write.parquet(f"{self.folder}/{self.written}")
+        if self.written > 1:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{self.written - 1}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{self.written}")
+
+
 def _place(docs: DataFrame) -> list[Column]:
     meta = docs.metadataColumn("_metadata")
     return [F.xxhash64(meta["file_path"]).alias("file"), meta["row_index"].alias("row")]
