@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -29,6 +28,7 @@ from keyflow.llm.rows import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 SAMPLE_DOCUMENTS = 2000
+SAMPLE_BYTES = 16_000  # of each
 FREQUENT = 50_000
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 48  # bytes
@@ -81,20 +81,13 @@ def read_tokenizer(path: str | None = None) -> str:
 def frequent_pre_tokens(docs: DataFrame, tokenizer: str, documents: int = SAMPLE_DOCUMENTS, most: int = FREQUENT) -> tuple[bytes, bytes]:
     """At most ``most`` pre-tokens that are frequent in ``documents`` documents, joined by
     spaces, and the number of tokens of each as one byte."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column(0):
-                found.update((text.as_py() or b"").split())
-        known = Lengths(tokenizer, b"", b"")
-        # the token count of so short a pre-token fits into a byte
-        top = [p for p, n in found.most_common(most) if n > 1 and len(p) <= LONGEST_REMEMBERED]
-        yield pa.RecordBatch.from_arrays([pa.array([b" ".join(top)]), pa.array([bytes(known[p] for p in top)])],
-                                         names=["pre_tokens", "lengths"])
-
-    some = docs.select(F.col("text").cast("binary").alias("text")).limit(documents).coalesce(1)
-    table = some.mapInArrow(count, "pre_tokens binary, lengths binary").first()
-    return (bytes(table[0]), bytes(table[1])) if table else (b"", b"")
+    text = F.col("text").cast("binary")
+    # reads no more files than it takes to find the documents, some 30 MB at most
+    some = docs.select(text.alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES).limit(documents).collect()
+    found = Counter(p for row in some for p in bytes(row["text"]).split() if len(p) <= LONGEST_REMEMBERED)
+    known = Lengths(tokenizer, b"", b"")
+    top = [p for p, n in found.most_common(most) if n > 1]
+    return b" ".join(top), bytes(known[p] for p in top)  # so short a pre-token has few tokens
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str | None = None, limit: int = TOKEN_LIMIT) -> DataFrame:
