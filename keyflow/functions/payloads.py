@@ -16,16 +16,23 @@ from pyspark.sql import functions as F
 
 # Signed 64-bit integer written as decimal digits.
 _INT_TEXT = r"^[+-]?[0-9]+\z"
-# The same with a fraction of any length, which is cut off.
-_FRACTION_TEXT = r"^([+-]?[0-9]+)\.[0-9]*\z"
+# A decimal number: sign, whole digits, fraction and exponent.
+_NUMBER_TEXT = r"^([+-]?)(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]{1,4}))?\z"
 
 
-def parse(value: Column) -> Column:
-    """VARIANT of a JSON text; null when the text is null or not valid JSON.
+# Follows each payload when it is parsed. No payload can hold it: it is new in every process.
+_END = uuid.uuid4().hex
 
-    The parser stops after the first value, so the text is read as the only element of an
-    array, where anything else behind it is an error."""
-    return F.variant_get(F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))), "$[0]", "variant")
+
+def parsed(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``, the VARIANT of a JSON text; null when the text is null or not one valid
+    JSON value.
+
+    The parser stops after the first value, whatever follows. So the text is read as the
+    first of two array elements, and counts only if the second one is where it should be."""
+    both = df.withColumn("_both", F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(f',"{_END}"]'))))
+    alone = F.try_variant_get(F.col("_both"), "$[1]", "string") == _END
+    return both.select(*df.columns, F.when(alone, F.variant_get(F.col("_both"), "$[0]", "variant")).alias(out))
 
 
 def field(v: Column, path: str) -> Column:
@@ -46,6 +53,21 @@ def _absent(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
+def truncated_number(text: Column) -> Column:
+    """BIGINT of a decimal number written with any fraction and exponent, cut off after the
+    point; null for other texts and beyond 64 bits."""
+    text = F.trim(text)
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_TEXT, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    # leading zeros don't count towards the size of the number
+    zeros = F.length(digits) - F.length(F.ltrim(digits, F.lit("0")))
+    point = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0)) - zeros
+    shifted = F.rpad(F.substring(digits, zeros + 1, F.greatest(point, F.lit(0))), F.greatest(point, F.lit(0)), F.lit("0"))
+    return (F.when(~F.regexp_like(text, F.lit(_NUMBER_TEXT)), None)
+            .when((point <= 0) | (zeros == F.length(digits)), F.lit(0).cast("bigint"))
+            .when(point <= 19, F.concat(sign, shifted).try_cast("bigint")))
+
+
 class Field:
     """How to read one payload field.
 
@@ -86,10 +108,7 @@ class Field:
             # an integer, or a number or numeric string truncated toward zero;
             # missing is fine (null), JSON null and other types are not
             numeric = t.startswith("DECIMAL") | t.isin("BIGINT", "DOUBLE", "FLOAT")
-            whole = F.regexp_extract(s, _FRACTION_TEXT, 1)
-            from_text = F.when(whole != "", whole.try_cast("bigint")).otherwise(
-                s.try_cast("decimal(38,9)").try_cast("bigint"))
-            val = F.when(numeric, c["i"]).when(t == "STRING", from_text)
+            val = F.when(numeric, c["i"]).when(t == "STRING", truncated_number(s))
             return val, t.isNull() | val.isNotNull()
         raise ValueError(self.kind)
 
@@ -125,7 +144,7 @@ def _staged(df: DataFrame, value: str, fields: dict[str, Field], metric: str,
     for the record to be good; role "text" adds the path's string (null when
     missing or not a string) without affecting the bad flag."""
     extra = extra or {}
-    parsed = df.withColumn("_v", parse(F.col(value)))
+    payloads = parsed(df, value, "_v")
     v = F.col("_v")
     read = [c.alias(f"_{name}_{k}") for name, f in fields.items() for k, c in f.extract(v).items()]
     read.append(F.schema_of_variant(v).alias("_root_t"))
@@ -133,7 +152,7 @@ def _staged(df: DataFrame, value: str, fields: dict[str, Field], metric: str,
         read.append(field_type(v, path).alias(f"_{name}_t"))
         if role == "text":
             read.append(F.try_variant_get(v, path, "string").alias(f"_{name}_s"))
-    staged = parsed.select(*df.columns, *read)
+    staged = payloads.select(*df.columns, *read)
     good = F.coalesce(F.col("_root_t").startswith("OBJECT"), F.lit(False))
     outs = []
     for name, f in fields.items():

@@ -26,6 +26,12 @@ LEDGER_CASES = [
     ('[1]', (None, None, None, True)),
     ('{"creditor": "a", "amount": 4', (None, None, None, True)),
     ('"text"', (None, None, None, True)),
+    ('{"creditor":"a","amount":5},{"x":1}', (None, None, None, True)),
+    ('{"creditor":"a","amount":5}] trailing', (None, None, None, True)),
+    ('{"creditor":"a","amount":5}, "b": 1', (None, None, None, True)),
+    ('{"creditor":"a","amount":5},', (None, None, None, True)),
+    (' {"creditor":"a","amount":5} \n', ("a", 5, None, False)),
+    ('', (None, None, None, True)),
     (None, (None, None, None, True)),
 ]
 
@@ -54,6 +60,16 @@ POST_CASES = [
     ('{"user":{"followers_count":"20000"}}', (20000, False, None)),
     ('{"user":{"followers_count":10000.9}}', (10000, False, None)),
     ('{"user":{"followers_count":"10000.9"}}', (10000, False, None)),
+    ('{"user":{"followers_count":"1.00009999999999e4"}}', (10000, False, None)),
+    ('{"user":{"followers_count":"-19999.99999999999999999999"}}', (-19999, False, None)),
+    ('{"user":{"followers_count":"9007199254740993e0"}}', (9007199254740993, False, None)),
+    ('{"user":{"followers_count":"0.000123E7"}}', (1230, False, None)),
+    ('{"user":{"followers_count":"12e-3"}}', (0, False, None)),
+    ('{"user":{"followers_count":"0e999"}}', (0, False, None)),
+    ('{"user":{"followers_count":"-9223372036854775808"}}', (-9223372036854775808, False, None)),
+    ('{"user":{"followers_count":"9223372036854775808"}}', (None, True, None)),
+    ('{"user":{"followers_count":"1e30"}}', (None, True, None)),
+    ('{"user":{"followers_count":"."}}', (None, True, None)),
     ('{"user":{"followers_count":3000000000}}', (3000000000, False, None)),
     ('{"user":{}}', (0, False, None)),
     ('{}', (0, False, None)),
