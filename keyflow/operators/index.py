@@ -1,53 +1,30 @@
-"""An idempotent document index stored as an append-only, versioned table.
-
-The index folder holds rows (doc_id, source, indexed_at, version). An upsert
-appends, under a new version number, only documents that are new or whose source
-changed; reading the index takes each doc_id's highest version. So:
-
-* delivering the same batch twice appends nothing the second time (the
-  documents already hold those sources): replays are harmless, which makes an
-  at-least-once feed exactly-once in effect;
-* each append is one Spark write job, committed atomically by the output
-  committer; a failed write raises and leaves the index unchanged;
-* files are sorted by doc_id, each holding a range of ids, and a batch looks up
-  existing documents by the ranges its own ids lie in. Parquet's statistics then
-  rule out most of a large index.
+"""An idempotent document index.
+
+The index is a table of (doc_id, source, indexed_at) that changes by whole upserts
+(``keyflow.operators.outputs``). An upsert writes only documents that are new or whose source
+changed. So:
+
+* delivering the same batch twice changes nothing the second time: replays are harmless,
+  which makes an at-least-once feed exactly-once in effect;
+* a failed upsert leaves the index as it was, and readers see whole upserts only;
+* a batch looks up existing documents by the ranges its own ids lie in. The index is kept in
+  few sorted parts, and Parquet's statistics rule out most of their files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-INDEX_SCHEMA = T.StructType([
-    T.StructField("doc_id", T.StringType()),
-    T.StructField("source", T.StringType()),
-    T.StructField("indexed_at", T.TimestampType()),
-    T.StructField("version", T.LongType()),
-])
+from keyflow.operators.outputs import Publisher, published
 
+DOCUMENTS = "documents"
 MAX_RANGES = 500
 
 
-def _append(rows: DataFrame, path: str) -> None:
-    # the number of files follows the data: adaptive execution merges small ranges
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.mode("append").parquet(path)
-
-
-def index_versions(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored version of every document."""
-    return spark.read.schema(INDEX_SCHEMA).parquet(path)
-
-
-def current_documents(spark: SparkSession, path: str, among: Column | None = None) -> DataFrame:
-    """(doc_id, source, indexed_at): the latest version of each document, optionally
-    only of those whose doc_id meets a condition."""
-    versions = index_versions(spark, path)
-    if among is not None:
-        versions = versions.where(among)
-    latest = versions.groupBy("doc_id").agg(F.max_by(F.struct("source", "indexed_at"), F.col("version")).alias("d"))
-    return latest.select("doc_id", "d.source", "d.indexed_at")
+def current_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, source, indexed_at) of every document."""
+    return published(spark, path).read(DOCUMENTS)
 
 
 def id_ranges(batch: DataFrame) -> Column | None:
@@ -69,35 +46,33 @@ def id_ranges(batch: DataFrame) -> Column | None:
     return condition
 
 
-def create_index(existing: DataFrame, path: str) -> None:
-    """Start an index at ``path`` from (doc_id, source, indexed_at) rows, as
-    version 0."""
-    _append(existing.select("doc_id", "source", "indexed_at", F.lit(0).cast("bigint").alias("version")), path)
+def create_index(existing: DataFrame, path: str, notes: dict | None = None) -> None:
+    """Start an index at ``path`` from (doc_id, source, indexed_at) rows, as version 0.
+    ``notes`` are committed with it."""
+    rows = existing.select("doc_id", "source", "indexed_at").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    Publisher(existing.sparkSession, path).publish(0, tables={DOCUMENTS: (rows, ["doc_id"])}, notes=notes)
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    """The version number for the next upsert (one above the highest stored)."""
-    top = index_versions(spark, path).agg(F.max("version")).first()[0]
-    return 0 if top is None else int(top) + 1
+    """The version number for the next upsert (one above the last)."""
+    return published(spark, path).batch + 1
 
 
-def upsert_documents(spark: SparkSession, path: str, docs: DataFrame, version: int) -> None:
-    """Insert or replace documents (doc_id, source) under ``version``.
+def upsert_documents(index: Publisher, docs: DataFrame, version: int, notes: dict | None = None) -> None:
+    """Insert or replace documents (doc_id, source) as ``version`` of the index; a version
+    that is there already is left alone. ``notes`` are committed with it.
 
     A new document gets the current time as ``indexed_at``; a replaced one keeps
     its first ``indexed_at``. Documents whose source is unchanged add nothing."""
+    spark = docs.sparkSession
     batch = docs.select("doc_id", "source").dropDuplicates(["doc_id"]).persist()
     try:
         ranges = id_ranges(batch)
-        if ranges is None:
-            return
-        current = current_documents(spark, path, ranges).select(
+        current = current_documents(spark, index.folder).where(F.lit(False) if ranges is None else ranges).select(
             "doc_id", F.col("source").alias("_old"), F.col("indexed_at").alias("_at"))
         changes = (batch.join(current, "doc_id", "left")
                    .where(F.col("_old").isNull() | (F.col("_old") != F.col("source")))
-                   .select("doc_id", "source",
-                           F.coalesce(F.col("_at"), F.current_timestamp()).alias("indexed_at"),
-                           F.lit(version).cast("bigint").alias("version")))
-        _append(changes, path)
+                   .select("doc_id", "source", F.coalesce(F.col("_at"), F.current_timestamp()).alias("indexed_at")))
+        index.publish(version, tables={DOCUMENTS: (changes, ["doc_id"])}, notes=notes)
     finally:
         batch.unpersist()

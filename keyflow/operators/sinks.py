@@ -1,70 +1,10 @@
-"""Sinks: keyed changelogs, their current state, and fan-out to several outputs.
-
-A changelog folder holds one sub-folder per batch, ``batch_id=N``. Writing a
-batch overwrites only its own sub-folder, so a batch that is written again
-after a failure replaces itself instead of adding rows: together with a
-streaming checkpoint this gives exactly-once results. Folding a changelog takes,
-per key, the update of the greatest batch (and the last written within it);
-an update whose ``deleted`` flag is set removes the key.
-"""
+"""Sinks: bad records set aside, and one input written to several outputs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from keyflow.session import path_exists, run_folder
-
-DELETED = "deleted"
-WRITE_SEQ = "_write_seq"
-
-
-def batch_path(folder: str, batch_id: int) -> str:
-    """Folder of one batch of a changelog."""
-    return f"{folder.rstrip('/')}/batch_id={int(batch_id)}"
-
-
-def write_changelog(updates: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch of keyed updates (rows may carry a ``deleted`` flag).
-
-    Rows get a write sequence so that later updates of a key within the batch
-    win when folding."""
-    (updates.withColumn(WRITE_SEQ, F.monotonically_increasing_id())
-     .write.mode("overwrite").parquet(batch_path(folder, batch_id)))
-
-
-def read_changelog(spark: SparkSession, folder: str) -> DataFrame:
-    """All updates with their ``batch_id``."""
-    return spark.read.parquet(folder)
-
-
-def fold_changelog(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Current state of a changelog: per key the last update; deleted keys are
-    removed."""
-    has_deleted = DELETED in log.columns
-    item_cols = [F.col(v) for v in values] + ([F.col(DELETED)] if has_deleted else [])
-    latest = (log.groupBy(*keys)
-              .agg(F.max_by(F.struct(*item_cols), F.struct("batch_id", WRITE_SEQ)).alias("_u")))
-    if has_deleted:
-        latest = latest.where(~F.coalesce(F.col("_u").getField(DELETED), F.lit(False)))
-    return latest.select(*keys, *[F.col("_u").getField(v).alias(v) for v in values])
-
-
-def read_changelog_snapshot(spark: SparkSession, folder: str, keys: list[str],
-                            values: list[str]) -> DataFrame:
-    """Current state of the changelog at ``folder`` (see ``fold_changelog``)."""
-    return fold_changelog(read_changelog(spark, folder), keys, values)
-
+from pyspark.sql import DataFrame
 
-def current_value(spark: SparkSession, folder: str, columns: list[str], start: int | None = None) -> DataFrame:
-    """The current row of a one-row statistic published as a changelog (the
-    row of the greatest batch); one row of ``start`` values when nothing was published, as 0
-    for a count."""
-    if not path_exists(spark, folder):
-        return spark.range(1).select(*[F.lit(start).alias(c) for c in columns])
-    log = read_changelog(spark, folder)
-    latest = log.agg(F.max_by(F.struct(*columns), F.struct("batch_id", WRITE_SEQ)).alias("_u"))
-    return latest.select(*[F.col("_u").getField(c).alias(c) for c in columns])
+from keyflow.session import run_folder
 
 
 def with_rejects_aside(records: DataFrame, name: str, new_folder: bool = True) -> DataFrame:

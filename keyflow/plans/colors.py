@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.operators.scans import last_before_in_key_order, running_sum
-from keyflow.operators.sinks import read_changelog_snapshot, write_changelog
+from keyflow.operators.outputs import publish_once
 from keyflow.operators.tables import latest_by_key, regroup_count
 from keyflow.session import run_folder
 from keyflow.sources.logs import (RECORD_SCHEMA, distinct_records, read_named_log,
@@ -42,11 +42,9 @@ def color_counts(votes: DataFrame, allowed: list[str] = ALLOWED_COLORS) -> DataF
 
 def favourite_color_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Users per current favourite colour, with emptied colours at 0, published
-    as a changelog keyed by colour; returns the changelog's current state."""
+    as a table keyed by colour; returns the table as published."""
     counts = color_counts(read_named_log(spark, folder, VOTE_LOG))
-    out = run_folder(spark, "color-counts")
-    write_changelog(counts, out, batch_id=0)
-    return read_changelog_snapshot(spark, out, ["color"], ["users"])
+    return publish_once("color-counts", counts=(counts, ["color"])).read("counts")
 
 
 def valid_votes(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,8 @@ from keyflow.functions.payloads import decode_transactions as decode_payloads
 from keyflow.functions.payloads import transaction_json
 from keyflow.operators.scans import running_sum
 from keyflow.operators.tables import sum_by_key
-from keyflow.operators.sinks import (fold_changelog, read_changelog_snapshot, with_rejects_aside,
-                                     write_changelog)
+from keyflow.operators.outputs import Publisher, published
+from keyflow.operators.sinks import with_rejects_aside
 from keyflow.session import run_folder
 from keyflow.sources.logs import arrival_seq, distinct_records, read_named_log
 
@@ -74,28 +74,31 @@ def creditor_last_time(spark: SparkSession, folder: str) -> DataFrame:
     return last.select("creditor", F.col("last.iso_time").alias("last_time")).where("last_time IS NOT NULL")
 
 
-def run_bank_balance_job(tx: DataFrame, out: str, batch_id: int = 0) -> None:
-    """Write the job's outputs under ``out``: ``records`` (rejects apart), ``balances`` and
-    ``last_times`` (changelogs keyed by creditor; a creditor whose last
-    transaction has no time is written as a delete)."""
-    state = creditor_state(with_rejects_aside(tx, f"{out}/records/batch_id={batch_id}", new_folder=False))
-    state.write.mode("overwrite").parquet(f"{out}/state/batch_id={batch_id}")
-    written = tx.sparkSession.read.parquet(f"{out}/state/batch_id={batch_id}")
-    write_changelog(written.where(F.col("balance").isNotNull()).select("creditor", "balance"),
-                    f"{out}/balances", batch_id)
-    write_changelog(written.select("creditor", "last_time", F.col("last_time").isNull().alias("deleted")),
-                    f"{out}/last_times", batch_id)
+def creditor_tables(state: DataFrame) -> dict[str, DataFrame]:
+    """The two outputs of the ledger job, keyed by creditor: ``balances`` and ``last_times``,
+    where a creditor whose last transaction has no time is deleted."""
+    return {"balances": state.where(F.col("balance").isNotNull()).select("creditor", "balance"),
+            "last_times": state.select("creditor", "last_time", F.col("last_time").isNull().alias("deleted"))}
+
+
+def run_bank_balance_job(tx: DataFrame, out: str) -> None:
+    """Write the job's outputs under ``out``: ``records`` (rejects apart), and both tables of
+    the creditors' state in one commit."""
+    state = creditor_state(with_rejects_aside(tx, f"{out}/records", new_folder=False))
+    state.write.mode("overwrite").parquet(f"{out}/state")
+    written = tx.sparkSession.read.parquet(f"{out}/state")
+    Publisher(tx.sparkSession, out).publish(
+        0, tables={name: (rows, ["creditor"]) for name, rows in creditor_tables(written).items()})
 
 
 def bank_balance_outputs(spark: SparkSession, out: str) -> DataFrame:
-    """(creditor, balance, last_time) from the job's two written changelogs."""
-    balances = read_changelog_snapshot(spark, f"{out}/balances", ["creditor"], ["balance"])
-    times = read_changelog_snapshot(spark, f"{out}/last_times", ["creditor"], ["last_time"])
-    return balances.join(times, "creditor", "full")
+    """(creditor, balance, last_time) from the job's two outputs, as of one commit."""
+    seen = published(spark, out)
+    return seen.read("balances").join(seen.read("last_times"), "creditor", "full")
 
 
 def bank_balance_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger job: one parse, balance and last-time changelogs keyed by
+    """The ledger job: one parse, balance and last-time tables keyed by
     creditor plus rejects; returns both tables joined per creditor."""
     out = run_folder(spark, "bank-balance")
     run_bank_balance_job(ledger(spark, folder), out)
@@ -186,10 +189,9 @@ def payload_time_format(spark: SparkSession, folder: str) -> DataFrame:
                                         payload_time(F.col("timestamp")).alias("iso_time"))
 
 
-def current_balances(changelog: DataFrame) -> DataFrame:
-    """Current balances from a written balance changelog: per creditor the
-    update of the greatest batch, the last written within it."""
-    return fold_changelog(changelog, ["creditor"], ["balance"])
+def current_balances(spark: SparkSession, out: str) -> DataFrame:
+    """Current balances that a running job has published under ``out``."""
+    return published(spark, out).read("balances")
 
 
 # --- reference SQL (DuckDB dialect) ---------------------------------------------

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.payloads import decode_transfers as decode_payloads
+from keyflow.operators.outputs import Publisher, published
 from keyflow.operators.sinks import with_rejects_aside
 from keyflow.operators.tables import last_record
-from keyflow.session import run_folder
+from keyflow.session import lasting_folder, run_folder
 from keyflow.sources.logs import (RECORD_SCHEMA, arrival_seq, distinct_records, read_named_log,
-                                  read_written_log, replay, write_log)
+                                  read_written_log, replay, table_path, unread_records, write_log)
 
 MESSAGE_LOG = "demo_messages"
 TRANSFER_LOG = "transfers"
@@ -33,6 +34,47 @@ def message_count(spark: SparkSession, folder: str) -> DataFrame:
     return count_messages(read_named_log(spark, folder, MESSAGE_LOG))
 
 
+def _same_log(log: DataFrame, last_read: list[list]) -> bool:
+    """Whether a log still has the records that were read last (topic, partition, offset and time in
+    microseconds)."""
+    wanted = F.lit(False)
+    for topic, partition, offset, time in last_read:
+        wanted |= ((F.col("partition") == partition) & (F.col("offset") == offset) & (F.col("topic") == topic)
+                   & (F.unix_micros("timestamp") == time))
+    return distinct_records(log.where(wanted)).count() == len(last_read)
+
+
+def count_new_messages(log: DataFrame, folder: str) -> DataFrame:
+    """One run of the counting job: adds the messages that have landed since the last run to the
+    count kept in ``folder``, and returns the count (``message_count``).
+
+    The count and how far the log was read are committed together, so a failed run changes neither.
+    A copy of a record that was read before isn't read again. A log without the records that
+    were read last is another one, and is counted from its start."""
+    spark, before = log.sparkSession, published(log.sparkSession, folder)
+    notes = before.notes if before and _same_log(log, before.notes["last_read"]) else {"last_read": [], "count": 0}
+    start = [[topic, partition, offset + 1] for topic, partition, offset, _ in notes["last_read"]]
+    new = unread_records(log.select("topic", "partition", "offset", F.unix_micros("timestamp").alias("time"),
+                                    F.col("value").isNotNull().alias("delivered")), start)
+    read = (distinct_records(new).groupBy("topic", "partition")
+            .agg(F.max(F.struct("offset", "time")).alias("last"), F.count_if("delivered").alias("n")).collect())
+    if read or not before or notes is not before.notes:
+        reached = {(t, p): [o, time] for t, p, o, time in notes["last_read"]} | {(r.topic, r.partition): list(r.last) for r in read}
+        count = notes["count"] + sum(r.n for r in read)
+        Publisher(spark, folder).publish(
+            before.batch + 1 if before else 0,
+            tables={"statistic": (spark.range(1).select(F.lit(count).cast("bigint").alias("message_count")), [])},
+            notes={"count": count, "last_read": [[*at, *last] for at, last in reached.items()]})
+    return published(spark, folder).read("statistic")
+
+
+def resumed_message_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages delivered on the message log, counted in repeated runs that each read only what has
+    landed since the last one."""
+    return count_new_messages(read_named_log(spark, folder, MESSAGE_LOG),
+                              lasting_folder(spark, "message-count", table_path(folder, MESSAGE_LOG)))
+
+
 def typed_transfers(log: DataFrame) -> DataFrame:
     """Non-null transfer records, copies included, with typed fields, ``bad``, and the
     raw ``value`` of bad records."""

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.payloads import decode_posts
 from keyflow.functions.text import WORD_SEPARATOR, mentions_any, record_id, word_set
-from keyflow.operators.index import create_index, current_documents, next_version, upsert_documents
+from keyflow.operators.index import create_index, current_documents, upsert_documents
+from keyflow.operators.outputs import Publisher, published
 from keyflow.operators.sinks import fan_out
 from keyflow.plans.consumers import consumer_positions
-from keyflow.session import path_exists, run_folder
-from keyflow.sources.logs import distinct_records, read_named_log, table_path
+from keyflow.session import lasting_folder, run_folder
+from keyflow.sources.logs import distinct_records, reached_positions, read_named_log, table_path, unread_records
 
 POST_LOG = "social_posts"
 INDEX_TABLE = "post_index"
@@ -117,57 +118,42 @@ def tracked_term_counts(spark: SparkSession, folder: str,
         "term", F.coalesce(F.col("posts"), F.lit(0).cast("bigint")).alias("posts"))
 
 
-POSITION = "topic string, partition int, next_offset long"
+def index_posts(log: DataFrame, index_path: str) -> None:
+    """One run of the indexing job: upserts the qualifying posts that were not read yet, and
+    commits how far it read together with them.
 
-
-def unread_posts(log: DataFrame, positions_path: str) -> DataFrame:
-    """Records at or after the saved position of their partition; all records of a
-    partition without one."""
-    spark = log.sparkSession
-    if not path_exists(spark, positions_path):
-        return log
-    # positions only move forward
-    reached = (spark.read.schema(POSITION).parquet(positions_path).groupBy("topic", "partition")
-               .agg(F.max("next_offset").alias("next_offset")))
-    return (log.join(reached, ["topic", "partition"], "left")
-            .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).select(log.columns))
-
-
-def index_posts(log: DataFrame, index_path: str, positions_path: str) -> None:
-    """One run of the indexing job: upserts the qualifying posts that were not read yet,
-    then saves how far it read.
-
-    The positions are saved only after the index write has committed. A failed write
-    raises before that, and the next run reads the same records again."""
-    spark = log.sparkSession
-    posts = unread_posts(log, positions_path)
-    upsert_documents(spark, index_path, qualifying_posts(posts).select("doc_id", F.col("value").alias("source")),
-                     next_version(spark, index_path))
-    (posts.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-     .write.mode("append").parquet(positions_path))
-
-
-def _indexed(spark: SparkSession, folder: str, name: str, positions: DataFrame | None = None) -> DataFrame:
-    out = run_folder(spark, name)
-    create_index(spark.read.parquet(table_path(folder, INDEX_TABLE)), f"{out}/index")
-    if positions is not None:
-        positions.write.parquet(f"{out}/positions")
-    index_posts(read_named_log(spark, folder, POST_LOG), f"{out}/index", f"{out}/positions")
-    return current_documents(spark, f"{out}/index")
+    A failed run changes nothing, and the next one reads the same records again. A run over an
+    unchanged log reads no record."""
+    before = published(log.sparkSession, index_path)
+    start = before.notes.get("positions", [])
+    posts = unread_records(log, start)
+    reached = reached_positions(posts, start)
+    if reached != start:
+        upsert_documents(Publisher(log.sparkSession, index_path),
+                         qualifying_posts(posts).select("doc_id", F.col("value").alias("source")),
+                         before.batch + 1, {"positions": reached})
 
 
 def post_indexing(spark: SparkSession, folder: str) -> DataFrame:
     """The feed-to-index job: start from the existing index, upsert the tracked,
     important posts under their log coordinates, and return the index."""
-    return _indexed(spark, folder, "post-index")
+    index = run_folder(spark, "post-index")
+    create_index(spark.read.parquet(table_path(folder, INDEX_TABLE)), index)
+    index_posts(read_named_log(spark, folder, POST_LOG), index)
+    return current_documents(spark, index)
 
 
 def resumed_post_indexing(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed-to-index job continued from where its consumer group has committed:
-    earlier posts stay unread. Returns the index after the run."""
-    committed = consumer_positions(spark, folder).where(F.col("group_id") == INDEX_GROUP)
-    return _indexed(spark, folder, "resumed-post-index",
-                    committed.select("topic", "partition", F.col("committed_offset").alias("next_offset")))
+    """The feed-to-index job as a repeated run. The first one takes over the existing index and
+    continues from where the consumer group has committed: earlier posts stay unread. Each later one
+    reads what has landed since. Returns the index after the run."""
+    index = lasting_folder(spark, "post-index", table_path(folder, POST_LOG))
+    if not published(spark, index):
+        committed = consumer_positions(spark, folder).where(F.col("group_id") == INDEX_GROUP)
+        positions = [list(r) for r in committed.select("topic", "partition", "committed_offset").collect()]
+        create_index(spark.read.parquet(table_path(folder, INDEX_TABLE)), index, {"positions": positions})
+    index_posts(read_named_log(spark, folder, POST_LOG), index)
+    return current_documents(spark, index)
 
 
 def search_index(documents: DataFrame, terms: list[str] = TRACKED_TERMS, top: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.text import space_tokens
 from keyflow.operators.scans import running_sum
-from keyflow.operators.sinks import write_changelog, read_changelog_snapshot
+from keyflow.operators.outputs import publish_once
 from keyflow.session import run_folder
 from keyflow.sources.logs import distinct_records, read_named_log
 
@@ -31,12 +31,10 @@ def word_counts(lines: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Count every word of the text log and publish the counts as a changelog
-    keyed by word; the result is the changelog's current state."""
+    """Count every word of the text log and publish the counts as a table
+    keyed by word; the result is the table as published."""
     counts = word_counts(read_named_log(spark, folder, TEXT_LOG))
-    out = run_folder(spark, "word-count")
-    write_changelog(counts, out, batch_id=0)
-    return read_changelog_snapshot(spark, out, ["word"], ["count"])
+    return publish_once("word-count", counts=(counts, ["word"])).read("counts")
 
 
 def line_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ reach. A folder is only chosen here when the session has none, as in local tests
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -83,6 +84,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/keyflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where a repeated job keeps what it needs for its next run over ``source``.
+
+    The folder is the same in later sessions with the same ``spark.checkpoint.dir``."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/keyflow/jobs/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm

@@ -61,6 +61,32 @@ def replay(df: DataFrame, partition: int, start_offset: int, count: int) -> Data
     return distinct_records(part).orderBy("offset").limit(count)
 
 
+POSITION = "topic string, partition int, next_offset long"
+MAX_RANGES = 500
+
+
+def unread_records(log: DataFrame, positions: list[list]) -> DataFrame:
+    """Records at or after the position of their partition (topic, partition, next offset), and
+    all records of partitions without one. The filter reaches the Parquet scan."""
+    if not positions:
+        return log
+    known = log.sparkSession.createDataFrame(positions, POSITION)
+    unread = (log.join(F.broadcast(known), ["topic", "partition"], "left")  # a row for each partition of the log
+              .where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))).select(log.columns))
+    if len(positions) > MAX_RANGES:
+        return unread
+    later = ~F.col("partition").isin([p for _, p, _ in positions])
+    for topic, partition, next_offset in positions:
+        later |= (F.col("partition") == partition) & (F.col("offset") >= next_offset)
+    return unread.where(later | ~F.col("topic").isin([t for t, _, _ in positions]))
+
+
+def reached_positions(read: DataFrame, before: list[list]) -> list[list]:
+    """Positions after reading the records ``read``; those of partitions without new records stay."""
+    ends = read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset")).collect()
+    return [[*at, end] for at, end in ({(t, p): n for t, p, n in before} | {(t, p): n for t, p, n in ends}).items()]
+
+
 def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append records (any envelope columns) to a log folder."""
     df.write.mode(mode).parquet(path)

@@ -1,10 +1,9 @@
 """The jobs as Structured Streaming queries.
 
 Every job reads a log as a stream, keeps its keyed state in Spark's state store
-(checkpointed under ``checkpoint``), and publishes through ``foreachBatch`` into
-``batch_id=N`` folders. A micro-batch that is run again after a failure
-overwrites its own folders, and its position is committed only after the
-writes, so outputs are exactly-once across restarts.
+(checkpointed under ``checkpoint``), and publishes each micro-batch under ``out`` in one
+commit over all its outputs (``keyflow.operators.outputs``). Readers see whole batches only,
+and a batch that is run again after a failure counts once.
 
 State is kept over all history and never expires, as in the jobs these
 reproduce; no watermark drops late records. Use the RocksDB state store
@@ -17,18 +16,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions.payloads import decode_transactions, decode_transfers
 from keyflow.functions.text import space_tokens
 from keyflow.operators.index import upsert_documents
-from keyflow.operators.sinks import batch_path, write_changelog
+from keyflow.operators.outputs import Publisher, published
 from keyflow.plans.colors import ALLOWED_COLORS, keep_valid
+from keyflow.plans.ledger import creditor_tables
 from keyflow.plans.posts import important, qualifying_posts, with_followers
-from keyflow.sources.logs import COORDINATES, RECORD_SCHEMA, arrival_seq, report_columns, write_keyed_log
+from keyflow.sources.logs import COORDINATES, RECORD_SCHEMA, arrival_seq, bucket_of, report_columns
 from keyflow.streaming import state as st
 
 
@@ -62,38 +63,71 @@ def read_kafka_log_stream(spark: SparkSession, servers: str, topics: str,
                       "partition", "offset", "timestamp")
 
 
-# Writes the keyed updates of one batch to an output, given by name. Another one than
-# ``write_changelog`` sends them elsewhere; a batch that is published again must replace itself
-# or do no harm.
-Publish = Callable[[DataFrame, str, int], None]
+# Publishes the updates of one batch, by output name; the first column of each is its key.
+# Another function than ``publish_tables`` can send them elsewhere; a batch that comes again
+# must replace itself or do no harm.
+Publish = Callable[[Publisher, int, dict[str, DataFrame]], None]
+
+
+def publish_tables(out: Publisher, batch: int, updates: dict[str, DataFrame]) -> None:
+    """Publishes updates as tables, all in one commit."""
+    out.publish(batch, tables={name: (rows, rows.columns[:1]) for name, rows in updates.items()})
+
 
 # Pause between micro-batches of the running jobs (pacing intake), unless a
 # job is started with available_now=True to process what is there and stop.
 TRIGGER_INTERVAL = "1 second"
 
 
-def drop_copies(records: DataFrame, enabled: bool = True) -> DataFrame:
-    """Keep each record once across the whole stream.
+def _as_text(field: T.StructField) -> Column:
+    column = F.col(f"`{field.name}`")
+    return (F.unix_micros(column) if isinstance(field.dataType, T.TimestampType) else column).cast("string")
+
 
-    Captured logs can hold copies of a record (equal coordinates), so the job
-    keeps every coordinate it has seen in its state. A stream read directly
-    from a broker has unique coordinates; pass ``enabled=False`` there to skip
-    that state."""
-    return records.dropDuplicates(COORDINATES) if enabled else records
+def _from_text(field: T.StructField) -> Column:
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return column
+    if isinstance(field.dataType, T.TimestampType):
+        return F.timestamp_micros(column.cast("bigint")).alias(field.name)
+    return column.cast(field.dataType).alias(field.name)
 
 
-def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame, int], None],
+def drop_copies(records: DataFrame, enabled: bool = True) -> DataFrame:
+    """Keep each record once across the whole stream.
+
+    Captured logs can hold copies of a record (equal coordinates), however late. The job
+    remembers the offsets it has seen as one bitmap for each 4096 offsets of a partition, so
+    its state has a bit for each record, not a row. A stream read directly from a broker has
+    no copies; pass ``enabled=False`` there to skip that state.
+
+    Columns pass the state function as text, which keeps every value as it is."""
+    if not enabled:
+        return records
+    others = [f for f in records.schema if f.name not in COORDINATES]
+    block = F.floor(F.col("offset") / st.OFFSETS_PER_BITMAP).alias("block")
+    first = (records.select(*COORDINATES, block, *[_as_text(f).alias(f.name) for f in others])
+             .groupBy("topic", "partition", "block")
+             .applyInPandasWithState(st.first_records, T.StructType([
+                 *[records.schema[c] for c in COORDINATES], *[T.StructField(f.name, T.StringType()) for f in others]]),
+                 st.BITMAP_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+    kept = {f.name: _from_text(f) for f in others}
+    return first.select(*[kept.get(c, F.col(c)) for c in records.columns])
+
+
+def _start(df: DataFrame, out: str, checkpoint: str, name: str, write: Callable[[Publisher, DataFrame, int], None],
            output_mode: str = "update", available_now: bool = False,
            trigger_interval: str = TRIGGER_INTERVAL,
-           state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query publishing through ``write``.
+           state_partitions: int | None = None, owner: str | None = None) -> StreamingQuery:
+    """Start a query that publishes each batch under ``out`` through ``write``.
 
     ``state_partitions`` sets the number of state store partitions (shuffle
     partitions of the stateful steps). It is recorded in the checkpoint at the
     first run and kept by later runs; by default the session's
     ``spark.sql.shuffle.partitions`` applies."""
+    publisher = Publisher(df.sparkSession, out, checkpoint if owner is None else owner)
     writer = (df.writeStream.queryName(name).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(write))
+              .option("checkpointLocation", checkpoint).foreachBatch(lambda batch, number: write(publisher, batch, number)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     else:
@@ -114,14 +148,14 @@ def _start(df: DataFrame, checkpoint: str, name: str, write: Callable[[DataFrame
 
 def start_word_count(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                      state_partitions: int | None = None, copies: bool = True,
-                     publish: Publish = write_changelog) -> StreamingQuery:
+                     publish: Publish = publish_tables) -> StreamingQuery:
     """Running word count; publishes (word, count) for every word touched by a
-    batch to the changelog at ``out``."""
+    batch as ``counts``."""
     tokens = (drop_copies(records.where(F.col("value").isNotNull()), copies)
               .select(F.explode(space_tokens(F.col("value"))).alias("word")))
     counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint, "word_count",
-                  lambda b, i: publish(b, out, i), available_now=available_now,
+    return _start(counts, out, checkpoint, "word_count",
+                  lambda o, b, i: publish(o, i, {"counts": b}), available_now=available_now,
                   state_partitions=state_partitions)
 
 
@@ -129,31 +163,36 @@ def start_word_count(records: DataFrame, out: str, checkpoint: str, available_no
 
 def start_color_counts(records: DataFrame, out: str, checkpoint: str,
                        allowed: list[str] = ALLOWED_COLORS, available_now: bool = False,
-                       state_partitions: int | None = None, publish: Publish = write_changelog) -> StreamingQuery:
-    """Users per current colour with retraction: per user, the state holds the
-    current colour and emits -1/+1 moves; a second stateful step sums moves
-    per colour. Emptied colours are published with 0."""
+                       state_partitions: int | None = None, publish: Publish = publish_tables) -> StreamingQuery:
+    """Users per current colour with retraction, published as ``counts``: per user, the state
+    holds the current colour and emits -1/+1 moves; a second stateful step sums moves
+    per colour. Emptied colours are published with 0.
+
+    Only a user's last votes for each colour matter. All others are dropped before votes are
+    gathered by user, so a user with very many votes is no burden to one task."""
     valid = records.where(F.col("key").isNotNull() & F.col("value").isin(allowed))
-    moves = (valid.select("key", "value", "partition", "offset", "timestamp")
+    votes = valid.select("key", "value", "partition", "offset", "timestamp")
+    moves = (votes.mapInPandas(st.last_votes, votes.schema)
              .groupBy("key")
              .applyInPandasWithState(st.regroup_deltas, st.DELTA_SCHEMA, st.VOTE_STATE_SCHEMA,
                                      "append", GroupStateTimeout.NoTimeout))
     counts = moves.groupBy("color").agg(F.sum("delta").alias("users"))
-    return _start(counts, checkpoint, "color_counts",
-                  lambda b, i: publish(b, out, i), available_now=available_now,
+    return _start(counts, out, checkpoint, "color_counts",
+                  lambda o, b, i: publish(o, i, {"counts": b}), available_now=available_now,
                   state_partitions=state_partitions)
 
 
 def start_keyed_votes(records: DataFrame, out: str, checkpoint: str, buckets: int = 8,
                       available_now: bool = False, state_partitions: int | None = None,
                       copies: bool = True) -> StreamingQuery:
-    """Valid votes appended to a keyed log of ``buckets`` partitions, each once. A batch
-    has a folder of its own, in which a user's votes are in order."""
+    """Valid votes appended to the log ``votes`` of ``buckets`` partitions, each once. All votes
+    of a user carry the same ``partition``, and lie in order within a batch."""
     votes = drop_copies(keep_valid(records), copies).select(
-        "key", "value", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp")
-    order = [F.col("key"), F.col("source_partition"), F.col("source_offset")]
-    return _start(votes, checkpoint, "keyed_votes",
-                  lambda b, i: write_keyed_log(b, batch_path(out, i), buckets, order=order, mode="overwrite"),
+        "key", "value", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp",
+        bucket_of(F.col("key"), buckets).alias("partition"))
+    order = ["partition", "key", "source_partition", "source_offset"]
+    return _start(votes, out, checkpoint, "keyed_votes",
+                  lambda o, b, i: o.publish(i, logs={"votes": b.repartitionByRange(*order).sortWithinPartitions(*order)}),
                   output_mode="append", available_now=available_now, state_partitions=state_partitions)
 
 
@@ -161,10 +200,10 @@ def start_keyed_votes(records: DataFrame, out: str, checkpoint: str, buckets: in
 
 def start_bank_balance(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                        state_partitions: int | None = None, copies: bool = True,
-                       publish: Publish = write_changelog) -> StreamingQuery:
+                       publish: Publish = publish_tables) -> StreamingQuery:
     """Balance and last time per creditor from one parse and one aggregate;
-    each batch publishes both changelogs (``balances``, ``last_times`` with a
-    delete when the last transaction has no time)."""
+    each batch publishes both tables (``balances``, ``last_times`` with a
+    delete when the last transaction has no time) in one commit."""
     parsed = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
               .drop("value"))
     parsed = drop_copies(parsed, copies)
@@ -174,17 +213,14 @@ def start_bank_balance(records: DataFrame, out: str, checkpoint: str, available_
                   F.max_by(F.struct(F.col("iso_time")), arrival_seq()).alias("_last"))
              .select("creditor", "balance", F.col("_last.iso_time").alias("last_time")))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(outputs: Publisher, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            publish(batch.where(F.col("balance").isNotNull()).select("creditor", "balance"),
-                    f"{out}/balances", batch_id)
-            publish(batch.select("creditor", "last_time", F.col("last_time").isNull().alias("deleted")),
-                    f"{out}/last_times", batch_id)
+            publish(outputs, number, creditor_tables(batch))
         finally:
             batch.unpersist()
 
-    return _start(state, checkpoint, "bank_balance", write, available_now=available_now,
+    return _start(state, out, checkpoint, "bank_balance", write, available_now=available_now,
                   state_partitions=state_partitions)
 
 
@@ -192,47 +228,66 @@ def start_transaction_rejects(records: DataFrame, out: str, checkpoint: str,
                               available_now: bool = False, state_partitions: int | None = None,
                               copies: bool = True) -> StreamingQuery:
     """Side job of the ledger stream: records that cannot be read as
-    transactions, appended once each with their raw payload."""
+    transactions, appended once each with their raw payload to the log ``rejects``."""
     bad = (decode_transactions(records.select("topic", "partition", "offset", "timestamp", "value"))
            .where(F.col("bad")))
     bad = (drop_copies(bad, copies)
            .select("partition", "offset", "timestamp", "value"))
-    return _start(bad, checkpoint, "transaction_rejects",
-                  lambda b, i: b.write.mode("overwrite").parquet(batch_path(out, i)),
+    return _start(bad, out, checkpoint, "transaction_rejects", lambda o, b, i: o.publish(i, logs={"rejects": b}),
                   output_mode="append", available_now=available_now,
                   state_partitions=state_partitions)
 
 
 # --- purchase enrichment --------------------------------------------------------------------
 
+PURCHASE = ["purchase_partition", "purchase_offset"]
+
+
+def _not_yet_in(log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose purchase isn't in the published log. Only the files of the log with
+    offsets in the batch's range are read."""
+    low, high = batch.agg(F.min("purchase_offset"), F.max("purchase_offset")).first()
+    near = log.where(F.col("purchase_offset").between(low, high)).select(*PURCHASE)
+    return batch.join(near, PURCHASE, "left_anti").select(batch.columns)
+
+
 def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str, profile_topic: str,
                               available_now: bool = False, state_partitions: int | None = None,
-                              copies: bool = True) -> StreamingQuery:
+                              copies: bool = True, shares: int = 4) -> StreamingQuery:
     """Enrich purchases against the profile table as of their arrival.
 
     ``records`` is one interleaved stream of both logs; rows of
     ``profile_topic`` are profile updates, the rest purchases. Per user the
-    state holds the current city, and a purchase that arrives late takes the city stored
-    then. Copies are removed by their coordinates before that. Each batch appends its enriched
-    purchases to the ``left`` log and the matched ones to the ``inner`` log."""
-    tagged = (drop_copies(records.where(F.col("key").isNotNull()), copies)
-              .select("key", F.when(F.col("topic") == profile_topic, 0).otherwise(1).alias("side"),
-                      "value", "partition", "offset", "timestamp"))
-    enriched = (tagged.groupBy("key")
+    state holds the cities of recent days, so a purchase that arrives late gets the city of its
+    own time. The purchases of a user are dealt out over ``shares`` tasks, each of which knows the
+    user's cities. Each batch appends its enriched purchases to the log ``left`` and the matched ones
+    to ``inner``. A copy of a purchase is found in ``left``; one of a profile update does no harm."""
+    keyed = records.where(F.col("key").isNotNull()).select(
+        "key", F.when(F.col("topic") == profile_topic, 0).otherwise(1).alias("side"),
+        "value", "partition", "offset", F.unix_micros("timestamp").alias("time"))
+    every = F.sequence(F.lit(0), F.lit(shares - 1))
+    share = F.when(F.col("side") == 0, every).otherwise(F.array(F.pmod("offset", F.lit(shares)).cast("int")))
+    enriched = (keyed.withColumn("share", F.explode(share)).groupBy("key", "share")
                 .applyInPandasWithState(st.as_of_lookup, st.ENRICHED_SCHEMA, st.LOOKUP_STATE_SCHEMA,
                                         "append", GroupStateTimeout.NoTimeout))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(outputs: Publisher, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            batch.write.mode("overwrite").parquet(batch_path(f"{out}/left", batch_id))
-            batch.where("matched").write.mode("overwrite").parquet(batch_path(f"{out}/inner", batch_id))
+            new = batch.dropDuplicates(PURCHASE) if copies else batch
+            before = published(batch.sparkSession, out)
+            if copies and before and not batch.isEmpty():
+                new = _not_yet_in(before.read("left"), new)
+            new = new.repartitionByRange(*PURCHASE).sortWithinPartitions(*PURCHASE).persist()
+            try:
+                outputs.publish(number, logs={"left": new, "inner": new.where("matched")})
+            finally:
+                new.unpersist()
         finally:
             batch.unpersist()
 
-    return _start(enriched, checkpoint, "purchase_enrichment", write, output_mode="append",
-                  available_now=available_now,
-                  state_partitions=state_partitions)
+    return _start(enriched, out, checkpoint, "purchase_enrichment", write, output_mode="append",
+                  available_now=available_now, state_partitions=state_partitions)
 
 
 # --- posts ----------------------------------------------------------------------------------
@@ -249,41 +304,38 @@ def start_important_posts(records: DataFrame, out: str, checkpoint: str,
               .select("topic", "partition", "offset", "timestamp", "value", "bad"))
     scored = drop_copies(scored, copies)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(outputs: Publisher, batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            (batch.where(~F.col("bad")).select("partition", "offset", "value")
-             .write.mode("overwrite").parquet(batch_path(f"{out}/important", batch_id)))
-            (batch.where("bad").select("partition", "offset", "timestamp", "value")
-             .write.mode("overwrite").parquet(batch_path(f"{out}/rejects", batch_id)))
+            outputs.publish(number, logs={
+                "important": batch.where(~F.col("bad")).select("partition", "offset", "value"),
+                "rejects": batch.where("bad").select("partition", "offset", "timestamp", "value")})
         finally:
             batch.unpersist()
 
-    return _start(scored, checkpoint, "important_posts", write, output_mode="append",
-                  available_now=available_now,
-                  state_partitions=state_partitions)
+    return _start(scored, out, checkpoint, "important_posts", write, output_mode="append",
+                  available_now=available_now, state_partitions=state_partitions)
 
 
-def index_batch_writer(index_path: str, first_version: int) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function of the indexing job: upsert the batch's
-    qualifying posts under version ``first_version + batch_id``. The stream
+def index_batch_writer(first_version: int) -> Callable[[Publisher, DataFrame, int], None]:
+    """What the indexing job does with a batch: upsert its
+    qualifying posts as version ``first_version`` + the batch's number. The stream
     commits the batch's position only after this returns; a failed write
     raises and the batch is delivered again, which the upsert absorbs."""
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(index: Publisher, batch: DataFrame, number: int) -> None:
         docs = qualifying_posts(batch).select("doc_id", F.col("value").alias("source"))
-        upsert_documents(batch.sparkSession, index_path, docs, first_version + batch_id)
+        upsert_documents(index, docs, first_version + number)
     return write
 
 
 def start_post_indexing(records: DataFrame, index_path: str, checkpoint: str, first_version: int,
-                        write: Callable[[DataFrame, int], None] | None = None,
+                        write: Callable[[Publisher, DataFrame, int], None] | None = None,
                         available_now: bool = False, state_partitions: int | None = None) -> StreamingQuery:
     """Feed-to-index job: bounded batches (bound the source, e.g.
-    ``read_log_stream(..., max_files_per_trigger=1)``), upserted idempotently."""
-    return _start(records, checkpoint, "post_indexing",
-                  write or index_batch_writer(index_path, first_version),
-                  output_mode="append", available_now=available_now,
-                  state_partitions=state_partitions)
+    ``read_log_stream(..., max_files_per_trigger=1)``), upserted idempotently. ``first_version`` is
+    the index's next version when the job is first started."""
+    return _start(records, index_path, checkpoint, "post_indexing", write or index_batch_writer(first_version),
+                  output_mode="append", available_now=available_now, state_partitions=state_partitions, owner="")
 
 
 # --- statistics -------------------------------------------------------------------------------
@@ -293,10 +345,8 @@ def start_message_count(records: DataFrame, out: str, checkpoint: str, available
     """Running count of delivered messages, published after each batch."""
     delivered = drop_copies(records.where(F.col("value").isNotNull()), copies)
     counts = delivered.agg(F.count(F.lit(1)).alias("message_count"))
-    return _start(counts, checkpoint, "message_count",
-                  lambda b, i: write_changelog(b, out, i), output_mode="complete",
-                  available_now=available_now,
-                  state_partitions=state_partitions)
+    return _start(counts, out, checkpoint, "message_count", lambda o, b, i: o.publish(i, tables={"statistic": (b, [])}),
+                  output_mode="complete", available_now=available_now, state_partitions=state_partitions)
 
 
 def start_delivery_report(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
@@ -305,7 +355,8 @@ def start_delivery_report(records: DataFrame, out: str, checkpoint: str, availab
     that a batch touches. Late records count like any others."""
     places = drop_copies(records.select(*COORDINATES, "timestamp"), copies)
     report = places.groupBy("topic", "partition").agg(*report_columns())
-    return _start(report, checkpoint, "delivery_report", lambda b, i: write_changelog(b, out, i),
+    return _start(report, out, checkpoint, "delivery_report",
+                  lambda o, b, i: o.publish(i, tables={"report": (b, ["topic", "partition"])}),
                   available_now=available_now, state_partitions=state_partitions)
 
 
@@ -321,10 +372,15 @@ def start_last_transfer(records: DataFrame, out: str, checkpoint: str, available
     item = F.struct(*[F.col(f) for f in TRANSFER_FIELDS])
     last = good.agg(F.max_by(item, arrival_seq()).alias("_last")).select(
         *[F.col("_last").getField(f).alias(f) for f in TRANSFER_FIELDS])
-    return _start(last, checkpoint, "last_transfer",
-                  lambda b, i: write_changelog(b, out, i), output_mode="complete",
-                  available_now=available_now,
-                  state_partitions=state_partitions)
+    return _start(last, out, checkpoint, "last_transfer", lambda o, b, i: o.publish(i, tables={"statistic": (b, [])}),
+                  output_mode="complete", available_now=available_now, state_partitions=state_partitions)
+
+
+def current_statistic(spark: SparkSession, out: str, columns: list[str], start: int | None = None) -> DataFrame:
+    """The current row of a one-row statistic, also while its job runs; one row of ``start``
+    values when nothing was published, as 0 for a count."""
+    seen = published(spark, out)
+    return seen.read("statistic") if seen else spark.range(1).select(*[F.lit(start).alias(c) for c in columns])
 
 
 def read_job_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame:

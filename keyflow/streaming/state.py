@@ -1,11 +1,9 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
 Each function receives one key's new records of a micro-batch (possibly in
-several Arrow chunks, in no particular order) and the key's stored state. It
-sorts the records into the key's order, skips copies of records it has already
-applied (their position is not after the stored one), applies the rest and
-emits its output rows. The state never times out: as in the jobs these
-reproduce, a key's state lives as long as the job.
+several Arrow chunks, in no particular order) and the key's stored state,
+applies the records and emits its output rows. The state never times out: as in
+the jobs these reproduce, a key's state lives as long as the job.
 
 The module is registered to be pickled by value, so executors need not be
 able to import it.
@@ -14,6 +12,8 @@ able to import it.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,27 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# --- copies of records ------------------------------------------------------------
+
+OFFSETS_PER_BITMAP = 4096
+BITMAP_STATE_SCHEMA = "seen binary"
+
+
+def first_records(key, pdfs, state):
+    """The records of one stretch of offsets that were not seen before, each once.
+
+    The key is topic, partition and number of the stretch. The state has a bit for each offset."""
+    stored = state.get[0] if state.exists else bytes(OFFSETS_PER_BITMAP // 8)
+    seen = np.unpackbits(np.frombuffer(stored, np.uint8)).astype(bool)
+    for rows in pdfs:
+        place = rows["offset"].to_numpy() - key[2] * OFFSETS_PER_BITMAP
+        new = ~seen[place] & ~pd.Series(place).duplicated().to_numpy()
+        seen[place] = True
+        if new.any():
+            yield rows.loc[new, [c for c in rows.columns if c != "block"]]
+    state.update((np.packbits(seen).tobytes(),))
+
+
 # --- regrouping with retraction ---------------------------------------------------
 
 DELTA_SCHEMA = "color string, delta long"
@@ -46,6 +67,15 @@ def _after(rows: pd.DataFrame, cols: list[str], last: tuple) -> np.ndarray:
     return after
 
 
+def last_votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Leaves out votes that can't matter: of each user's votes for one group, only the last to
+    arrive and the last of each partition stay. ``regroup_deltas`` gives the same with the rest."""
+    for votes in batches:
+        arrived = votes.sort_values(["timestamp", "partition", "offset"]).drop_duplicates(["key", "value"], keep="last")
+        placed = votes.sort_values("offset").drop_duplicates(["key", "value", "partition"], keep="last")
+        yield votes.loc[arrived.index.union(placed.index)]
+
+
 def regroup_deltas(key, pdfs, state):
     """Signed moves between groups for one user: -1 from the previous group
     (when there is one) and +1 to the new one, per applied vote, netted per
@@ -88,45 +118,40 @@ def regroup_deltas(key, pdfs, state):
 
 ENRICHED_SCHEMA = ("user string, purchase_partition int, purchase_offset long, "
                    "value string, matched boolean")
-LOOKUP_STATE_SCHEMA = "has_value boolean, value string, ts timestamp, side int, partition int, offset long"
+LOOKUP_STATE_SCHEMA = "times array<long>, partitions array<int>, offsets array<long>, cities array<string>"
+# Cities are kept for so long after they were replaced, in microseconds.
+HISTORY = 7 * 24 * 3600 * 1_000_000
 
 
 def as_of_lookup(key, pdfs, state):
-    """Enrich one user's purchases with the city current at their arrival.
-
-    Input columns: side (0 = profile update, 1 = purchase), value, partition,
-    offset, timestamp. Order is (timestamp, side, partition, offset). Updates
-    change the stored city (null deletes) and emit nothing, unless a newer update is
-    stored already; every purchase with a value emits one row, however late it
-    comes. Copies must have been removed before."""
+    """Enrich one user's purchases with the city current at their time.
+
+    Input columns: side (0 = profile update, 1 = purchase), value, partition, offset, time
+    (microseconds). The state lists the user's cities in order of (time, partition, offset);
+    a null one is a delete. At equal times an update goes before a purchase. Updates emit
+    nothing; every purchase with a value emits one row. However late it comes, it gets
+    the city of its own time, unless that was replaced more than ``HISTORY`` before the
+    user's last update. Copies of updates change nothing; copies of purchases are enriched again."""
     rows = _key_rows(pdfs)
     if rows.empty:
         return
-    order = ["timestamp", "side", "partition", "offset"]
-    rows = rows.sort_values(order, kind="mergesort")
-    has_value, city = False, None
-    if state.exists:
-        has_value, city, s_ts, s_side, s_part, s_off = state.get
-        rows = rows[(rows["side"] == 1) | _after(rows, order, (pd.Timestamp(s_ts), s_side, s_part, s_off))]
-    if rows.empty:
+    values = [v if isinstance(v, str) else None for v in rows["value"]]
+    update = rows["side"].to_numpy() == 0
+    known = {tuple(at): city for *at, city in zip(*state.get)} if state.exists else {}
+    places = rows[["time", "partition", "offset"]].to_numpy().tolist()
+    known |= {tuple(places[i]): values[i] for i in np.flatnonzero(update)}
+    order = sorted(known)
+    if update.any():
+        first = bisect_right(order, order[-1][0] - HISTORY, key=lambda at: at[0]) - 1
+        kept = order[max(0, first):]
+        state.update((*[list(column) for column in zip(*kept)], [known[at] for at in kept]))
+    bought = [i for i in np.flatnonzero(~update) if values[i] is not None]
+    if not bought:
         return
-    side = rows["side"].to_numpy()
-    values = rows["value"].to_numpy(dtype=object)
-    present = pd.notna(values)
-    # the position of the latest update at or before each row (-1: none in this batch)
-    latest = np.maximum.accumulate(np.where(side == 0, np.arange(len(rows)), -1))
-    seen = latest >= 0
-    found = np.where(seen, present[np.maximum(latest, 0)], has_value)
-    cities = np.where(seen, values[np.maximum(latest, 0)], city)
-    buy = (side == 1) & present
-    if buy.any():
-        shown = pd.Series(np.where(found[buy], cities[buy], "null"), dtype=object).astype(str)
-        text = pd.Series(values[buy], dtype=object).astype(str) + " -> " + shown
-        yield pd.DataFrame({
-            "user": key[0], "purchase_partition": rows["partition"].to_numpy()[buy].astype("int32"),
-            "purchase_offset": rows["offset"].to_numpy()[buy].astype("int64"),
-            "value": text.to_numpy(), "matched": found[buy].astype(bool)})
-    if seen[-1]:
-        update = rows.iloc[latest[-1]]
-        state.update((bool(found[-1]), cities[-1] if found[-1] else None, update["timestamp"], int(update["side"]),
-                      int(update["partition"]), int(update["offset"])))
+    cities = [None, *[known[at] for at in order]]
+    found = [cities[bisect_right(order, places[i][0], key=lambda at: at[0])] for i in bought]
+    yield pd.DataFrame({
+        "user": key[0], "purchase_partition": rows["partition"].to_numpy()[bought].astype("int32"),
+        "purchase_offset": rows["offset"].to_numpy()[bought].astype("int64"),
+        "value": [f"{values[i]} -> {'null' if city is None else city}" for i, city in zip(bought, found)],
+        "matched": [city is not None for city in found]})

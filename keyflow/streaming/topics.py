@@ -1,7 +1,7 @@
 """Job results as records for output topics: a text key and a value in wire form.
 
-``publish_records`` turns the updates of a streaming job into such records and hands them
-to any writer: a folder that later readers fold, or a broker topic.
+``publish_records`` publishes the updates of a streaming job as such records. To send them to
+a broker, write a function like it that passes ``topic_records`` on.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import to_wire32, to_wire64, utf8_bytes, wrap_int32
-from keyflow.operators.sinks import read_changelog_snapshot, write_changelog
-from keyflow.streaming.jobs import Publish
+from keyflow.operators.outputs import Publisher, published
 
 # Topic, key column and wire form of each result, by the column that holds it.
 TOPICS = {
@@ -29,11 +28,12 @@ def topic_records(updates: DataFrame) -> DataFrame:
     return updates.select(F.lit(topic).alias("topic"), F.col(key).alias("key"), wire(F.col(result)).alias("value"))
 
 
-def publish_records(write: Publish = write_changelog) -> Publish:
-    """A ``publish`` argument for the streaming jobs that writes topic records with ``write``."""
-    return lambda updates, out, batch_id: write(topic_records(updates), out, batch_id)
+def publish_records(out: Publisher, batch: int, updates: dict[str, DataFrame]) -> None:
+    """The ``publish`` argument of the streaming jobs that writes topic records."""
+    out.publish(batch, tables={name: (topic_records(rows), ["topic", "key"]) for name, rows in updates.items()})
 
 
-def topic_contents(spark: SparkSession, out: str) -> DataFrame:
-    """The last value of every key in a folder of topic records, without deleted keys."""
-    return read_changelog_snapshot(spark, out, ["topic", "key"], ["value"]).where("value IS NOT NULL")
+def topic_contents(spark: SparkSession, out: str) -> list[DataFrame]:
+    """The last value of every key in each output of topic records, without deleted keys."""
+    seen = published(spark, out)
+    return [seen.read(name).where("value IS NOT NULL") for name in seen.outputs]

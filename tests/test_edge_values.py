@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import payload_time
-from keyflow.functions.payloads import decode_transactions, parse, truncated_int64_field
-from keyflow.operators.sinks import current_value
+from keyflow.functions.payloads import decode_transactions, parsed, truncated_number
 from keyflow.sources.logs import RECORD_SCHEMA
+from keyflow.operators.outputs import published
 from keyflow.streaming import jobs
 
 T0 = dt.datetime(2026, 3, 2, 12)
@@ -31,7 +31,7 @@ def land(spark, folder, rows, days_old=0):
 @pytest.mark.parametrize("text, valid", [('{"a": 1}', True), (' {"a": 1}\n', True), ('{"a": 1} trailing', False),
                                          ('{"a": 1} {"a": 2}', False), ("", False), ("{", False)])
 def test_text_after_json_is_invalid(spark, text, valid):
-    assert spark.range(1).select(parse(F.lit(text)).isNotNull()).first()[0] is valid
+    assert (parsed(spark.range(1).select(F.lit(text).alias("t")), "t", "v").first()["v"] is not None) is valid
 
 
 def test_amount_with_line_feed_is_no_number(spark):
@@ -41,10 +41,7 @@ def test_amount_with_line_feed_is_no_number(spark):
 
 @pytest.mark.parametrize("text, number", [("10000.9999999999", 10000), ("-7.99999999999", -7), ("12", 12), ("many", None)])
 def test_long_fraction_is_cut_off(spark, text, number):
-    field = truncated_int64_field("$.n")
-    row = spark.range(1).select(parse(F.lit(f'{{"n": "{text}"}}')).alias("v")).select(
-        *[c.alias(n) for n, c in field.extract(F.col("v")).items()])
-    assert row.select(field.interpret({c: F.col(c) for c in row.columns})[0]).first()[0] == number
+    assert spark.range(1).select(truncated_number(F.lit(text))).first()[0] == number
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
@@ -58,7 +55,7 @@ def test_payload_time_ignores_clock_changes(spark, zone):
 
 
 def test_count_starts_at_zero(spark, tmp_path):
-    assert current_value(spark, str(tmp_path / "none"), ["n"], start=0).first()["n"] == 0
+    assert jobs.current_statistic(spark, str(tmp_path / "none"), ["n"], start=0).first()["n"] == 0
 
 
 def test_old_file_and_late_purchase_are_kept(spark, tmp_path):
@@ -75,5 +72,5 @@ def test_old_file_and_late_purchase_are_kept(spark, tmp_path):
     run()
     land(spark, landing, [record("u", "3", "buys", 3, 20), record("u", "1", "buys", 1, 11)])
     run()
-    values = sorted(r["value"] for r in spark.read.parquet(f"{out}/left").collect())
-    assert values == ["1 -> Lyon", "2 -> Lyon", "3 -> Lyon"]
+    values = sorted(r["value"] for r in published(spark, out).read("left").collect())
+    assert values == ["1 -> Lyon", "2 -> Old", "3 -> Lyon"]

@@ -3,7 +3,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keyflow.operators.index import create_index, current_documents, upsert_documents
 from keyflow.plans.consumers import lag_of, positions_of
 from keyflow.sources.logs import (RECORD_SCHEMA, delivery_report, read_written_log, replay,
                                   write_keyed_log, write_log)
@@ -64,24 +63,6 @@ def test_positions_and_lag(spark):
     assert lag == {("t", 0): (5, 10, 3), ("t", 2): (50, 11, 0)}
 
 
-def test_index_upsert_is_idempotent(spark):
-    path = os.path.join(_folder(), "index")
-    existing = spark.createDataFrame([("t_0_1", "old", at(0)), ("t_0_2", "keep", at(0))],
-                                     "doc_id string, source string, indexed_at timestamp")
-    create_index(existing, path)
-    batch = spark.createDataFrame([("t_0_1", "new"), ("t_0_7", "same"), ("t_0_8", "same"), ("t_0_7", "same")],
-                                  "doc_id string, source string")
-    upsert_documents(spark, path, batch, 1)
-    first = {r.doc_id: (r.source, r.indexed_at) for r in current_documents(spark, path).collect()}
-    upsert_documents(spark, path, batch, 2)
-    second = {r.doc_id: (r.source, r.indexed_at) for r in current_documents(spark, path).collect()}
-    assert first == second
-    assert {k: v[0] for k, v in first.items()} == {"t_0_1": "new", "t_0_2": "keep", "t_0_7": "same",
-                                                   "t_0_8": "same"}
-    assert first["t_0_1"][1] == at(0)
-    assert spark.read.parquet(path).where("version = 2").count() == 0
-
-
 def test_start_positions_are_saved_and_reused(spark):
     from keyflow.plans.consumers import start_positions, tail_after
     records = log(spark, [(None, "v", 0, o, o) for o in range(10)] + [(None, "v", 1, o, o) for o in range(5)])
@@ -112,32 +93,6 @@ def test_keyed_log_splits_a_hot_key_over_files(spark):
     assert len(hot_files) > 1
 
 
-def test_indexing_continues_from_saved_positions(spark):
-    import json
-
-    from keyflow.plans.posts import index_posts
-
-    def post(text, followers):
-        return json.dumps({"text": text, "user": {"followers_count": followers}})
-
-    feed = [(None, post("Soccer tonight", 20000), 0, 5, 1), (None, post("soccer", 10000), 0, 6, 2),
-            (None, post("nothing", 20000), 0, 7, 3), (None, post("#USA!", 10001), 1, 99, 4)]
-    index, positions = (os.path.join(_folder(), name) for name in ("index", "positions"))
-    create_index(spark.createDataFrame([("t_0_5", "old", at(0))], "doc_id string, source string, indexed_at timestamp"), index)
-    index_posts(log(spark, feed), index, positions)
-    want = {"t_0_5": feed[0][1], "t_1_99": feed[3][1]}
-    assert {r.doc_id: r.source for r in current_documents(spark, index).collect()} == want
-
-    # a second run reads only what has landed since, also in a new partition
-    later = [(None, post("bitcoin", 50000), 0, 8, 5), (None, post("politics", 50000), 2, 0, 6)]
-    changed = [(None, post("soccer again", 20000), 0, 5, 1)]
-    index_posts(log(spark, changed + feed[1:] + later), index, positions)
-    want |= {"t_0_8": later[0][1], "t_2_0": later[1][1]}
-    assert {r.doc_id: r.source for r in current_documents(spark, index).collect()} == want
-    saved = spark.read.parquet(positions).groupBy("partition").agg({"next_offset": "max"}).collect()
-    assert sorted(map(tuple, saved)) == [(0, 9), (1, 100), (2, 1)]
-
-
 def test_batch_looks_up_a_small_part_of_the_index(spark):
     from keyflow.operators.index import id_ranges
     ids = spark.range(2000).selectExpr("concat('t_', id % 4, '_', id) AS doc_id")

@@ -3,15 +3,12 @@ models: latest value per key, regrouping with retraction, and the as-of
 lookup. Inputs include null keys and values, copies of records, late
 timestamps and keys that span partitions."""
 
-import os
 import random
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyflow.operators.joins import lookup_as_of
-from keyflow.operators.sinks import read_changelog_snapshot, write_changelog
 from keyflow.operators.tables import latest_by_key, regroup_count
 from records import log
 
@@ -80,14 +77,3 @@ def test_lookup_as_of_model(spark, seed):
         last = max(before, key=lambda r: (r[4], r[2], r[3]), default=None)
         want[(p, o)] = None if last is None else (last[1],)
     assert got == want
-
-
-def test_redelivered_changelog_batch_changes_nothing(spark):
-    folder = os.path.join(tempfile.mkdtemp(prefix="keyflow-test-"), "changelog")
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "word string, count long")
-    write_changelog(first, folder, 0)
-    write_changelog(spark.createDataFrame([("a", 3)], "word string, count long"), folder, 1)
-    before = sorted(map(tuple, read_changelog_snapshot(spark, folder, ["word"], ["count"]).collect()))
-    write_changelog(spark.createDataFrame([("a", 3)], "word string, count long"), folder, 1)
-    after = sorted(map(tuple, read_changelog_snapshot(spark, folder, ["word"], ["count"]).collect()))
-    assert before == after == [("a", 3), ("b", 2)]

@@ -1,12 +1,13 @@
 import os
+import random
 import tempfile
 import time
 
 import pandas as pd
 
-from keyflow.operators.sinks import read_changelog_snapshot
+from keyflow.operators.outputs import published
 from keyflow.streaming import jobs
-from keyflow.streaming.state import as_of_lookup, regroup_deltas
+from keyflow.streaming.state import OFFSETS_PER_BITMAP, as_of_lookup, last_votes, regroup_deltas
 from records import at, log
 
 
@@ -49,7 +50,6 @@ def test_regroup_deltas_across_batches_and_replays():
 
 
 def test_regroup_deltas_match_per_vote_moves():
-    import random
     rnd = random.Random(5)
     st = MemoryState()
     color, totals = None, {}
@@ -66,17 +66,78 @@ def test_regroup_deltas_match_per_vote_moves():
     assert all(v == 0 for v in totals.values())
 
 
-def test_as_of_lookup_state():
-    st = MemoryState()
-    batch = pd.DataFrame([(1, "p0", 0, 0, at(0)), (0, "Rome", 0, 0, at(1)), (1, "p1", 0, 1, at(2)),
-                          (0, None, 0, 1, at(3)), (1, "p2", 0, 2, at(4)), (0, "Oslo", 0, 2, at(5)),
-                          (1, "p3", 0, 3, at(5)), (1, None, 0, 4, at(6))],
-                         columns=["side", "value", "partition", "offset", "timestamp"])
-    out = pd.concat(list(as_of_lookup(("a",), [batch.iloc[::-1]], st)))
-    assert list(out["value"]) == ["p0 -> null", "p1 -> Rome", "p2 -> null", "p3 -> Oslo"]
-    assert list(out["matched"]) == [False, True, False, True]
-    later = pd.DataFrame([(1, "p5", 0, 5, at(9))], columns=batch.columns)
-    assert list(pd.concat(list(as_of_lookup(("a",), [later], st)))["value"]) == ["p5 -> Oslo"]
+COLUMNS = ["side", "value", "partition", "offset", "time"]
+
+
+def _lookups(batches):
+    """Enriched purchases of one user, by batch; times are in hours."""
+    st, hour = MemoryState(), 3600 * 10**6
+    for batch in batches:
+        frame = pd.DataFrame([(*row[:4], int(row[4] * hour)) for row in batch], columns=COLUMNS)
+        found = list(as_of_lookup(("a", 0), [frame.iloc[::-1]], st))
+        yield sorted(pd.concat(found)["value"]) if found else []
+
+
+def test_purchase_gets_the_city_of_its_own_time():
+    assert list(_lookups([
+        [(1, "p0", 0, 0, 0), (0, "Rome", 0, 0, 1), (1, "p1", 0, 1, 2), (0, None, 0, 1, 3), (1, "p2", 0, 2, 4),
+         (0, "Oslo", 0, 2, 5), (1, "p3", 0, 3, 5), (1, None, 0, 4, 6)],
+        [(1, "p5", 0, 5, 9)],
+        [(1, "late", 0, 6, 2.5), (0, "Bern", 0, 3, 20)],
+        [(0, "Rome", 0, 0, 1), (1, "q", 0, 7, 4), (1, "r", 0, 8, 19), (1, "s", 0, 9, 21)],
+        [(0, "Lima", 0, 4, 300), (1, "t", 0, 10, 299)],   # cities of more than a week before are let go
+        [(1, "u", 0, 11, 2), (1, "v", 0, 12, 200)],
+    ])) == [["p0 -> null", "p1 -> Rome", "p2 -> null", "p3 -> Oslo"], ["p5 -> Oslo"], ["late -> Rome"],
+            ["q -> null", "r -> Oslo", "s -> Bern"], ["t -> Bern"], ["u -> null", "v -> Bern"]]
+
+
+def test_dropped_votes_do_not_change_moves():
+    rnd = random.Random(9)
+    full, reduced = MemoryState(), MemoryState()
+    for number in range(12):
+        votes = pd.DataFrame([("a", rnd.choice(["red", "green", "blue"]), rnd.choice([0, 0, 1]) if number > 5 else 0,
+                               number * 50 + rnd.randint(0, 60), at(number * 50 + rnd.randint(-90, 90))) for _ in range(40)],
+                             columns=["key", "value", "partition", "offset", "timestamp"])
+        votes = votes.drop_duplicates(["partition", "offset"])
+        few = list(last_votes([votes[:20], votes[20:]]))
+        assert sum(map(len, few)) <= 2 * 9
+        moves = []
+        for state, frames in ((full, [votes]), (reduced, few)):
+            out = list(regroup_deltas(("a",), frames, state))
+            moves.append(dict(zip(out[0]["color"], out[0]["delta"])) if out else {})
+        assert {c: d for c, d in moves[0].items() if d} == {c: d for c, d in moves[1].items() if d}
+        assert full.get == reduced.get
+
+
+def _land(spark, folder, rows, topic="t"):
+    log(spark, rows, topic).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_seen_offsets_are_kept_as_bitmaps(spark, tmp_path):
+    landing, out, state = (str(tmp_path / n) for n in ("in", "out", "state"))
+
+    def run():
+        records = jobs.read_log_stream(spark, landing)
+        jobs.start_message_count(records, out, state, available_now=True).awaitTermination()
+        return jobs.current_statistic(spark, out, ["message_count"]).first()[0]
+
+    columns = ["CAST(NULL AS STRING) AS key", "'v' AS value", "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp"]
+    spark.range(100_000).selectExpr(*columns).write.parquet(landing)
+    assert run() == 100_000
+    assert jobs.read_job_state(spark, state, 1).count() == -(-100_000 // OFFSETS_PER_BITMAP)
+    spark.range(90_000, 100_010).selectExpr(*columns).write.mode("append").parquet(landing)  # copies and ten new ones
+    assert run() == 100_010
+
+
+def test_copies_are_dropped_without_changing_values(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), []
+    rows = [(None, None, 0, 7, 0.000001), ("k", "é", 0, 4095, 1), ("k", "é", 0, 4095, 1), (None, "x", 0, 4096, 2), ("k", "", 1, 7, 3)]
+    _land(spark, landing, rows)
+    typed = jobs.read_log_stream(spark, landing).selectExpr("*", "offset + 9007199254740993 AS big", "key IS NULL AS empty", "1.50BD AS exact")
+    jobs.drop_copies(typed).writeStream.foreachBatch(lambda b, i: out.extend(b.collect())).option(
+        "checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    want = spark.read.parquet(landing).selectExpr("*", "offset + 9007199254740993 AS big", "key IS NULL AS empty", "1.50BD AS exact").distinct().collect()
+    assert sorted(map(repr, out)) == sorted(map(repr, want))
 
 
 def test_color_count_stream_survives_restart(spark):
@@ -100,7 +161,7 @@ def test_color_count_stream_survives_restart(spark):
         q = jobs.start_color_counts(jobs.read_log_stream(spark, landing, max_files_per_trigger=1),
                                     out, ckpt, available_now=True)
         q.awaitTermination()
-    got = {r.color: r.users for r in read_changelog_snapshot(spark, out, ["color"], ["users"]).collect()}
+    got = {r.color: r.users for r in published(spark, out).read("counts").collect()}
     assert got == {"blue": 1, "green": 1, "red": 1}
     # the per-user state of the job: each user's current colour
     per_user = [op for op in (0, 1) if "key" in jobs.read_job_state(spark, ckpt, op).schema["key"].dataType.names]
