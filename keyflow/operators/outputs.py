@@ -49,6 +49,7 @@ class Published(NamedTuple):
     folder: str
     batch: int
     owner: str
+    first: int  # the owner's batch 0
     outputs: dict[str, dict]
     notes: dict
 
@@ -118,7 +119,7 @@ class Publisher:
     """Adds batches to the outputs in ``folder``.
 
     ``owner`` names what numbers the batches, such as a stream's checkpoint: a job with other
-    numbers can't add to the folder by mistake."""
+    numbers can't add to the folder by mistake. It can take the folder over with ``hand_over``."""
 
     def __init__(self, spark: SparkSession, folder: str, owner: str = ""):
         self.spark, self.folder, self.owner = spark, folder.rstrip("/"), owner
@@ -132,6 +133,7 @@ class Publisher:
         before = published(self.spark, self.folder)
         if before and before.owner != self.owner:
             raise ValueError(f"{self.folder} belongs to {before.owner!r}")
+        batch += before.first if before else 0
         if before and before.batch >= batch:
             return False
         outputs = dict(before.outputs) if before else {}
@@ -142,8 +144,9 @@ class Publisher:
             self._write(rows.withColumn(BATCH, F.lit(batch).cast("bigint")), name, str(batch))
             parts = [*outputs.get(name, {"parts": []})["parts"], [str(batch), 1]]
             outputs[name] = {"keys": keys, "schema": rows.schema.jsonValue(), "parts": parts}
-            self._merge(name, Published(self.spark, self.folder, batch, self.owner, outputs, {}))
-        self._commit(batch, {"batch": batch, "owner": self.owner, "outputs": outputs, "notes": notes or {}})
+            self._merge(name, outputs, batch)
+        self._commit({"batch": batch, "owner": self.owner, "first": before.first if before else 0,
+                      "outputs": outputs, "notes": notes or {}})
         self._clean_up(batch)
         return True
 
@@ -152,23 +155,31 @@ class Publisher:
         rows.write.mode("overwrite").parquet(path)
         self._made.add(path)
 
-    def _merge(self, name: str, seen: Published) -> None:
-        output = seen.outputs[name]
+    def hand_over(self, owner: str) -> None:
+        """Lets another owner go on, whose next batch is its number 0. The outputs stay."""
+        now = published(self.spark, self.folder)
+        self.owner = owner
+        self._commit({"batch": now.batch + 1, "owner": owner, "first": now.batch + 2, "outputs": now.outputs, "notes": now.notes})
+
+    def _merge(self, name: str, outputs: dict[str, dict], batch: int) -> None:
+        output = outputs[name]
         keys, first = output["keys"], _merge_from(output["parts"])
         merged = output["parts"][first:]
         if len(merged) == 1:
             return
+        seen = Published(self.spark, self.folder, batch, self.owner, 0, outputs, {})
         rows = last_updates(seen.updates(name, [part for part, _ in merged]), keys)
         if first == 0 and DELETED in rows.columns:  # nothing older is left to delete
             rows = rows.where(~F.coalesce(DELETED, F.lit(False)))
         if keys:
             rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        part = f"{merged[0][0].split('-')[0]}-{seen.batch}"
+        part = f"{merged[0][0].split('-')[0]}-{batch}"
         self._write(rows, name, part)
         output["parts"] = [*output["parts"][:first], [part, sum(n for _, n in merged)]]
-        self._replaced += [(seen.batch, f"{self.folder}/{name}/{part}") for part, _ in merged]
+        self._replaced += [(batch, f"{self.folder}/{name}/{part}") for part, _ in merged]
 
-    def _commit(self, batch: int, content: dict) -> None:
+    def _commit(self, content: dict) -> None:
+        batch = content["batch"]
         path = f"{self.folder}/_commits/{batch:015d}"
         files, draft = _file(self.spark, f"{self.folder}/_commits/_{batch}")
         stream = files.create(draft, True)

@@ -182,6 +182,20 @@ def start_color_counts(records: DataFrame, out: str, checkpoint: str,
                   state_partitions=state_partitions)
 
 
+def save_current_votes(spark: SparkSession, checkpoint: str, path: str, topic: str) -> None:
+    """Writes the current vote of every user, as the colour job stopped at ``checkpoint`` holds
+    them, as a log at ``path``.
+
+    A new colour job that reads this log beside the later records goes on from there. It has a
+    checkpoint of its own, so it can have another number of state partitions. For it to go on with the
+    old outputs as well, hand them over (``Publisher.hand_over``)."""
+    states = (read_job_state(spark, checkpoint, operator) for operator in (0, 1))
+    users = next(state for state in states if "key" in state.schema["key"].dataType.names)
+    vote = "value.groupState"
+    users.select("key.key", F.col(f"{vote}.color").alias("value"), F.lit(topic).alias("topic"), f"{vote}.partition",
+                 f"{vote}.offset", F.col(f"{vote}.ts").alias("timestamp")).write.parquet(path)
+
+
 def start_keyed_votes(records: DataFrame, out: str, checkpoint: str, buckets: int = 8,
                       available_now: bool = False, state_partitions: int | None = None,
                       copies: bool = True) -> StreamingQuery:

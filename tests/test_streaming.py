@@ -5,7 +5,8 @@ import time
 
 import pandas as pd
 
-from keyflow.operators.outputs import published
+from keyflow.operators.outputs import Publisher, published
+from keyflow.plans.colors import color_counts
 from keyflow.streaming import jobs
 from keyflow.streaming.state import OFFSETS_PER_BITMAP, as_of_lookup, last_votes, regroup_deltas
 from records import at, log
@@ -168,3 +169,24 @@ def test_color_count_stream_survives_restart(spark):
     state = jobs.read_job_state(spark, ckpt, per_user[0])
     users = {r.key.key: r.value.groupState.color for r in state.collect()}
     assert users == {"a": "red", "b": "green", "d": "blue"}
+
+
+def test_color_job_moves_to_more_state_partitions(spark, tmp_path):
+    early, late, saved, out, old, new = (str(tmp_path / n) for n in ("early", "late", "saved", "out", "old", "new"))
+    rnd, rows = random.Random(4), []
+    for offset in range(300):
+        rows.append((f"u{rnd.randrange(40)}", rnd.choice(["red", "blue"] if offset else ["green"]), 0, offset, offset))
+    rows.append((rows[0][0], "red", 0, 300, 300))  # nobody is left with green
+    _land(spark, early, rows[:150])
+    _land(spark, late, rows[140:])  # some votes are read twice
+    jobs.start_color_counts(jobs.read_log_stream(spark, early), out, old, available_now=True, state_partitions=4).awaitTermination()
+
+    jobs.save_current_votes(spark, old, saved, "t")
+    Publisher(spark, out, old).hand_over(new)
+    both = jobs.read_log_stream(spark, saved).unionByName(jobs.read_log_stream(spark, late))
+    for _ in range(2):
+        jobs.start_color_counts(both, out, new, available_now=True, state_partitions=16).awaitTermination()
+    got = {tuple(r) for r in published(spark, out).read("counts").collect()}
+    assert got == {tuple(r) for r in color_counts(log(spark, rows)).collect()}
+    assert ("green", 0) in got
+    assert jobs.read_job_state(spark, new, 1).select("partition_id").distinct().count() > 4
