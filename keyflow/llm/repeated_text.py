@@ -67,8 +67,9 @@ def window_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) ->
 def shared_runs(runs: DataFrame) -> DataFrame:
     """The runs whose anchor occurs elsewhere too, with ``equal`` (the whole run does) and
     ``shown`` (its windows must be sorted one by one with those of other runs)."""
-    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
-               .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")))
+    # written first, so that a crowded anchor's runs can be spread over several tasks of the join
+    anchors = saved(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
+                    .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")), "shared-anchors")
     shared = saved(runs.join(anchors, "anchor"), "shared-runs")
     varied = shared.where("varied")
     kinds = varied.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*PLACE, "first")).alias("one"))
@@ -221,11 +222,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     crowded = sizes.where(F.col("n") > RUNS_PER_TASK).select("anchor")
     tasks = 1 + sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // RUNS_PER_TASK
     some_crowded = not crowded.isEmpty()
-    few = shown.join(F.broadcast(crowded), "anchor", "left_anti").select(shown.columns) if some_crowded else shown
+    few = shown.join(crowded, "anchor", "left_anti").select(shown.columns) if some_crowded else shown
     sorted_out = (few.groupBy(F.pmod("anchor", F.lit(tasks)).alias("task"))
                   .applyInArrow(sort, "file long, row long, b int, e int"))
     if some_crowded:
-        many = shown.join(F.broadcast(crowded), "anchor", "left_semi")
+        many = shown.join(crowded, "anchor", "left_semi")
         sorted_out = sorted_out.unionByName(spread_repeated_windows(many, window))
     more = sorted_out.groupBy(*PLACE).agg(F.collect_list("b").alias("b"), F.collect_list("e").alias("e"))
     nothing = F.array().cast("array<int>")
