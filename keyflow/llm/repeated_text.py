@@ -67,12 +67,14 @@ def window_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR) ->
 def shared_runs(runs: DataFrame) -> DataFrame:
     """The runs whose anchor occurs elsewhere too, with ``equal`` (the whole run does) and
     ``shown`` (its windows must be sorted one by one with those of other runs)."""
-    # written first, so that a crowded anchor's runs can be spread over several tasks of the join
+    # written first, so that a crowded anchor's runs can be spread over several tasks of the join; so are
+    # the kinds of runs below
     anchors = saved(runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("a"), F.max("whole").alias("b"))
                     .where("n > 1").select("anchor", (F.col("a") != F.col("b")).alias("varied")), "shared-anchors")
     shared = saved(runs.join(anchors, "anchor"), "shared-runs")
     varied = shared.where("varied")
-    kinds = varied.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*PLACE, "first")).alias("one"))
+    kinds = saved(varied.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*PLACE, "first")).alias("one")),
+                  "run-kinds")
     here = F.col("one") == F.struct(*PLACE, "first")
     columns = [*PLACE, "first", "last", "start", "anchor"]
     return shared.where("NOT varied").select(*columns, F.lit(True).alias("equal"), F.lit(False).alias("shown")).unionByName(
