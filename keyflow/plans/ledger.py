@@ -8,7 +8,7 @@ their raw payload instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.numbers import (from_wire32, from_wire64, payload_time, to_wire32,
@@ -162,6 +162,30 @@ def balances_int32(spark: SparkSession, folder: str) -> DataFrame:
     return sums.select("creditor", wrap_int32(F.col("s")).alias("balance"))
 
 
+def daily_statements(tx: DataFrame) -> DataFrame:
+    """Account statements: per creditor and UTC day with transactions the ``opening`` balance, the
+    number of ``transactions``, what was ``credited`` and ``debited`` (zero or below), and the
+    ``closing`` balance, all exact.
+
+    Transactions are summed up by day first, so the balances run over a row for each day."""
+    amount = F.col("amount").cast("decimal(38,0)")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))  # in any session time zone
+    days = (tx.where(~F.col("bad") & F.col("creditor").isNotNull() & F.col("amount").isNotNull())
+            .groupBy("creditor", day.alias("day"))
+            .agg(F.count("*").alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("credited"),
+                 F.sum(F.least(amount, F.lit(0))).alias("debited")))
+    earlier = Window.partitionBy("creditor").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("credited") + F.col("debited")).over(earlier), F.lit(0)).cast("decimal(38,0)")
+    rows = days.withColumn("opening", opening)
+    return rows.select("creditor", "day", "opening", "transactions", *[F.col(c).cast("decimal(38,0)").alias(c) for c in ("credited", "debited")],
+                       (F.col("opening") + F.col("credited") + F.col("debited")).cast("decimal(38,0)").alias("closing"))
+
+
+def creditor_daily_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Account statements of all creditors over the whole ledger."""
+    return daily_statements(ledger(spark, folder))
+
+
 def wire_balances(balances: DataFrame) -> DataFrame:
     """(key, value64, value32) wire form of (creditor, balance)."""
     return balances.select(utf8_bytes(F.col("creditor")).alias("key"),
@@ -242,6 +266,17 @@ SELECT creditor, CAST(sum(amount) AS BIGINT) AS balance FROM d
 WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL GROUP BY creditor
 """
 
+CREDITOR_DAILY_STATEMENTS_SQL = _DECODED_SQL + """,
+y AS (SELECT creditor, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS transactions,
+             sum(greatest(amount, 0)) AS credited, sum(least(amount, 0)) AS debited
+      FROM d WHERE NOT bad AND creditor IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, sum(credited + debited) OVER (PARTITION BY creditor ORDER BY day) AS closing FROM y)
+SELECT creditor, day, CAST(closing - credited - debited AS DECIMAL(38, 0)) AS opening, transactions,
+       CAST(credited AS DECIMAL(38, 0)) AS credited, CAST(debited AS DECIMAL(38, 0)) AS debited,
+       CAST(closing AS DECIMAL(38, 0)) AS closing
+FROM o
+"""
+
 _LAST_TIME_SQL = """,
 lt AS (SELECT creditor, iso_time,
               row_number() OVER (PARTITION BY creditor

@@ -156,6 +156,34 @@ def resumed_post_indexing(spark: SparkSession, folder: str) -> DataFrame:
     return current_documents(spark, index)
 
 
+def reconciled_index(posts: DataFrame, documents: DataFrame) -> DataFrame:
+    """What is wrong with the index, for each document and each post that should be one:
+    ``doc_id``, ``status``, ``indexed_at``.
+
+    ``missing``: the post qualifies but was never indexed; ``expired``: the log no longer has the
+    record; ``unqualified``: the record doesn't belong into the index; ``changed``: the document
+    differs from the post; ``current``: all is well. Payloads of posts that don't qualify stay where they are."""
+    fits = F.coalesce(important(posts) & tracked(F.col("text")), F.lit(False))
+    records = distinct_records(posts.select("topic", "partition", "offset", fits.alias("fits"), F.when(fits, F.col("value")).alias("value")))
+    logged = records.select(record_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"), "fits", "value")
+    both = documents.select("doc_id", "source", "indexed_at").join(logged, "doc_id", "full")
+    status = (F.when(F.col("source").isNull(), "missing").when(F.col("fits").isNull(), "expired")
+              .when(~F.col("fits"), "unqualified").when(F.col("source") != F.col("value"), "changed").otherwise("current"))
+    return both.where("source IS NOT NULL OR fits").select("doc_id", status.alias("status"), "indexed_at")
+
+
+def index_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The document index checked against the whole post log."""
+    return reconciled_index(scored_posts(spark, folder), spark.read.parquet(table_path(folder, INDEX_TABLE)))
+
+
+def term_mentions(posts: DataFrame, terms: list[str] = TRACKED_TERMS) -> DataFrame:
+    """``term`` and ``hour`` (UTC) for each tracked term that a post mentions."""
+    found = F.array_intersect(word_set(F.col("text")), F.array(*map(F.lit, terms)))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return posts.select(F.explode(found).alias("term"), hour.alias("hour"))
+
+
 def search_index(documents: DataFrame, terms: list[str] = TRACKED_TERMS, top: int = 10) -> DataFrame:
     """The ``top`` documents for each term by BM25 relevance (k1 = 1.2, b = 0.75): ``term``,
     ``rank``, ``doc_id``, ``score``. Equal scores rank by doc_id.
@@ -244,6 +272,24 @@ SELECT t.term, CAST(count(q.toks) AS BIGINT) AS posts
 FROM t LEFT JOIN q ON list_contains(q.toks, t.term) GROUP BY t.term
 """
 
+INDEX_RECONCILIATION_SQL = _FOLLOWERS_SQL + """,
+l AS (SELECT topic || '_' || "partition" || '_' || "offset" AS doc_id, value,
+             NOT bad AND fc > 10000 AND coalesce(is_tracked, false) AS fits FROM s)
+SELECT coalesce(i.doc_id, l.doc_id) AS doc_id,
+       CASE WHEN i.doc_id IS NULL THEN 'missing' WHEN l.doc_id IS NULL THEN 'expired' WHEN NOT fits THEN 'unqualified'
+            WHEN i.source <> l.value THEN 'changed' ELSE 'current' END AS status, i.indexed_at
+FROM post_index i FULL JOIN l ON i.doc_id = l.doc_id WHERE i.doc_id IS NOT NULL OR fits
+"""
+
+# Posts with a tracked term per term and UTC hour of the record.
+TERM_TREND_SQL = _FOLLOWERS_SQL + r""",
+q AS (SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+             list_distinct(regexp_split_to_array(lower(replace(txt, 'İ', 'i' || chr(775))), '[^\pL\pN_]+')) AS toks
+      FROM s WHERE coalesce(is_tracked, false)),
+t AS (SELECT unnest(['bitcoin', 'usa', 'politics', 'sport', 'soccer']) AS term)
+SELECT t.term, q.hour, count(*) AS posts FROM t JOIN q ON list_contains(q.toks, t.term) GROUP BY ALL
+"""
+
 INDEXED_POST_SEARCH_SQL = r"""
 WITH j AS (SELECT doc_id, CASE WHEN json_valid(source) AND json_type(source, '$.text') = 'VARCHAR'
                                THEN json_extract_string(source, '$.text') END AS txt FROM post_index),

@@ -13,6 +13,7 @@ from keyflow.operators.joins import lookup_as_of, lookup_snapshot
 from keyflow.operators.scans import last_before
 from keyflow.operators.sinks import fan_out
 from keyflow.operators.tables import count_by_key, latest_by_key
+from keyflow.plans.colors import CURRENT_VOTE_PER_USER_SQL
 from keyflow.session import run_folder
 from keyflow.sources.logs import distinct_records, read_named_log, write_keyed_log
 
@@ -253,3 +254,11 @@ COMPACTED_PROFILE_LOG_SQL = _PROFILE_TABLE_SQL + """
 SELECT key AS "user", value AS city, value IS NULL AS deleted, "partition", "offset"
 FROM o WHERE rn = 1
 """
+
+# One row per user with a city, a colour or a purchase, from the three logs.
+USER_OVERVIEW_SQL = f"""
+SELECT "user", city, color, coalesce(purchases, 0) AS purchases
+FROM (SELECT "user", city FROM ({LATEST_CITY_PER_USER_SQL})) c
+FULL JOIN (SELECT "user", color FROM ({CURRENT_VOTE_PER_USER_SQL})) v USING ("user")
+FULL JOIN ({PURCHASES_PER_USER_SQL}) p USING ("user")
+"""

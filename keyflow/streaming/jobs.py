@@ -28,7 +28,7 @@ from keyflow.operators.index import upsert_documents
 from keyflow.operators.outputs import Publisher, published
 from keyflow.plans.colors import ALLOWED_COLORS, keep_valid
 from keyflow.plans.ledger import creditor_tables
-from keyflow.plans.posts import important, qualifying_posts, with_followers
+from keyflow.plans.posts import important, qualifying_posts, term_mentions, tracked, with_followers
 from keyflow.sources.logs import COORDINATES, RECORD_SCHEMA, arrival_seq, bucket_of, report_columns
 from keyflow.streaming import state as st
 
@@ -304,6 +304,40 @@ def start_purchase_enrichment(records: DataFrame, out: str, checkpoint: str, pro
                   available_now=available_now, state_partitions=state_partitions)
 
 
+# --- users ------------------------------------------------------------------------------------
+
+def _latest(value: str, mine: Column) -> list[Column]:
+    """What it takes to tell a user's latest value among their records of one log."""
+    item, place = F.struct(F.col("value")), F.struct("partition", "offset")
+    return [F.min(F.when(mine, F.col("partition"))).alias(f"{value}_low"), F.max(F.when(mine, F.col("partition"))).alias(f"{value}_high"),
+            F.max_by(item, F.when(mine, place)).alias(f"{value}_placed"), F.max_by(item, F.when(mine, arrival_seq())).alias(f"{value}_arrived")]
+
+
+def _latest_of(value: str) -> Column:
+    """The value last in offset order in one partition, else the last to arrive."""
+    return F.when(F.col(f"{value}_low") == F.col(f"{value}_high"), F.col(f"{value}_placed.value")).otherwise(
+        F.col(f"{value}_arrived.value")).alias(value)
+
+
+def start_user_overview(records: DataFrame, out: str, checkpoint: str, profile_topic: str = "profile-updates",
+                        vote_topic: str = "color-votes", allowed: list[str] = ALLOWED_COLORS, available_now: bool = False,
+                        state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
+    """One row per user in the table ``users``: current city, current colour and number of purchases.
+
+    ``records`` is one stream of the profile, vote and purchase logs, interleaved in any way. A user
+    with none of the three leaves the table."""
+    profile, vote = F.col("topic") == profile_topic, F.col("topic") == vote_topic
+    bought = ~profile & ~vote
+    counting = F.when(vote, F.col("value").isin(allowed)).when(profile, True).otherwise(F.col("value").isNotNull())
+    relevant = drop_copies(records.where(F.col("key").isNotNull() & counting), copies)
+    users = relevant.groupBy(F.col("key").alias("user")).agg(
+        *_latest("city", profile), *_latest("color", vote), F.count_if(bought).alias("purchases"))
+    overview = users.select("user", _latest_of("city"), _latest_of("color"), "purchases")
+    gone = F.col("city").isNull() & F.col("color").isNull() & (F.col("purchases") == 0)
+    return _start(overview.withColumn("deleted", gone), out, checkpoint, "user_overview",
+                  lambda o, b, i: publish_tables(o, i, {"users": b}), available_now=available_now, state_partitions=state_partitions)
+
+
 # --- posts ----------------------------------------------------------------------------------
 
 def start_important_posts(records: DataFrame, out: str, checkpoint: str,
@@ -331,6 +365,15 @@ def start_important_posts(records: DataFrame, out: str, checkpoint: str,
                   available_now=available_now, state_partitions=state_partitions)
 
 
+def start_term_trend(records: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                     state_partitions: int | None = None, copies: bool = True) -> StreamingQuery:
+    """Posts per tracked term and hour, in the table ``trend``. A late post counts in its own hour."""
+    posts = with_followers(records).where(tracked(F.col("text"))).select(*COORDINATES, "timestamp", "text")
+    counts = term_mentions(drop_copies(posts, copies)).groupBy("term", "hour").agg(F.count("*").alias("posts"))
+    return _start(counts, out, checkpoint, "term_trend", lambda o, b, i: o.publish(i, tables={"trend": (b, ["term", "hour"])}),
+                  available_now=available_now, state_partitions=state_partitions)
+
+
 def index_batch_writer(first_version: int) -> Callable[[Publisher, DataFrame, int], None]:
     """What the indexing job does with a batch: upsert its
     qualifying posts as version ``first_version`` + the batch's number. The stream

@@ -53,6 +53,9 @@ PAIRS = [
     (messages.account_transfer_totals, messages.ACCOUNT_TRANSFER_TOTALS_SQL),
     (purchases.profile_city_periods, purchases.PROFILE_CITY_PERIODS_SQL),
     (posts.indexed_post_search, posts.INDEXED_POST_SEARCH_SQL),
+    (ledger.creditor_daily_statements, ledger.CREDITOR_DAILY_STATEMENTS_SQL),
+    (posts.index_reconciliation, posts.INDEX_RECONCILIATION_SQL),
+    (messages.resumed_message_count, messages.MESSAGE_COUNT_SQL),
     (consumers.log_tail_after_commit, consumers.LOG_TAIL_AFTER_COMMIT_SQL),
 ]
 
