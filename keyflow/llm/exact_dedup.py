@@ -8,8 +8,8 @@ seen before still count. Digests that were hit more than once are checked on the
 bytes, so two different texts are never taken for copies.
 
 Texts are equal when they are identical after removing all ASCII white space. The copy
-with the most code points stays, then the one with the smallest id (null last), then the
-one that lies first in the table.
+with the most code points stays, then the one with the smallest id (null last), then one
+picked by a hash of the whole text.
 """
 
 from __future__ import annotations
@@ -36,12 +36,12 @@ def digest_records(docs: DataFrame, digest=text_digest) -> DataFrame:
     docs = locatable(docs)
     return located(docs, doc_id="doc_id", text="text").select(
         "doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars"),
-        digest(normalised(F.col("text"))).alias("digest"), *PLACE)
+        digest(normalised(F.col("text"))).alias("digest"), F.xxhash64("text").alias("tie"), *PLACE)
 
 
 def _group() -> list[Column]:
-    best = F.struct("n_chars", (-F.col("doc_id")).alias("negated_id"), (-F.col("file")).alias("f"),
-                    (-F.col("row")).alias("r"), "doc_id", *PLACE)
+    # inverted bits turn the order around, also for the least number
+    best = F.struct("n_chars", F.bitwise_not("doc_id").alias("inverted_id"), "tie", *PLACE, "doc_id")
     return [F.max(best).alias("best"), F.count("*").alias("group_size")]
 
 

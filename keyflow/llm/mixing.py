@@ -64,8 +64,8 @@ def sampled_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     ranges of (source, size), numbered within each range, and shifted by the rows of the
     source in earlier ranges."""
     rows = located(locatable(docs), doc_id="doc_id", source="source", text="text").select(
-        "doc_id", "source", *PLACE, word_count_of(F.col("text").cast("binary")).alias("size"))
-    order = ["size", "doc_id", *PLACE]
+        "doc_id", "source", *PLACE, F.xxhash64("text").alias("tie"), word_count_of(F.col("text").cast("binary")).alias("size"))
+    order = ["size", "doc_id", "tie", *PLACE]
     ranged = saved(rows.repartitionByRange(F.col("source"), *order).withColumn("part", F.spark_partition_id()), "sizes")
 
     parts = ranged.groupBy("source", "part").agg(F.count("*").alias("n"), F.sum("size").alias("words"))

@@ -15,8 +15,9 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import deque
 from functools import cache
-from math import inf
+from math import inf, log
 
 import ahocorasick
 import numpy as np
@@ -32,31 +33,48 @@ from keyflow.llm.rows import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 CACHED_STRETCHES = 600_000
+LONGEST_CACHED = 48
+RANK_SHIFT = 100  # flattens the most frequent pieces, which fall off more slowly
 UNKNOWN_PENALTY = 10.0  # below the lowest piece score, for each character spelled in bytes
 # Letters and digits, other characters, and spaces or line feeds on their own.
 _STRETCH = re.compile(rf"{SPACE}*[^\W_]+|{SPACE}*(?:[^\w{SPACE}\n]|_)+|{SPACE}+|\n")
 
 
 class Segments(dict):
-    """Piece ids of the stretches met so far; forgets them all when full."""
+    """Piece ids of the stretches met so far; forgets them all when full. Long stretches hardly
+    repeat and aren't kept."""
 
     def __init__(self, pieces: Codec):
         super().__init__()
         self.pieces = pieces
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= CACHED_STRETCHES:
-            self.clear()
-        self[stretch] = ids = array("i", self.pieces.segment(stretch)[0]).tobytes()
+        ids = array("i", self.pieces.segment(stretch)[0]).tobytes()
+        if len(stretch) <= LONGEST_CACHED:
+            if len(self) >= CACHED_STRETCHES:
+                self.clear()
+            self[stretch] = ids
         return ids
 
 
+def piece_scores(vocabulary: sentencepiece.SentencePieceProcessor) -> list[float]:
+    """Scores whose sum tells how likely a segmentation is.
+
+    A unigram model's file has them. A BPE model's file has the negative ranks in which pieces were
+    merged instead, which don't add up to anything. Pieces merged early are the frequent ones,
+    and the frequency of text units falls about as the inverse of their rank."""
+    scores = [vocabulary.get_score(i) for i in range(vocabulary.get_piece_size())]
+    if all(score.is_integer() for score in scores):
+        return [-log(RANK_SHIFT - score) for score in scores]
+    return scores
+
+
 class Codec:
     """Encoder and decoder for the pieces and scores of a model file's content."""
 
     def __init__(self, model: bytes):
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = range(vocabulary.get_piece_size())
+        ids, scores = range(vocabulary.get_piece_size()), piece_scores(vocabulary)
         self.byte_ids = {int(vocabulary.id_to_piece(i)[1:-1], 16): i for i in ids if vocabulary.is_byte(i)}
         self.spelled = [b""] * len(ids)
         for byte, i in self.byte_ids.items():
@@ -69,8 +87,8 @@ class Codec:
                 continue
             self.spelled[i] = piece.replace(SPACE, " ").encode()
             if _STRETCH.fullmatch(piece):  # all but a handful
-                self.automaton.add_word(piece, (len(piece), vocabulary.get_score(i), i))
-            lowest = min(lowest, vocabulary.get_score(i))
+                self.automaton.add_word(piece, (len(piece), scores[i], i))
+            lowest = min(lowest, scores[i])
         self.automaton.make_automaton()
         self.unknown = lowest - UNKNOWN_PENALTY
         self.characters = {p for p in self.automaton if len(p) == 1}
@@ -82,11 +100,11 @@ class Codec:
         A character that is a piece itself never needs spelling: its piece scores higher."""
         best = [-inf] * len(stretch) + [0.0]  # by last position; the start is at -1
         last = [(0, 0.0, 0)] * len(stretch)
-        spelled = [] if self.characters.issuperset(stretch) else [
-            i for i, character in enumerate(stretch) if character not in self.characters]
+        spelled = deque() if self.characters.issuperset(stretch) else deque(
+            i for i, character in enumerate(stretch) if character not in self.characters)
         for end, piece in self.automaton.iter(stretch):
             while spelled and spelled[0] <= end:
-                i = spelled.pop(0)
+                i = spelled.popleft()
                 best[i], last[i] = best[i - 1] + self.unknown, (1, self.unknown, 0)
             length, score, _ = piece
             total = best[end - length] + score

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from comparing import data_dir, diff, duck_rows, spark_rows
-from llm.conftest import TEXTS
+from llm.conftest import POEM, TEXTS
 from keyflow.llm import exact_dedup, line_dedup, mixing, repeated_text, simhash
 from keyflow.llm.rows import read_table
 
@@ -134,3 +134,14 @@ def test_tables_that_are_no_plain_files(spark, table, made):
     assert mixing.mixed_documents(docs).count() == 6
     assert [r["doc_id"] for r in line_dedup.without_repeated_lines(docs).where("text = ''").collect()] == [2]
     assert repeated_text.without_repeats(docs).agg(F.sum("n_removed")).first()[0] == 2 * len(one)
+
+
+def test_choices_among_equal_ids_are_the_same_in_every_run(spark):
+    rows = [(n % 4 or None, " " * (n % 3) + "same text" + " " * (2 - n % 3)) for n in range(24)]
+    rows += [(n % 4 or None, f"{POEM} {n} {n * n}") for n in range(60)] + [(-2**63, "least id"), (5, "least id")]
+    table = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    for choose in (exact_dedup.without_copies, mixing.mixed_documents):
+        one, two = (sorted(map(repr, choose(docs).collect())) for docs in (table, table.repartition(5)))
+        assert one == two
+    kept = exact_dedup.without_copies(table).where("text = 'least id'").collect()
+    assert [r["doc_id"] for r in kept] == [-2**63]

@@ -1,6 +1,7 @@
 """Filters, classifiers, mixing, tokens and the stages that use them."""
 
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from comparing import data_dir
 from keyflow.llm import mixing, quality_model, quality_rules, toxicity, url_filter
 from keyflow.llm.rows import read_table
-from keyflow.llm.sentencepiece_codec import Codec, encoded_documents, read_model
+from keyflow.llm.sentencepiece_codec import Codec, encoded_documents, piece_scores, read_model
 from keyflow.llm.text_stats import text_stats
 from llm.conftest import TEXTS
 
@@ -85,8 +86,11 @@ def test_encoding_is_exact_and_best():
     from sentencepiece import sentencepiece_model_pb2
     codec, model = Codec(read_model()), sentencepiece_model_pb2.ModelProto()
     model.ParseFromString(read_model())
-    model.trainer_spec.model_type = 1  # the same pieces and scores, searched by the library
-    library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
+    model.trainer_spec.model_type = 1  # the same pieces with the scores used, searched by the library
+    for piece, score in zip(model.pieces, piece_scores(sentencepiece.SentencePieceProcessor(model_proto=read_model()))):
+        piece.score = score
+    unigram = model.SerializeToString()
+    library, same = sentencepiece.SentencePieceProcessor(model_proto=unigram), Codec(unigram)
 
     def total(ids):
         return sum(library.get_score(i) for i in ids if not library.is_byte(i))
@@ -95,7 +99,25 @@ def test_encoding_is_exact_and_best():
         assert codec.decode(ids) == text
         if "▁" not in text:
             # the library adds scores in single precision, which can cost it the best one
-            assert total(ids.tolist()) >= total(library.encode(text))
+            for found in (ids, same.encode(text)):
+                assert total(found.tolist()) >= total(library.encode(text)) - 1e-3
+
+
+def test_texts_take_as_many_pieces_as_the_library_gives(spark):
+    library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
+    rows = encoded_documents(spark, data_dir("sf0.01")).where("n_tokens > 0")
+    texts = read_table(spark, data_dir("sf0.01"), "documents").select("doc_id", "text")
+    pairs = [(r["n_tokens"], len(library.encode(r["text"]))) for r in rows.join(texts, "doc_id").collect()]
+    assert sum(ours for ours, _ in pairs) == pytest.approx(sum(theirs for _, theirs in pairs), rel=0.01)
+
+
+def test_long_stretches_take_time_in_proportion():
+    codec = Codec(read_model())
+    for text in ("ab\ua000" * 400_000, "x" * 1_200_000):  # the first has characters that no piece covers
+        start = time.process_time()
+        assert codec.decode(codec.encode(text)) == text
+        assert time.process_time() - start < 30
+    assert max(map(len, codec.known), default=0) <= 48
 
 
 def test_documents_encode_exactly(spark, folder, empty):
