@@ -3,7 +3,7 @@
 Every rule is evaluated once per document. The ledger stores the measurements and
 one bit per failed rule; which failures reject a document is decided afterwards by a
 policy, a named and versioned set of rules. Trying another policy, or asking what a
-rule contributes, reads the narrow ledger and never the texts.
+rule contributes, reads the narrow ledger and never measures a text again.
 """
 
 from __future__ import annotations
@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.rows import read_table
+from keyflow.llm.rows import PLACE, locatable, located, read_table, saved, with_documents
 from keyflow.llm.text_stats import FIELDS, text_stats_of
 
-
 # Condition under which each rule fails. A rule's bit is its position here: add new rules at the end.
 RULES = {
     "few_words": "n_words < 50",
@@ -47,12 +46,19 @@ def _failure_bits() -> Column:
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, the measurements and ``failures``.
+    """One stored row per document: ``doc_id``, the measurements, ``failures`` and the row's place.
 
     A null or empty text measures 0 everywhere and so fails ``few_words``. Repeated rows
     and null ids keep their own rows; other columns of ``docs`` are ignored."""
-    counted = docs.select("doc_id", text_stats_of(docs["text"].cast("binary")).alias("stats"))
-    return counted.select("doc_id", "stats.*").select("doc_id", *FIELDS, _failure_bits().alias("failures"))
+    counted = located(locatable(docs), doc_id="doc_id", text="text").select(
+        "doc_id", *PLACE, text_stats_of(F.col("text").cast("binary")).alias("stats"))
+    return saved(counted.select("doc_id", *PLACE, "stats.*").withColumn("failures", _failure_bits()), "quality-ledger")
+
+
+def only_reason(policy: str) -> Column:
+    """The rule without which a policy would keep the document; null if there is no such rule."""
+    left = F.col("failures").bitwiseAND(F.lit(policy_mask(policy)))
+    return F.coalesce(*[F.when(left == 1 << list(RULES).index(rule), F.lit(rule)) for rule in POLICIES[policy]])
 
 
 def rule_effects(ledger: DataFrame, policy: str) -> DataFrame:
@@ -71,14 +77,20 @@ def rule_effects(ledger: DataFrame, policy: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Measurements and verdict for every document."""
+    """Measurements and verdict for every document, and the rule that alone rejects it."""
     ledger = rule_ledger(read_table(spark, folder, "documents"))
     return ledger.select("doc_id", *FIELDS[:5], fails("failures", "base-1").alias("base_failed"),
-                         (~fails("failures", "strict-1")).alias("kept"), "failures")
+                         (~fails("failures", "strict-1")).alias("kept"), "failures", only_reason("strict-1").alias("only_reason"))
+
 
+def keep_good_documents(docs: DataFrame, policy: str = "strict-1", ledger: DataFrame | None = None) -> DataFrame:
+    """The documents that pass a policy, with all their columns.
 
-def keep_good_documents(docs: DataFrame, policy: str = "strict-1") -> DataFrame:
-    """The documents that pass a policy, with all their columns."""
+    With the ``ledger`` of the same Parquet files, texts are looked up there. A single policy is
+    applied faster without one, while the texts are read."""
+    if ledger is not None:
+        kept = ledger.where(~fails("failures", policy)).select(*PLACE)
+        return with_documents(docs).join(kept.hint("merge"), PLACE, "left_semi").select("doc.*")
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
     counted = docs.select(whole, text_stats_of(docs["text"].cast("binary")).alias("stats"))
     judged = counted.select("doc", "stats.*").select("doc", _failure_bits().alias("failures"))

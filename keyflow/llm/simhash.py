@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import product, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +28,15 @@ from pyspark.sql.types import LongType
 
 from keyflow.llm.components import connected_components
 from keyflow.llm.rows import PLACE, locatable, located, read_table, saved, with_documents
+from keyflow.llm.windows import mixed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
 SHARD_SIZE = 4096
 TREE_SAMPLE = 65_536
+# Fingerprints of a block, on average: a task compares at most two blocks.
+BLOCK_SIZE = 32_768
 
 # Bits of every byte value, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -109,16 +112,18 @@ def _roots(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
-def shard_links(own: np.ndarray, visitors: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all fingerprints of a shard which are connected by steps of at most
-    ``bits`` bits: one for each fingerprint that is connected to another, not one per pair."""
-    points = np.concatenate((own, visitors))
+def shard_links(own: np.ndarray, others: np.ndarray, bits: int, within: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join all fingerprints which are connected by steps of at most ``bits`` bits
+    from ``own`` ones to ``others`` and, if ``within``, to each other: one for each fingerprint
+    that is connected to another, not one per pair."""
+    points = np.concatenate((own, others))
     parent = np.arange(len(points))
-    block = max(1, (1 << 20) // max(1, len(points)))
-    for start in range(0, len(own), block):
-        rest = points[start:]
-        a, b = np.nonzero(np.bitwise_count(own[start:start + block, None] ^ rest[None, :]) <= bits)
-        a, b = a[a < b] + start, b[a < b] + start
+    step = max(1, (1 << 20) // max(1, len(points)))
+    for start in range(0, len(own), step):
+        first = start if within else len(own)
+        a, b = np.nonzero(np.bitwise_count(own[start:start + step, None] ^ points[None, first:]) <= bits)
+        a, b = a + start, b + first
+        a, b = a[a < b], b[a < b]
         while len(a):
             one, two = parent[a], parent[b]
             apart = one != two
@@ -129,7 +134,31 @@ def shard_links(own: np.ndarray, visitors: np.ndarray, bits: int) -> tuple[np.nd
     return points[joined], points[parent[joined]]
 
 
-def near_links(prints: DataFrame, bits: int = MAX_BITS, shard_size: int = SHARD_SIZE) -> DataFrame:
+def _in_blocks(points: np.ndarray, blocks: int) -> list[np.ndarray]:
+    """Fingerprints dealt out by their value, so that every task deals them alike."""
+    block = mixed(points) % np.uint64(blocks)
+    return [points[block == i] for i in range(blocks)]
+
+
+def block_pairs(own: np.ndarray, visitors: np.ndarray, blocks: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cuts a shard's fingerprints into ``blocks``. Yields the numbers of each two blocks with the
+    own fingerprints of one and what they are compared with from the other. Own ones of two
+    blocks need to meet once."""
+    owns, visits = _in_blocks(own, blocks), _in_blocks(visitors, blocks)
+    for i, j in product(range(blocks), repeat=2):
+        others = np.concatenate((owns[j], visits[j])) if i < j else visits[j]
+        if len(owns[i]) or len(others):
+            yield i, j, owns[i], others
+
+
+def _packed(names: list[str], rows: list[tuple[tuple[int, ...], np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """A batch with the named numbers of each row, its own fingerprints and the others."""
+    numbers = [pa.array([row[0][k] for row in rows], pa.int64()) for k in range(len(names))]
+    sets = [pa.array([row[k].tobytes() for row in rows], pa.binary()) for k in (1, 2)]
+    return pa.RecordBatch.from_arrays([*numbers, *sets], names=[*names, "own", "others"])
+
+
+def near_links(prints: DataFrame, bits: int = MAX_BITS, shard_size: int = SHARD_SIZE, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Links ``a``, ``b`` between distinct fingerprints (column ``print``) that connect exactly
     those which steps of at most ``bits`` differing bits connect."""
     count = prints.count()
@@ -140,19 +169,26 @@ def near_links(prints: DataFrame, bits: int = MAX_BITS, shard_size: int = SHARD_
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            dealt = list(shards(tree, own, own[:0], bits))
-            yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in dealt], pa.int64()),
-                                              pa.array([x[1].tobytes() for x in dealt], pa.binary()),
-                                              pa.array([x[2].tobytes() for x in dealt], pa.binary())],
-                                             names=["shard", "own", "visitors"])
-
-    def link(shard: pa.Table) -> pa.Table:
-        own, visitors = (np.frombuffer(b"".join(shard.column(c).to_pylist()), np.uint64) for c in ("own", "visitors"))
-        a, b = shard_links(own, visitors, bits)
+            yield _packed(["shard"], [((shard,), *sets) for shard, *sets in shards(tree, own, own[:0], bits)])
+
+    dealt = saved(prints.select("print").mapInArrow(deal, "shard long, own binary, others binary"), "shards")
+    sizes = dealt.groupBy("shard").agg(F.sum(F.octet_length("own") + F.octet_length("others")).alias("bytes"))
+    # one number for each of at most 4096 shards
+    blocks = {shard: -(-size // (8 * block_size)) for shard, size in sizes.where(F.col("bytes") > 8 * block_size).collect()}
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, own, others in zip(*(batch.column(c).to_pylist() for c in ("shard", "own", "others"))):
+                pairs = block_pairs(*(np.frombuffer(x, np.uint64) for x in (own, others)), blocks.get(shard, 1))
+                yield _packed(["shard", "i", "j"], [((shard, i, j), *sets) for i, j, *sets in pairs])
+
+    def link(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        own, others = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint64) for c in ("own", "others"))
+        a, b = shard_links(own, others, bits, within=key[1].as_py() == key[2].as_py())
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = prints.select("print").mapInArrow(deal, "shard long, own binary, visitors binary")
-    return dealt.groupBy("shard").applyInArrow(link, "a long, b long")
+    return (dealt.mapInArrow(cut, "shard long, i long, j long, own binary, others binary")
+            .groupBy("shard", "i", "j").applyInArrow(link, "a long, b long"))
 
 
 def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:

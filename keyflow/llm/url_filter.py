@@ -6,52 +6,67 @@ Each rule is filed under the one of its tokens that the fewest addresses have.
 An address looks up its own tokens in that index and runs only the regular
 expressions found there, so the cost of an address does not grow with the number
 of rules. Of several matching rules the one with the highest rank wins.
+
+Rules are a table, made by ``site_rules`` and ``host_word_rules`` from lists of any length:
+
+* ``name``, ``action`` ("block" or "allow")
+* ``pattern``: Java regular expression, searched in host + path
+* ``tokens``: literal tokens of every match; a rule without any runs on all addresses
+* ``rank``, and ``reported``, whether results name the rule
 """
 
 from __future__ import annotations
 
-import re
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.rows import ascii_lower, read_table
 
+SITES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
-class UrlRule(NamedTuple):
-    name: str
-    action: str          # "block" or "allow"
-    pattern: str         # Java regular expression, searched in host + path
-    tokens: list[str]    # literal tokens of every match; empty: the rule runs on all addresses
-    rank: int
-    reported: bool       # whether results name the rule
+# Host names of link farms and shops that fill pages with advertising.
+SPAM_HOSTS = ["spam farm", "cheap pills", "link farm", "free casino", "casino", "payday loans",
+              "adult", "xxx", "porn", "warez", "torrent", "replica watches", "seo links", "free bets",
+              "ads track"]
 
 
-def site_rule(action: str, site: str) -> UrlRule:
-    """Rule for a host with all its subdomains and a path prefix, as in
-    ``example.net/en/``. Longer rules rank higher, and above every rule on host words."""
-    pattern = rf"^(?:[^/]*\.)?{re.escape(site)}"
-    # the path may go on within the last word, which is then no whole token
-    whole = re.sub("[A-Za-z0-9]+$", "", site)
-    return UrlRule(site, action, pattern, re.findall("[A-Za-z0-9]+", whole), 1000 + len(site), True)
+def _quoted(text: Column) -> Column:
+    """``text`` as a regular expression that matches it literally."""
+    return F.concat(F.lit(r"\Q"), F.replace(text, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
 
 
-def host_words_rule(words: str) -> UrlRule:
-    """Block rule for hosts with the given words, joined by dashes, in one of their labels."""
-    pattern = rf"^(?:[^/]*[^a-z0-9/])?{'-'.join(map(re.escape, words.split()))}(?![a-z0-9])"
-    return UrlRule(words, "block", pattern, words.split(), len(words), False)
+def _words(text: Column) -> Column:
+    return F.filter(F.split(text, "[^A-Za-z0-9]+"), lambda word: word != "")
 
 
-SITE_RULES = [site_rule("block", "net/"), site_rule("allow", "example.net/en/"),
-              site_rule("block", "example.com/de/"), site_rule("allow", "org/fr/")]
+def site_rules(sites: DataFrame) -> DataFrame:
+    """Rules for hosts with all their subdomains and a path prefix, from a table with the columns
+    ``action`` and ``site``, such as ``example.net/en/``. Longer rules rank higher, and above
+    every rule on host words. Rows without a site are skipped."""
+    site = F.col("site")
+    # the path may go on within the last word, which is then no whole token
+    whole = F.regexp_replace(site, "[A-Za-z0-9]+$", "")
+    return sites.where("site IS NOT NULL").select(
+        site.alias("name"), "action", F.concat(F.lit(r"^(?:[^/]*\.)?"), _quoted(site)).alias("pattern"),
+        _words(whole).alias("tokens"), (F.char_length(site) + 1000).alias("rank"), F.lit(True).alias("reported"))
 
-# Host names of link farms and shops that fill pages with advertising.
-SPAM_HOSTS = ["spam farm", "cheap pills", "link farm", "free casino", "casino", "payday loans",
-              "adult", "xxx", "porn", "warez", "torrent", "replica watches", "seo links", "free bets",
-              "ads track"]
 
-DEFAULT_RULES = SITE_RULES + [host_words_rule(w) for w in SPAM_HOSTS]
+def host_word_rules(phrases: DataFrame) -> DataFrame:
+    """Block rules for hosts that have the words of a phrase, joined by dashes, in one of their
+    labels; from a table with the column ``words``."""
+    joined = _quoted(F.replace("words", F.lit(" "), F.lit("-")))
+    return phrases.where("words IS NOT NULL").select(
+        F.col("words").alias("name"), F.lit("block").alias("action"),
+        F.concat(F.lit("^(?:[^/]*[^a-z0-9/])?"), joined, F.lit("(?![a-z0-9])")).alias("pattern"),
+        _words(F.col("words")).alias("tokens"), F.char_length("words").alias("rank"), F.lit(False).alias("reported"))
+
+
+def default_rules(spark: SparkSession) -> DataFrame:
+    """The site and host-word rules listed in this module."""
+    one = spark.range(1)
+    sites = F.array(*[F.struct(F.lit(action).alias("action"), F.lit(site).alias("site")) for action, site in SITES])
+    phrases = F.array(*map(F.lit, SPAM_HOSTS))
+    return site_rules(one.select(F.inline(sites))).unionByName(host_word_rules(one.select(F.explode(phrases).alias("words"))))
 
 
 def url_parts(pages: DataFrame) -> DataFrame:
@@ -66,39 +81,35 @@ def url_parts(pages: DataFrame) -> DataFrame:
                     F.regexp_extract("rest", "^[^/?#]*([^?#]*)", 1).alias("path")))
 
 
-def rule_table(spark: SparkSession, rules: list[UrlRule]) -> DataFrame:
-    """The rules as a table with one row each."""
-    rows = [F.struct(F.lit(r.name).alias("name"), F.lit(r.action).alias("action"), F.lit(r.pattern).alias("pattern"),
-                     F.array(*map(F.lit, r.tokens or [""])).alias("tokens"), F.lit(r.rank).alias("rank"),
-                     F.lit(r.reported).alias("reported")) for r in rules]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+def _address_tokens(address: Column) -> Column:
+    # the empty token finds rules without any literal
+    return F.array_distinct(F.concat(_words(address), F.array(F.lit(""))))
 
 
-def _tokens(address):
-    # the empty token files rules without any literal
-    return F.array_distinct(F.concat(F.split(address, "[^A-Za-z0-9]+"), F.array(F.lit(""))))
+def rule_index(rules: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rules with the ``token`` that each is filed under, by how many of the addresses
+    ``seen`` (``address``, ``token``) have it. A token that no address has comes first: its
+    rule can't match any."""
+    filed = rules.select("name", F.explode(F.when(F.size("tokens") > 0, F.col("tokens")).otherwise(F.array(F.lit("")))).alias("token"))
+    common = seen.join(filed.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("n"))
+    rarest = (filed.join(common, "token", "left").groupBy("name")
+              .agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token")))
+    return rules.drop("tokens").join(rarest, "name")
 
 
-def judge_urls(pages: DataFrame, rules: list[UrlRule] = DEFAULT_RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Verdict of the best matching rule for every page: ``page_id``, ``host``, ``path``,
-    ``rule`` and ``verdict``.
+    ``rule`` and ``verdict``. Without ``rules``, those of ``default_rules`` apply.
 
     Pages that no rule matches are allowed, with a null ``rule``; block rules by
-    host words also leave ``rule`` null. Every row of ``pages`` gives one row, repeated
-    and null urls included."""
-    spark = pages.sparkSession
+    host words also leave ``rule`` null. If a rule is there with both actions, it blocks. Every
+    row of ``pages`` gives one row, repeated and null urls included."""
     parts = url_parts(pages).withColumn("address", F.concat("host", "path"))
-    table = rule_table(spark, rules)
-    seen = parts.select("address").distinct().select("address", F.explode(_tokens(F.col("address"))).alias("token"))
-
-    filed = table.select("name", F.explode("tokens").alias("token"))
-    common = seen.join(filed.select("token").distinct(), "token").groupBy("token").agg(F.count("*").alias("n"))
-    rarest = (filed.join(common, "token", "left").groupBy("name")
-              .agg(F.min_by("token", F.struct(F.coalesce("n", F.lit(0)), "token")).alias("token")))
-    index = table.drop("tokens").join(rarest, "name")
+    seen = parts.select("address").distinct().select("address", F.explode(_address_tokens(F.col("address"))).alias("token"))
+    index = rule_index(default_rules(pages.sparkSession) if rules is None else rules, seen)
 
     best = (seen.join(index, "token").where(F.expr("address rlike pattern"))
-            .groupBy("address").agg(F.max_by(F.struct("name", "action", "reported"), F.struct("rank", "name")).alias("hit")))
+            .groupBy("address").agg(F.max_by(F.struct("name", "action", "reported"), F.struct("rank", "name", "action")).alias("hit")))
     return parts.join(best, "address", "left").select(
         "page_id", "host", "path", F.when(F.col("hit.reported"), F.col("hit.name")).alias("rule"),
         F.coalesce("hit.action", F.lit("allow")).alias("verdict"))

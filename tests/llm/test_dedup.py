@@ -86,13 +86,21 @@ def test_simhash_matches_slow_version(spark, folder):
     assert {r[0]: r[2] for r in rows}[6] == 4  # texts without words are one group
 
 
-def test_tree_search_links_what_brute_force_links(spark):
+@pytest.mark.parametrize("block_size", [simhash.BLOCK_SIZE, 25])
+def test_tree_search_links_what_brute_force_links(spark, monkeypatch, block_size):
+    compare = simhash.shard_links
+
+    def limited(own, others, *rest, **options):
+        assert len(own) + len(others) <= 4 * block_size
+        return compare(own, others, *rest, **options)
+
+    monkeypatch.setattr(simhash, "shard_links", limited)
     random = np.random.default_rng(2)
     points = random.integers(0, 1 << 63, 400, dtype=np.uint64)
     for _ in range(3):  # chains of neighbours around every point
         points = np.unique(np.concatenate((points, points ^ (np.uint64(1) << random.integers(0, 64, len(points), dtype=np.uint64)))))
     frame = spark.createDataFrame([(int(p),) for p in points.view(np.int64)], "print long")
-    links = simhash.near_links(frame, bits=4, shard_size=64).collect()
+    links = simhash.near_links(frame, bits=4, shard_size=64, block_size=block_size).collect()
 
     def groups(pairs):
         parent = {int(p): int(p) for p in points.view(np.int64)}

@@ -38,8 +38,15 @@ def test_rules_and_their_effects(spark, folder):
         assert effects[rule]["failed"] == sum(r["failures"] >> bit & 1 for r in rows)
         assert effects[rule]["alone"] == sum(r["failures"] == 1 << bit for r in rows)
     docs = read_table(spark, folder, "documents")
-    kept = quality_rules.keep_good_documents(docs)
-    assert kept.columns == docs.columns and kept.count() == sum(r["failures"] == 0 for r in rows) > 0
+    for kept in (quality_rules.keep_good_documents(docs), quality_rules.keep_good_documents(docs, ledger=ledger)):
+        assert kept.columns == docs.columns and kept.count() == sum(r["failures"] == 0 for r in rows) > 0
+    texts = Counter((i, *slow_stats(t)) for i, t in TEXTS)
+    verdicts = quality_rules.document_quality(spark, folder).collect()
+    assert Counter(tuple(r)[:6] for r in verdicts) == texts
+    for r in verdicts:
+        assert r["base_failed"] == (r["n_words"] < 50 or 100 * r["n_repeat_words"] > 50 * r["n_words"])
+        assert r["kept"] == (r["failures"] == 0) and not (r["kept"] and r["base_failed"])
+        assert (r["only_reason"] is not None) == (r["failures"].bit_count() == 1)
 
 
 @pytest.mark.parametrize("url, expected", [
@@ -53,6 +60,27 @@ def test_url_rules(spark, url, expected):
     assert (row["rule"], row["verdict"]) == expected
 
 
+def test_many_url_rules_match_brute_force(spark):
+    def site(n):  # made-up sites
+        return f"shop{n % 70_001}.example{n % 7}.{['com', 'org', 'net'][n % 3]}/" + ["", "en/", "a.b", r"x\E("][n % 4]
+    rules = spark.range(100_000).select(F.udf(site)("id").alias("site"), F.when(F.col("id") % 5 == 0, "allow").otherwise("block").alias("action"))
+    urls = [f"https://{['', 'www.', 'not'][n % 3]}{site(n * 37)}{n % 2 * 'en/1'}?q" for n in range(3000)]
+    pages = spark.createDataFrame(list(enumerate([*urls, None, "https://"])), "page_id long, url string")
+    known = {}
+    for n in range(100_000):
+        known[site(n)] = max(known.get(site(n), ""), "allow" if n % 5 == 0 else "block")
+
+    def judged(url):
+        host, slash, path = (url or "").removeprefix("https://").split("?")[0].partition("/")
+        labels = host.split(".")
+        fits = [rule for i in range(len(labels)) for end in range(len(path) + 1)
+                if (rule := ".".join(labels[i:]) + slash + path[:end]) in known]
+        best = max(fits, key=lambda rule: (len(rule), rule), default=None)
+        return best, known.get(best, "allow")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, url_filter.site_rules(rules)).collect()}
+    assert got == dict(enumerate(map(judged, [*urls, None, "https://"]))) and len({v for _, v in got.values()}) == 2
+
+
 def test_mix_meets_targets(spark):
     plan = mixing.mixed_sizes(spark, data_dir("sf0.01")).collect()
     sources = {r["source"]: (r["source_size"], r["target"]) for r in plan}
