@@ -2,9 +2,11 @@
 
 Documents pass in batches, in order of their id. The lines known so far lie in runs:
 tables of line hashes, bucketed and sorted by hash, so a batch is merged against them
-without moving them. What a batch brings that no run holds becomes a run of its own; a
-few runs of one level are merged into one of the next, so there are never many. A line
-stays in the document that brought it first and goes everywhere else.
+without moving them. What a batch brings that no run holds becomes a run of its own. Two
+runs of one level are merged, bucket by bucket, into one of the next, so there are never
+many. A line stays in the document that brought it first and goes everywhere else.
+
+The runs can be kept for later deliveries, whose lines are then checked against all before.
 
 Lines are compared with ASCII white space stripped at both ends and A-Z lower-cased, by
 a pair of 64-bit hashes. Lines of fewer than 10 code points always stay.
@@ -22,7 +24,6 @@ from keyflow.session import run_folder
 
 MIN_LENGTH = 10
 BATCHES = 4
-RUNS_PER_LEVEL = 3
 HASH = ["h1", "h2"]
 
 
@@ -45,64 +46,91 @@ def line_hashes(docs: DataFrame) -> DataFrame:
 
 
 class LineRuns:
-    """The runs of one job, by level. Leave the ``with`` block to drop their table names;
-    the files stay in the work folder."""
+    """Runs of line hashes by level, in ``folder``, to begin with those kept ``after`` an earlier
+    delivery. Leave the ``with`` block to drop their table names; the files stay."""
 
-    def __init__(self, spark: SparkSession, per_level: int = RUNS_PER_LEVEL):
-        self.spark, self.per_level = spark, per_level
-        self.folder = run_folder(spark, "line-runs")
+    def __init__(self, spark: SparkSession, folder: str, after: str | None = None):
+        self.spark, self.folder = spark, folder
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: dict[int, list[str]] = {}
-        self.names: list[str] = []
+        self.paths: dict[str, str] = {}
+        for run in spark.read.parquet(f"{after}/runs").orderBy("number").collect() if after else []:
+            self.buckets = run["buckets"]
+            name = self._named(run["level"], run["path"])
+            spark.sql(f"CREATE TABLE {name} (h1 BIGINT, h2 BIGINT, doc BIGINT) USING parquet CLUSTERED BY (h1, h2) "
+                      f"SORTED BY (h1, h2) INTO {self.buckets} BUCKETS LOCATION '{run['path']}'")
 
     def __enter__(self) -> LineRuns:
         return self
 
     def __exit__(self, *_) -> None:
-        for name in self.names:
+        for name in self.paths:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
+    def _named(self, level: int, path: str | None = None) -> str:
+        name = f"line_run_{uuid.uuid4().hex}"
+        self.paths[name] = path or f"{self.folder}/{name}"
+        self.levels.setdefault(level, []).append(name)
+        return name
+
+    def _write(self, lines: DataFrame, level: int) -> DataFrame:
+        name = self._named(level)
+        (lines.write.bucketBy(self.buckets, *HASH).sortBy(*HASH).option("path", self.paths[name]).saveAsTable(name))
+        return self.spark.table(name)
+
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The rows of ``lines`` whose hash no run holds."""
         for run in sum(self.levels.values(), []):
             lines = lines.join(self.spark.table(run), HASH, "left_anti")
         return lines
 
-    def add(self, lines: DataFrame, level: int = 0) -> DataFrame:
-        """Stores ``lines`` as a run and merges full levels; returns the stored rows."""
-        name = f"line_run_{uuid.uuid4().hex}"
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (lines.repartition(buckets, *HASH).write.bucketBy(buckets, *HASH).sortBy(*HASH)
-         .option("path", f"{self.folder}/{name}").saveAsTable(name))
-        self.names.append(name)
-        runs = self.levels.setdefault(level, [])
-        runs.append(name)
-        if len(runs) == self.per_level:
-            self.levels[level] = []
-            tables = [self.spark.table(run) for run in runs]
-            merged = tables[0]
-            for table in tables[1:]:
-                merged = merged.unionByName(table)
-            self.add(merged, level + 1)
-        return self.spark.table(name)
-
-
-def repeated_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Positions of the lines to drop (``dropped``), for every row that has any."""
+    def add(self, lines: DataFrame) -> DataFrame:
+        """Stores ``lines``, all of them unseen, as a run; returns the stored rows."""
+        return self._write(lines.repartition(self.buckets, *HASH), 0)
+
+    def compact(self) -> None:
+        """Merges runs until each level has one at most. Equal buckets of two runs meet in one
+        task, in order, so nothing is shuffled."""
+        level = 0
+        while level <= max(self.levels, default=-1):
+            while len(self.levels.get(level, [])) > 1:
+                one, two = (self.spark.table(self.levels[level].pop(0)) for _ in range(2))
+                merged = one.withColumnRenamed("doc", "one").join(two.withColumnRenamed("doc", "two"), HASH, "full_outer")
+                self._write(merged.select(*HASH, F.coalesce("one", "two").alias("doc")), level + 1)
+            level += 1
+
+    def keep(self) -> None:
+        """Writes the list of runs, which makes the folder ready for the next delivery."""
+        runs = [F.struct(F.lit(level).alias("level"), F.lit(self.paths[name]).alias("path"), F.lit(self.buckets).alias("buckets"))
+                for level, names in self.levels.items() for name in names]
+        listed = self.spark.range(1).select(F.posexplode(F.array(*runs)).alias("number", "run")).select("number", "run.*")
+        listed.write.parquet(f"{self.folder}/runs")
+
+
+def repeated_lines(docs: DataFrame, batches: int = BATCHES, keep: str | None = None, after: str | None = None) -> DataFrame:
+    """Positions of the lines to drop (``dropped``), for every row that has any.
+
+    ``keep`` is a new folder for the lines seen up to now. The next delivery passes it as
+    ``after``, and loses all lines that are in there. Earlier folders must stay. A delivery that
+    failed is run again with another new folder."""
     lines = saved(line_hashes(docs), "lines")
     bounds = lines.agg(F.percentile_approx("doc", [i / batches for i in range(1, batches)], 10_000)).first()[0] or []
     edges = sorted(set(bounds))
     dropped = None
-    with LineRuns(docs.sparkSession) as runs:
+    with LineRuns(docs.sparkSession, keep or run_folder(docs.sparkSession, "line-runs"), after) as runs:
         for low, high in zip([None, *edges], [*edges, None]):
             batch = lines
             if low is not None:
                 batch = batch.where(F.col("doc") > low)
             if high is not None:
                 batch = batch.where(F.col("doc") <= high)
+            runs.compact()
             first = runs.add(runs.unseen(batch.groupBy(*HASH).agg(F.min("doc").alias("doc"))))
             again = saved(batch.join(first, [*HASH, "doc"], "left_anti").groupBy(*PLACE)
                           .agg(F.collect_list("pos").alias("dropped")), "dropped-lines")
             dropped = again if dropped is None else dropped.unionByName(again)
+        if keep:
+            runs.keep()
     return dropped
 
 
@@ -125,10 +153,11 @@ def line_report(spark: SparkSession, folder: str) -> DataFrame:
                        F.sha2(_kept_text("text", "dropped"), 256).alias("kept_sha256"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with their repeated lines removed and all their columns."""
+def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
+    """The documents with their repeated lines removed and all their columns. ``options`` are
+    those of ``repeated_lines``."""
     docs = locatable(docs)
-    rows = with_documents(docs).join(repeated_lines(docs).hint("merge"), PLACE, "left").withColumn("text", F.col("doc.text"))
+    rows = with_documents(docs).join(repeated_lines(docs, **options).hint("merge"), PLACE, "left").withColumn("text", F.col("doc.text"))
     return rows.select(F.col("doc").withField("text", _kept_text("text", "dropped")).alias("doc")).select("doc.*")
 
 

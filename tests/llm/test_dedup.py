@@ -35,6 +35,48 @@ def test_lines_of_a_document_without_id_go_last(spark, folder):
     assert rows[None] == 1 and rows[10] == 0 and rows[11] == 1
 
 
+@pytest.mark.parametrize("digest", [exact_dedup.text_digest, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
+def test_later_deliveries_bring_new_documents_only(spark, table, tmp_path, digest):
+    deliveries = [TEXTS[:9], [(i, f"{t} new") for i, t in TEXTS[7:]] + TEXTS]
+    seen = set()
+    for number, rows in enumerate(deliveries):
+        path = str(tmp_path / f"delivery + {number}")
+        read_table(spark, table(rows), "documents").write.parquet(path)
+        docs = spark.read.parquet(path)
+        options = {"digest": digest, "store": str(tmp_path / "store"), "delivery": number}
+        bodies = {re.sub(r"[\x20\x09-\x0D]", "", t or "") for _, t in rows}
+        for _ in range(number + 1):  # running a delivery again changes nothing
+            kept = [re.sub(r"[\x20\x09-\x0D]", "", r["text"] or "") for r in exact_dedup.without_copies(docs, **options).collect()]
+            assert sorted(kept) == sorted(bodies - seen)
+        seen |= bodies
+
+
+def test_later_deliveries_lose_lines_seen_before(spark, table, tmp_path):
+    deliveries = [[(n, f"line number {n % 5} of {d}\nshort\n LINE number {n * d % 7} of 0") for n in range(9)] for d in range(4)]
+    seen, after = set(), None
+    for number, rows in enumerate(deliveries):
+        keep = str(tmp_path / str(number))
+        docs = read_table(spark, table(rows), "documents")
+        got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs, keep=keep, after=after).collect()}
+        for doc_id, text in rows:
+            keys = [(line.strip().lower(), line) for line in text.split("\n")]
+            assert got[doc_id] == "\n".join(line for key, line in keys if len(key) < 10 or key not in seen)
+            seen |= {key for key, _ in keys}
+        after = keep
+    assert spark.read.parquet(f"{after}/runs").count() <= 5
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+
+
+def test_runs_are_merged_bucket_by_bucket(spark, tmp_path):
+    with line_dedup.LineRuns(spark, str(tmp_path)) as runs:
+        for part in range(2):
+            runs.add(spark.range(part, 1000, 2).select(F.col("id").alias("h1"), F.col("id").alias("h2"), F.col("id").alias("doc")))
+        runs.compact()
+        merged = spark.table(runs.levels[1][0])
+        assert merged.count() == 1000 and merged.agg(F.sum("doc")).first()[0] == 499_500
+        assert len(merged.inputFiles()) <= runs.buckets  # one sorted file for each bucket
+
+
 def brute_repeats(texts, window):
     seen = Counter(t[i:i + window] for t in texts for i in range(len(t) - window + 1))
     for text in texts:
