@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keyflow.operators.outputs import Publisher, published
 from keyflow.sources.following import end_positions, follow_log
@@ -50,3 +51,26 @@ def test_only_new_records(spark, tmp_path):
     log(spark, [(None, "new", 0, 10, 0), (None, "new", 1, 0, 0)]).write.mode("append").parquet(path)
     follow_log(spark, path, out, start)
     assert [r.value for r in published(spark, out).read("records").collect()] == ["new", "new"]
+
+
+def test_many_batches_are_written_together(spark, tmp_path, monkeypatch):
+    path, out = str(tmp_path / "log"), str(tmp_path / "out")
+    log(spark, [("k", f"v{o}", o % 3, o, 1000 - o) for o in range(300)]).write.parquet(path)
+    publish, parquet, calls, writes = Publisher.publish, DataFrameWriter.parquet, [], []
+
+    def fail_at_fortieth(self, *args, **options):
+        calls.append(args)
+        if len(calls) == 40:
+            raise OSError("made-up failure")
+        return publish(self, *args, **options)
+
+    monkeypatch.setattr(Publisher, "publish", fail_at_fortieth)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **options: writes.append(args) or parquet(*args, **options))
+    with pytest.raises(OSError):
+        follow_log(spark, path, out, size=3)
+    assert published(spark, out).read("records").count() == 39 * 3  # what was written but not committed doesn't show
+    follow_log(spark, path, out, size=3)
+    rows = published(spark, out).read("records", with_batch=True).collect()
+    assert sorted(r.offset for r in rows) == list(range(300))
+    assert Counter(r["_batch"] for r in rows) == dict.fromkeys(range(100), 3)
+    assert len(writes) < 10
