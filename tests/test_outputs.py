@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators.index import create_index, current_documents, upsert_documents
+from keyflow.operators.index import create_index, current_documents, upsert_batches, upsert_documents
 from keyflow.operators.outputs import GRACE, MERGED_PARTS, Publisher, published
 from keyflow.plans.ledger import bank_balance_outputs
 from keyflow.plans.messages import count_new_messages
@@ -167,3 +167,35 @@ def test_unread_records_are_found_by_the_scan(spark, tmp_path):
     assert sorted(r.offset for r in unread.collect()) == [n for n in range(30) if n % 3 == 2 or (n % 3 == 0 and n >= 20)]
     plan = unread.select(F.col("offset"))._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(offset,20)" in plan.split("PushedFilters")[1]
+
+
+def test_small_upserts_written_together(spark, tmp_path, monkeypatch):
+    index, old = Publisher(spark, str(tmp_path)), [("a", "1"), ("b", "1")]
+    create_index(spark.createDataFrame(old, "doc_id string, source string").withColumn("indexed_at", F.timestamp_seconds(F.lit(0))), index.folder)
+    batches = [[("a", "1"), ("c", "1")], [("a", "2")], [("c", "1"), ("b", "2")], [("a", "1")]]
+    publish, wanted = Publisher.publish, [dict(old)]
+    for batch in batches:
+        wanted.append(wanted[-1] | dict(batch))
+
+    def current():
+        return {r.doc_id: r.source for r in current_documents(spark, index.folder).collect()}
+
+    def fail_at_third(self, version, *args, **options):
+        if version == 3:
+            raise OSError("made-up failure")
+        result = publish(self, version, *args, **options)
+        assert current() == wanted[version]
+        return result
+
+    def run(first):
+        rows = [(i, s, n) for n, batch in enumerate(batches[first - 1:]) for i, s in batch]
+        upsert_batches(index, spark.createDataFrame(rows, "doc_id string, source string, _batch long"), first, [{}] * (5 - first))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Publisher, "publish", fail_at_third)
+        with pytest.raises(OSError):
+            run(1)
+    assert current() == wanted[2]
+    run(3)
+    assert current() == wanted[4]
+    assert current_documents(spark, index.folder).where("doc_id = 'a'").first().indexed_at.year == 1970
