@@ -7,6 +7,7 @@ import pandas as pd
 
 from keyflow.operators.outputs import Publisher, published
 from keyflow.plans.colors import color_counts
+from keyflow.plans.purchases import enrich_as_of
 from keyflow.streaming import jobs
 from keyflow.streaming.state import OFFSETS_PER_BITMAP, as_of_lookup, last_votes, regroup_deltas
 from records import at, log
@@ -92,6 +93,34 @@ def test_purchase_gets_the_city_of_its_own_time():
             ["q -> null", "r -> Oslo", "s -> Bern"], ["t -> Bern"], ["u -> null", "v -> Bern"]]
 
 
+def test_users_looked_up_together_get_the_same_as_alone():
+    rnd, together, alone = random.Random(3), MemoryState(), {}
+    day = 24 * 3600 * 10**6
+    for batch in range(8):
+        rows = pd.DataFrame([(f"u{min(rnd.randrange(9), rnd.randrange(9))}", rnd.randint(0, 1), rnd.choice(["A", "B", "", None]), rnd.randint(0, 1),
+                              batch * 80 + i, (batch * 3 + rnd.randint(-9, 3)) * day) for i in range(80)], columns=["user", *COLUMNS])
+        rows = pd.concat([rows, rows[:9]])  # some copies
+        got = pd.concat(as_of_lookup((0, 0), [rows[:50], rows[50:]], together))
+        want = [found for user, own in rows.groupby("user")
+                for found in as_of_lookup((user, 0), [own.drop(columns="user")], alone.setdefault(user, MemoryState()))]
+        assert sorted(map(repr, got.values.tolist())) == sorted(map(repr, pd.concat(want).values.tolist()))
+    assert len(together.get[0]) == sum(len(state.get[0]) for state in alone.values() if state.exists)
+
+
+def test_purchases_of_many_users_take_few_lookups(spark, tmp_path):
+    landing, out, state = (str(tmp_path / n) for n in ("in", "out", "state"))
+    profiles = log(spark, [(f"u{i % 300}", f"c{i}", 0, i, i) for i in range(600)], "profiles")
+    purchases = log(spark, [(f"u{i % 400}", f"p{i}", 0, i, i) for i in range(800)], "purchases")
+    profiles.unionByName(purchases).write.parquet(landing)
+    jobs.start_purchase_enrichment(jobs.read_log_stream(spark, landing), out, state, "profiles", available_now=True,
+                                   shares=2, user_groups=5).awaitTermination()
+    assert jobs.read_job_state(spark, state).count() == 2 * 5
+    columns = ["user", "purchase_partition", "purchase_offset", "value", "matched"]
+    got, want = (sorted(map(tuple, rows.select(columns).collect())) for rows in (
+        published(spark, out).read("left"), enrich_as_of(purchases, profiles)))
+    assert got == want and len(got) == 800
+
+
 def test_dropped_votes_do_not_change_moves():
     rnd = random.Random(9)
     full, reduced = MemoryState(), MemoryState()
