@@ -51,6 +51,26 @@ def test_regroup_deltas_across_batches_and_replays():
     assert st.get[:3] == ("red", 0, 3)
 
 
+def test_regrouping_one_user_takes_little_longer_than_its_output():
+    typed = _votes([("red", 0, 2, at(2)), ("blue", 0, 1, at(1))])
+    text = typed.astype(str)
+
+    def fastest(work):
+        times = []
+        for _ in range(200):
+            start = time.perf_counter()
+            work()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    output = fastest(lambda: pd.DataFrame({"color": ["blue", "red"], "delta": [0, 1]}))
+    for votes in (typed, text):
+        state = MemoryState()
+        assert list(regroup_deltas(("a",), [votes], state))[0].set_index("color")["delta"].to_dict() == {"blue": 0, "red": 1}
+        assert state.get[:3] == ("red", 0, 2)
+        assert fastest(lambda: list(regroup_deltas(("a",), [votes], MemoryState()))) < 8 * output
+
+
 def test_regroup_deltas_match_per_vote_moves():
     rnd = random.Random(5)
     st = MemoryState()
