op6_simhash: compare only fingerprints that agree in a group of bits

Symptom: The near-duplicate search compared every fingerprint of a shard with all others there, so its CPU time grew nearly with the square of the fingerprints.
Evidence: Over 0.51 GB of documents the search stage took 33 s of task time, nearly all of it in Python, to find about 7,000 links.
Fix: Two fingerprints within 4 bits must agree in one of five groups of bits. Each shard now looks up those that agree and compares only them. Where most agree, as in one dense cluster, it compares all pairs as before. The links are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 452 -> 339 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7525 -> 2585 s, shuffle 20.47 -> 20.47 GB, spill 0.00 -> 0.00 GB, read 9.43 -> 9.43 GB, longest task 51 -> 51 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 346 -> 217 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -5,8 +5,9 @@ radius: fingerprints nearer than the radius belong to one branch, the others to
 second. By the triangle inequality, a fingerprint whose distance to the vantage point
 differs from the radius by more than the search distance can have neighbours in its own
 branch only; the others are also sent across as visitors. Each leaf is a shard, in which
-all its own fingerprints are compared with each other and with the visitors. So every
-pair within the search distance meets in a shard and is compared exactly.
+all its own fingerprints are searched for near ones among each other and the visitors. So
+every pair within the search distance meets in a shard and is found there. In a shard only
+fingerprints that agree in some group of bits are compared, unless most of them do.
 
 The tree is fitted on a sample of the fingerprints; every fingerprint is then searched.
 """
@@ -37,6 +38,8 @@ SHARD_SIZE = 4096
 TREE_SAMPLE = 65_536
 # Fingerprints of a block, on average: a task compares at most two blocks.
 BLOCK_SIZE = 32_768
+# Comparing a pair that was looked up costs about as much as so many pairs compared in a row.
+PAIR_COST = 16
 
 # Bits of every byte value, lowest first.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
@@ -112,18 +115,52 @@ def _roots(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
+def _alike(own: np.ndarray, others: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Which fingerprints agree in a group of bits, for each of ``bits + 1`` groups: an order of
+    ``others``, and for each own one where those like it begin there and how many they are.
+    Fingerprints that differ in at most ``bits`` bits agree in one group at least."""
+    edges = [64 * i // (bits + 1) for i in range(bits + 2)]
+    found = []
+    for low, high in zip(edges, edges[1:]):
+        mask = np.uint64((1 << high) - (1 << low))
+        order = np.argsort(others & mask)
+        values = others[order] & mask
+        start = np.searchsorted(values, own & mask)
+        found.append((order, start, np.searchsorted(values, own & mask, side="right") - start))
+    return found
+
+
+def near_pairs(own: np.ndarray, others: np.ndarray, bits: int, within: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``own`` and ``others`` of all pairs within ``bits`` bits, in batches; a pair can
+    come twice. With ``within``, ``others`` begins with the own ones, and a pair of two own ones
+    needs to come in one direction only."""
+    alike = _alike(own, others, bits)
+    if PAIR_COST * sum(int(count.sum()) for _, _, count in alike) > len(own) * len(others):
+        step = max(1, (1 << 20) // max(1, len(others)))
+        for first in range(0, len(own), step):
+            skipped = first if within else 0
+            a, b = np.nonzero(np.bitwise_count(own[first:first + step, None] ^ others[None, skipped:]) <= bits)
+            yield a + first, b + skipped
+        return
+    for order, start, count in alike:
+        ends = np.cumsum(count)
+        cuts = np.searchsorted(ends, np.arange(1 << 17, count.sum(), 1 << 17))
+        for some in np.split(np.arange(len(own)), cuts):
+            a = np.repeat(some, count[some])
+            b = order[np.arange(len(a)) + np.repeat(start[some] - (np.cumsum(count[some]) - count[some]), count[some])]
+            near = np.bitwise_count(own[a] ^ others[b]) <= bits
+            yield a[near], b[near]
+
+
 def shard_links(own: np.ndarray, others: np.ndarray, bits: int, within: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints which are connected by steps of at most ``bits`` bits
     from ``own`` ones to ``others`` and, if ``within``, to each other: one for each fingerprint
     that is connected to another, not one per pair."""
     points = np.concatenate((own, others))
     parent = np.arange(len(points))
-    step = max(1, (1 << 20) // max(1, len(points)))
-    for start in range(0, len(own), step):
-        first = start if within else len(own)
-        a, b = np.nonzero(np.bitwise_count(own[start:start + step, None] ^ points[None, first:]) <= bits)
-        a, b = a + start, b + first
-        a, b = a[a < b], b[a < b]
+    first = 0 if within else len(own)
+    for a, b in near_pairs(own, points[first:], bits, within):
+        b = b + first
         while len(a):
             one, two = parent[a], parent[b]
             apart = one != two

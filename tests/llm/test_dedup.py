@@ -162,6 +162,28 @@ def test_tree_search_links_what_brute_force_links(spark, monkeypatch, block_size
     assert groups((r["a"], r["b"]) for r in links) == groups((int(signed[a]), int(signed[b])) for a, b in near if a < b)
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+@pytest.mark.parametrize("bits", [0, 4, 12])
+def test_near_pairs_are_those_of_brute_force(crowded, bits):
+    random = np.random.default_rng(3)
+    points = random.integers(0, 1 << (10 if crowded else 63), 600, dtype=np.uint64)
+    points = np.unique(np.concatenate((points, points ^ (np.uint64(5) << random.integers(0, 60, 600, dtype=np.uint64)))))
+    random.shuffle(points)
+    own, visitors = points[:300], points[300:]
+    for others, within in ((visitors, False), (points, True)):
+        found = {pair for a, b in simhash.near_pairs(own, others, bits, within) for pair in zip(own[a].tolist(), others[b].tolist())}
+        near = np.argwhere(np.bitwise_count(own[:, None] ^ others) <= bits)
+        assert {frozenset(p) for p in found} == {frozenset((int(own[a]), int(others[b]))) for a, b in near}
+    for empty in ((own[:0], visitors), (own, own[:0]), (own[:0], own[:0])):
+        assert not sum(len(a) for a, _ in simhash.near_pairs(*empty, bits))
+
+
+def test_few_fingerprints_of_a_shard_are_compared():
+    points = np.random.default_rng(4).integers(0, 1 << 63, 20_000, dtype=np.uint64)
+    compared = sum(int(count.sum()) for _, _, count in simhash._alike(points, points, 4))
+    assert compared < len(points) ** 2 / 500
+
+
 def test_empty_tables(spark, empty):
     for query in (exact_dedup.document_copies, line_dedup.line_report, repeated_text.repeat_report, simhash.near_duplicates):
         assert query(spark, empty).count() == 0
