word_count_history: shuffle tokens of rare words once

Symptom: The running count of every word shuffled each token twice, and also split the lines into tokens twice.
Evidence: Over 151,483 lines it wrote 114 MB of shuffle and read 130 MB. Two exchanges of about 48 MB each carried the same 2.5 million tokens: one cut the words into chunks, the other brought the chunks together.
Fix: Chunks are needed only for words with more rows than a task has on average. Those are counted first and still go through chunks; all other words stay whole and are shuffled once. There are always fewer such words than tasks, so broadcasting their list is safe at any data size. Other running sums work as before.
Effect: at 1 GB of input CPU 348 -> 320 s, shuffle 1.04 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 470 MB; at 6 GB of input CPU 1118 -> 1156 s, shuffle 6.25 -> 4.36 GB, spill 0.18 -> 0.06 GB, read 0.56 -> 0.56 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 839 -> 570 MB; with hot keys, at 1 GB of input CPU 335 -> 302 s, shuffle 1.04 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 470 MB.

@@ -16,6 +16,9 @@ the work. These scans cut the data into chunks instead:
    what earlier chunks of its key hold. Only the first key of a chunk can have
    begun in an earlier one, so there is at most one such row per chunk; they
    are broadcast.
+
+Where most keys are rare, a running sum can leave them whole and cut up the frequent ones
+only (``many_keys``), so most rows are shuffled once instead of twice.
 """
 
 from __future__ import annotations
@@ -41,10 +44,30 @@ def _window(keys: list[str], order_by: list[Column], last: int = Window.currentR
     return Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)
 
 
+def with_frequent_keys(df: DataFrame, keys: list[str], tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``df``, checkpointed, and its keys with more rows than a task has on average. There are
+    fewer of these than tasks, at any size of the data."""
+    checkpoint_root(df.sparkSession)
+    rows = df.checkpoint()
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    share = counts.agg((F.sum("_rows") / tasks).alias("_share"))  # one row
+    frequent = counts.crossJoin(F.broadcast(share)).where(F.col("_rows") > F.col("_share"))
+    return rows, frequent.select(*keys).checkpoint()
+
+
 def running_sum(df: DataFrame, keys: list[str], order_by: list[Column], value: Column,
-                out: str, chunks: int | None = None) -> DataFrame:
+                out: str, chunks: int | None = None, many_keys: bool = False) -> DataFrame:
     """Add ``out`` = sum of ``value`` over the key's rows up to and including
-    this one in ``order_by`` order. Keys must be non-null."""
+    this one in ``order_by`` order. Keys must be non-null. ``many_keys`` suits
+    data in which few keys, if any, are frequent."""
+    if many_keys:
+        rows, frequent = with_frequent_keys(df, keys, chunks)
+        rare = rows.join(F.broadcast(frequent), keys, "left_anti").withColumn(out, F.sum(value).over(_window(keys, order_by)))
+        if frequent.isEmpty():
+            return rare
+        often = rows.join(F.broadcast(frequent), keys, "left_semi")
+        return rare.unionByName(running_sum(often, keys, order_by, value, out, chunks))
     rows = in_chunks(df.withColumn("_v", value), keys, order_by, chunks)
     totals = rows.groupBy(*keys, CHUNK).agg(F.sum("_v").alias("_total"))
     carry = totals.select(*keys, CHUNK, F.sum("_total").over(_window(keys, [F.col(CHUNK)], -1)).alias("_carry"))

@@ -49,7 +49,7 @@ def word_count_history(spark: SparkSession, folder: str) -> DataFrame:
     toks = line_tokens_of(read_named_log(spark, folder, TEXT_LOG))
     hist = running_sum(toks, ["token"],
                        [F.col("timestamp"), F.col("partition"), F.col("offset"), F.col("position")],
-                       F.lit(1).cast("bigint"), "running_count")
+                       F.lit(1).cast("bigint"), "running_count", many_keys=True)
     return hist.select("partition", "offset", F.col("position").cast("int"),
                        F.col("token").alias("word"), "running_count")
 

@@ -1,9 +1,11 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from keyflow.operators.scans import CHUNK, in_chunks, last_before, last_before_in_key_order, running_sum
+from keyflow.operators.scans import (CHUNK, in_chunks, last_before, last_before_in_key_order, running_sum,
+                                    with_frequent_keys)
 from records import log
 
 
@@ -18,12 +20,13 @@ def _random_rows(seed, n=600):
     return rows
 
 
-def test_running_sum_matches_brute_force(spark):
+@pytest.mark.parametrize("many_keys", [False, True])
+def test_running_sum_matches_brute_force(spark, many_keys):
     rows = _random_rows(1)
     df = log(spark, [(k, None if v is None else str(v), p, o, s) for k, v, p, o, s in rows])
     df = df.withColumn("amount", F.col("value").cast("long"))
     got_rows = running_sum(df, ["key"], [F.col("timestamp"), F.col("partition"), F.col("offset")],
-                           F.coalesce(F.col("amount"), F.lit(0)), "run", chunks=5).collect()
+                           F.coalesce(F.col("amount"), F.lit(0)), "run", chunks=5, many_keys=many_keys).collect()
     got = {r.offset: r.run for r in got_rows}
     totals = defaultdict(int)
     want = {}
@@ -81,3 +84,17 @@ def test_frequent_key_spans_several_chunks(spark):
     sizes = {r[CHUNK]: r["count"] for r in chunked.groupBy(CHUNK).count().collect()}
     assert len(sizes) == 6 and max(sizes.values()) < 200
     assert chunked.where("key = 'hot'").select(CHUNK).distinct().count() >= 3
+
+
+def test_only_keys_above_the_share_of_a_task_are_frequent(spark):
+    rows = [("hot" if i % 2 else f"k{i % 13}", "v", i % 3, i, i) for i in range(600)]
+    kept, frequent = with_frequent_keys(log(spark, rows), ["key"], tasks=6)
+    assert kept.count() == 600 and [r.key for r in frequent.collect()] == ["hot"]
+
+
+@pytest.mark.parametrize("rows", [0, 600])
+def test_rows_of_rare_keys_are_shuffled_once(spark, rows):
+    df = log(spark, [(f"k{i % 97}", "v", i % 3, i, i) for i in range(rows)])
+    run = running_sum(df, ["key"], [F.col("timestamp"), F.col("offset")], F.lit(1), "run", many_keys=True)
+    assert run._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
+    assert sorted(r.run for r in run.collect()) == sorted(i // 97 + 1 for i in range(rows))
